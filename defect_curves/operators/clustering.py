@@ -1,8 +1,9 @@
 """Group series by the course of their defects, whatever their size."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from defect_curves.operators.series import defects_through
 from defect_curves.sources.workspace import checkpoint
 
+Centres = Sequence[Sequence[float]]
+
 _PROFILES_PER_PARTITION = 200_000
 _LEAST_PARTITIONS = 4
 _SEEDS = range(10)
@@ -29,31 +32,26 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     Cluster 0 is the one whose defects arrive soonest. No cluster is empty, so there are fewer
     than asked for only if there are fewer different profiles.
     """
-    profiles = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
-    count = profiles.count()
-    if count == 0:
-        return profiles.drop("features").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-
-    assigned = _train(profiles, count, clusters).transform(profiles)
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    groups = assigned.groupBy("prediction").agg(mean.alias("mean")).collect()
-    groups.sort(key=lambda group: (-sum(group["mean"]), group["prediction"]))
-
-    order = F.lit([group["prediction"] for group in groups])
-    cluster = (F.array_position(order, F.col("prediction")) - 1).cast("int")
-    centre = F.array(*(F.lit(group["mean"]) for group in groups))[cluster]
-    gaps = F.zip_with("profile", centre, lambda own, typical: (own - typical) ** 2)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
-    scored = assigned.withColumns({"cluster": cluster, "distance": distance})
-    return scored.drop("features", "prediction")
-
-
-def _train(profiles: DataFrame, count: int, clusters: int) -> KMeansModel:
+    profiles = checkpoint(profiles)
+    centres = sorted(_learn_centres(profiles, clusters), key=lambda c: (-sum(c), list(c)))
+    if not centres:
+        return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+
+    assigned = profiles.withColumn("distances", _distances(centres)).selectExpr(
+        *profiles.columns, "int(array_position(distances, array_min(distances)) - 1) AS cluster"
+    )
+    mean = vector_to_array(Summarizer.mean(array_to_vector("profile")))
+    means = dict(assigned.groupBy("cluster").agg(mean).collect())
+    distances = _distances([means.get(number, centre) for number, centre in enumerate(centres)])
+    return assigned.withColumn("distance", distances[F.col("cluster")])
+
+
+def _learn_centres(profiles: DataFrame, clusters: int) -> Centres:
     """Learn from each different profile once, weighted by how often it occurs.
 
     Seeding samples by partition and position, so both are made to depend on the data alone.
     """
-    partitions = max(_LEAST_PARTITIONS, math.ceil(count / _PROFILES_PER_PARTITION))
+    partitions = max(_LEAST_PARTITIONS, math.ceil(profiles.count() / _PROFILES_PER_PARTITION))
     weighted = (
         profiles.groupBy("profile")
         .count()
@@ -63,13 +61,22 @@ def _train(profiles: DataFrame, count: int, clusters: int) -> KMeansModel:
         .persist()
     )
     try:
-        wanted = min(clusters, weighted.count())
+        if weighted.count() <= clusters:
+            return [row.features.toArray() for row in weighted.collect()]
+        # One seeding step per cluster finds enough seeds even among very few profiles.
+        k_means = KMeans(k=clusters, initSteps=clusters, weightCol="count", tol=5e-3, maxIter=100)
         for seed in _SEEDS:
-            model = KMeans(k=clusters, weightCol="count", seed=seed, tol=5e-3, maxIter=100).fit(
-                weighted
-            )
-            if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-                return model
+            model = k_means.setSeed(seed).fit(weighted)
+            if all(model.summary.clusterSizes):
+                return model.clusterCenters()
     finally:
         weighted.unpersist()
     raise RuntimeError(f"k-means left a cluster empty with each of {len(_SEEDS)} seeds.")
+
+
+def _distances(centres: Centres) -> Column:
+    """The Euclidean distances from `profile` to each centre."""
+    arrays = (f"array({', '.join(f'{float(share)!r}D' for share in centre)})" for centre in centres)
+    squares = "zip_with(profile, centre, (a, b) -> pow(a - b, 2))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+    return F.expr(f"transform(array({', '.join(arrays)}), centre -> {distance})")
