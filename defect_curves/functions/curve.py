@@ -3,7 +3,6 @@
 It rises from 0, peaks in month σ and decays; the area under it is `scale`, the expected total.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -26,9 +25,9 @@ def share_after(t: Number, sigma: Number) -> Column:
     return F.exp(F.pow(_double(t) / _double(sigma), 2) * -0.5)
 
 
-def month_reaching(share: float, sigma: Number) -> Column:
+def month_reaching(share: Number, sigma: Number) -> Column:
     """The month by which the given share of all defects has been found."""
-    return _double(sigma) * math.sqrt(-2 * math.log1p(-share))
+    return _double(sigma) * F.sqrt(F.log1p(-_double(share)) * -2)
 
 
 def sigma_slope(t: Number, sigma: Number, scale: Number) -> Column:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_CELLS_PER_BLOCK = 8192
+_CELLS_PER_BLOCK = 16_384
 
 
 class Block(NamedTuple):

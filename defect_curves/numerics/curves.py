@@ -15,8 +15,8 @@ from defect_curves.numerics.search import Search, global_minimum
 Range = tuple[float, float]
 
 _ROUNDING = 1e-14
-_SHAPE_SEARCH = Search(points=25, tolerance=1e-11)
-_WIDTH_SEARCH = Search(points=129, tolerance=1e-11, parts=8)
+_SHAPE_SEARCH = Search(points=33, tolerance=1e-9)
+_WIDTH_SEARCH = Search(points=193, tolerance=1e-9)
 
 
 class Profile(NamedTuple):

@@ -11,11 +11,10 @@ Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class Search(NamedTuple):
-    """Scan `points` on a log grid, then cut dips into `parts` down to a relative `tolerance`."""
+    """Scan `points` on a log grid, then narrow each dip to a relative width of `tolerance`."""
 
     points: int
     tolerance: float
-    parts: int = 2
 
 
 def global_minimum(
@@ -57,21 +56,27 @@ def _narrow(
     """Where the derivative crosses 0 between each pair of `ends`.
 
     The derivative's sign stays reliable long after differences between errors have sunk into
-    rounding noise. An interval is cut until the derivative is straight enough to interpolate.
+    rounding noise. Probes close to either side of the interpolated crossing usually square the
+    interval's width, and one in its middle at least halves it.
     """
-    active = np.flatnonzero(ends[:, 0] < ends[:, 1])
-    while len(active):
-        points = np.linspace(*ends[active].T, search.parts + 1, axis=1)
-        straight = np.linspace(*slopes[active].T, search.parts + 1, axis=1)
-        actual = straight.copy()
-        actual[:, 1:-1] = objective(rows[active], points[:, 1:-1])[1]
-        turn = np.argmin(actual[:, 1:] < 0, axis=1)[:, None] + [0, 1]
-        ends[active] = np.take_along_axis(points, turn, axis=1)
-        slopes[active] = np.take_along_axis(actual, turn, axis=1)
-        bend = np.abs(actual - straight).max(axis=1) / (actual[:, -1] - actual[:, 0])
-        width = 1 - ends[active, 0] / ends[active, 1]
-        active = active[np.minimum(bend, 1) * width > search.tolerance]
-
+    while True:
+        wide = ends[:, 1] - ends[:, 0] > search.tolerance * ends[:, 1]
+        active = np.flatnonzero(wide & (slopes[:, 1] > 0))
+        if not len(active):
+            return _crossing(ends, slopes)
+        low, high = ends[active].T
+        guess, margin = _crossing(ends[active], slopes[active]), (high - low) ** 2 / high
+        probes = np.sort(np.clip([guess - margin, guess + margin, (low + high) / 2], low, high).T)
+        points = np.column_stack([low, probes, high])
+        probed = objective(rows[active], probes)[1]
+        along = np.column_stack([slopes[active, 0], probed, slopes[active, 1]])
+        turn = np.arange(len(active))[:, None], np.argmin(along < 0, axis=1)[:, None] + [-1, 0]
+        ends[active], slopes[active] = points[turn], along[turn]
+
+
+def _crossing(ends: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    """Where the straight line between the derivatives at both ends is 0."""
     rise = slopes[:, 1] - slopes[:, 0]
-    crossing = np.divide(-slopes[:, 0], rise, out=np.zeros(len(rows)), where=rise > 0)
-    return ends[:, 0] + np.nan_to_num(crossing) * (ends[:, 1] - ends[:, 0])
+    usable = (rise > 0) & (rise < np.inf)
+    share = np.divide(-slopes[:, 0], rise, out=np.zeros(len(rise)), where=usable)
+    return ends[:, 0] + share * (ends[:, 1] - ends[:, 0])

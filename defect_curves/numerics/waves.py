@@ -6,8 +6,8 @@ from defect_curves.numerics.blocks import Block, month_sums
 from defect_curves.numerics.curves import Range, unit_rayleigh
 
 _GRID_POINTS = 16
-_ONSETS_REFINED = 3
-_ZOOMS = 12
+_FINALISTS = 3
+_ZOOMS = range(10)
 
 
 def fit_two_waves(block: Block, sigmas: Range) -> np.ndarray:
@@ -23,16 +23,19 @@ def fit_two_waves(block: Block, sigmas: Range) -> np.ndarray:
         rows = np.flatnonzero(block.counts[:, column])
         coarse[:, rows, column] = _best_pair(block.take(rows), np.array([column + 1]), grid, grid)
 
-    chosen = np.argsort(coarse[0], axis=1, kind="stable")[:, :_ONSETS_REFINED]
-    rows = np.repeat(np.arange(len(chosen)), chosen.shape[1])
-    fits, trials = coarse[:, rows, chosen.ravel()], block.take(rows)
-    for zoom in range(_ZOOMS):
-        nearby = (grid[0, 1] / grid[0, 0]) ** (np.linspace(-1, 1, 5) / 2**zoom)
-        first, second = (np.clip(sigma[:, None] * nearby, *sigmas) for sigma in fits[[2, 4]])
-        fits = _best_pair(trials, fits[1], first, second)
-    fits[0, fits[1] < 2] = np.inf
-    fits = fits.reshape(6, *chosen.shape)
-    return fits[:, np.arange(len(chosen)), fits[0].argmin(axis=1)]
+    def close_in(trials: Block, fits: np.ndarray, zooms: range) -> np.ndarray:
+        for zoom in zooms:
+            nearby = (grid[0, 1] / grid[0, 0]) ** (np.linspace(-1, 1, 5) / 2**zoom)
+            first, second = (np.clip(sigma[:, None] * nearby, *sigmas) for sigma in fits[[2, 4]])
+            fits = _best_pair(trials, fits[1], first, second)
+        return fits
+
+    series = np.arange(len(block.counts))
+    finalists = np.argsort(coarse[0], axis=1, kind="stable")[:, :_FINALISTS]
+    rows = np.repeat(series, finalists.shape[1])
+    fits = close_in(block.take(rows), coarse[:, rows, finalists.ravel()], _ZOOMS[:3])
+    fits = fits.reshape(6, *finalists.shape)
+    return close_in(block, fits[:, series, fits[0].argmin(axis=1)], _ZOOMS[2:])
 
 
 def _best_pair(block: Block, onset: np.ndarray, first: np.ndarray, second: np.ndarray):
@@ -51,7 +54,7 @@ def _best_pair(block: Block, onset: np.ndarray, first: np.ndarray, second: np.nd
     early_scale = (y_early * late_late - y_late * early_late) / determinant
     late_scale = (y_late * early_early - y_early * early_late) / determinant
     explained = early_scale * y_early + late_scale * y_late
-    explained[(early_scale <= 0) | (late_scale <= 0)] = -np.inf
+    explained[(early_scale <= 0) | (late_scale <= 0) | (onset[:, None, None] < 2)] = -np.inf
 
     rows = np.arange(len(explained))
     i, j = np.divmod(explained.reshape(len(rows), -1).argmax(axis=1), second.shape[1])

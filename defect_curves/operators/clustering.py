@@ -4,8 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +39,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     assigned = profiles.withColumn("distances", _distances(centres)).selectExpr(
         *profiles.columns, "int(array_position(distances, array_min(distances)) - 1) AS cluster"
     )
-    mean = vector_to_array(Summarizer.mean(array_to_vector("profile")))
-    means = dict(assigned.groupBy("cluster").agg(mean).collect())
-    distances = _distances([means.get(number, centre) for number, centre in enumerate(centres)])
-    return assigned.withColumn("distance", distances[F.col("cluster")])
+    # Decimal sums are exact, so the means don't depend on the order in which tasks finish.
+    shares = assigned.selectExpr("cluster", "posexplode(profile) AS (month, share)")
+    mean = F.expr("double(avg(cast(share AS decimal(18, 17))))")
+    means = [list(centre) for centre in centres]
+    for cluster, month, share in shares.groupBy("cluster", "month").agg(mean).collect():
+        means[cluster][month] = share
+    return assigned.withColumn("distance", _distances(means)[F.col("cluster")])
 
 
 def _learn_centres(profiles: DataFrame, clusters: int) -> Centres:

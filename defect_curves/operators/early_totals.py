@@ -61,7 +61,9 @@ def predict_totals(projects: DataFrame, is_training: Column) -> DataFrame:
         misses = model.transform(training).selectExpr("round(label - prediction, 3) AS miss")
         shift = misses.agg(F.median("miss")).first()[0]
         later = model.transform(later)
-        growth = F.least(F.greatest(F.col("prediction") + shift, F.lit(0.0)), F.lit(most))
+        # Rounding keeps the order in which the tasks' sums were added out of the result.
+        growth = F.round(F.col("prediction") + shift, 4)
+        growth = F.least(F.greatest(growth, F.lit(0.0)), F.lit(most))
     predicted = later.withColumn("predicted", F.col("early") * F.exp(growth))
     return predicted.drop("features", "label", "prediction")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from defect_curves.functions.months import relative_month
 from defect_curves.operators.joins import skew_safe_join
-from defect_curves.operators.star import Star, with_dates
+from defect_curves.operators.star import Star, select_present, with_dates
 
 
 def project_spans(star: Star, *by: str) -> DataFrame:
@@ -17,15 +17,16 @@ def project_spans(star: Star, *by: str) -> DataFrame:
 
 
 def align_defects(star: Star, *columns: str) -> DataFrame:
-    """Each usable defect's fact `columns`, with its project's `start_date` and its `rel_month`.
+    """Each usable defect's `columns`, with its project's `start_date` and its own `rel_month`.
 
     Starts are attached to the dimension, so the facts are joined once and never grouped by name.
     """
     star = star.usable()
-    projects = star.projects.select("project_key", "project_name")
+    projects = select_present(star.projects, "project_key", "project_name", *columns)
     starts = project_spans(star).select("project_name", "start_date")
     started = skew_safe_join(projects, starts, "project_name", no_larger_than=star.projects)
-    facts = with_dates(star.defects, star.calendar).select("project_key", "event_date", *columns)
+    dated = with_dates(star.defects, star.calendar)
+    facts = select_present(dated, "project_key", "event_date", *columns)
     return skew_safe_join(facts, started, "project_key", no_larger_than=star.projects).select(
         *columns,
         "project_name",

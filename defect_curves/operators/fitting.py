@@ -27,10 +27,10 @@ ERROR_TOLERANCE = 1e-9
 # A parameter within this share of a bound counts as lying on it.
 BOUND_TOLERANCE = 1e-3
 
-# Finds σ to about twelve digits.
-THOROUGH = Search(points=193, tolerance=1e-12)
+# Finds σ to nine digits at worst, and usually to all that a double holds.
+THOROUGH = Search(points=97, tolerance=1e-9)
 # Ends within 1% of Σy² of the least error, at about a third of the work.
-QUICK = Search(points=41, tolerance=1e-3)
+QUICK = Search(points=33, tolerance=0.05)
 
 
 @dataclass(frozen=True)

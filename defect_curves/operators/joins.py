@@ -1,6 +1,6 @@
 """A join for rows of which one key, or null, may hold a large share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PIECES_PER_PARTITION = 4
@@ -21,9 +21,6 @@ def skew_safe_join(
     """
     if fits_broadcast(lookup if no_larger_than is None else no_larger_than):
         return rows.join(F.broadcast(lookup), key, how)
-    if rows.isStreaming:
-        # A stream's keys can't be counted ahead; adaptive execution splits each batch's hot ones.
-        return rows.join(lookup, key, how)
     return salted_join(rows, lookup, key, how)
 
 
@@ -44,7 +41,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
     hot = sizes.select("_hot_key", F.ceil(share * slots).alias("_pieces")).where("_pieces > 1")
 
-    def with_salt(side: DataFrame, salt) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 

@@ -132,8 +132,7 @@ def all_others(series: DataFrame) -> DataFrame:
 
 def defects_through(month: Column) -> Column:
     """The defects of a series from its start to the end of the given month."""
-    so_far = F.map_values(F.map_filter("counts", lambda t, _: t <= month))
-    return F.aggregate(so_far, F.lit(0).cast("long"), lambda total, defects: total + defects)
+    return sum_over_counts(lambda t, y: F.when(t <= month, y).otherwise(0)).cast("long")
 
 
 def sum_over_counts(term: Callable[[Column, Column], Column]) -> Column:

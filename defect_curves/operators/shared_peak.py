@@ -13,9 +13,9 @@ from defect_curves.numerics.search import Search, global_minimum
 from defect_curves.operators.fitting import UNCAPPED, Bounds, fit_scale
 from defect_curves.sources.workspace import checkpoint
 
-# Every look at the objective is a pass over all series, so each pass tries many values.
-# Three passes usually settle σ.
-_FEW_PASSES = Search(points=193, tolerance=1e-9, parts=128)
+# Every look at the objective is a pass over all series. This search usually takes three, and its
+# closing interpolation doubles the digits of the tolerance.
+_FEW_PASSES = Search(points=257, tolerance=1e-5)
 
 
 def fit_shared_peak(series: DataFrame, bounds: Bounds = UNCAPPED) -> DataFrame:

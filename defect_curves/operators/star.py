@@ -65,8 +65,8 @@ class Star:
 
     def rows(self, *columns: str) -> DataFrame:
         """One row per defect, with the named columns of any of the three tables."""
-        facts = _keep(with_dates(self.defects, self.calendar), "project_key", *columns)
-        owners = _keep(self.projects, "project_key", *columns)
+        facts = select_present(with_dates(self.defects, self.calendar), "project_key", *columns)
+        owners = select_present(self.projects, "project_key", *columns)
         return skew_safe_join(facts, owners, "project_key").select(*columns)
 
     def tally(self, *by: str, **extremes: Extreme) -> DataFrame:
@@ -113,11 +113,12 @@ def roll_up(
     per_key: DataFrame, projects: DataFrame, by: Sequence[str], measures: Sequence[Column] = ()
 ) -> DataFrame:
     """Turn `defects` per project key into `defects` per group of project and fact columns."""
-    owners = _keep(projects, "project_key", *by)
+    owners = select_present(projects, "project_key", *by)
     copies = owners.groupBy(*owners.columns).agg(F.count("*").alias("copies"))
     total = F.expr("sum(defects * copies) AS defects")
     return per_key.join(copies, "project_key").groupBy(*by).agg(total, *measures)
 
 
-def _keep(frame: DataFrame, *columns: str) -> DataFrame:
+def select_present(frame: DataFrame, *columns: str) -> DataFrame:
+    """Those of the columns that this table has."""
     return frame.select([name for name in frame.columns if name in columns])

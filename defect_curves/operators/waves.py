@@ -31,10 +31,18 @@ def split_waves(series: DataFrame, *keep: str) -> DataFrame:
     `sse` and `single_sse` are the errors of both waves together and of the best single curve.
     """
     candidates = series.where(f"max_month > {PARAMETERS} AND observed >= {2 * LEAST_DEFECTS}")
-    single = best_curves(candidates, UNCAPPED).withColumnRenamed("sse", "single_sse")
+    single = (
+        best_curves(candidates, UNCAPPED)
+        .withColumnRenamed("sse", "single_sse")
+        .withColumn("single_misfit", _misfit(lambda t: rayleigh(t, "sigma", "scale")))
+        # A second wave can't remove more misfit than there is, which spares most series the search.
+        .where(F.col("single_misfit") > LEAST_EVIDENCE)
+    )
     outputs = ["sse", "onset_2", "sigma_1", "scale_1", "sigma_2", "scale_2"]
-    pairs = solve_each(single, partial(fit_two_waves, sigmas=WAVE_SIGMAS), outputs).withColumns(
-        {"onset_1": F.lit(1).cast("long"), "onset_2": F.col("onset_2").cast("long")}
+    pairs = (
+        solve_each(single, partial(fit_two_waves, sigmas=WAVE_SIGMAS), outputs)
+        .withColumns({"onset_1": F.expr("1L"), "onset_2": F.expr("bigint(onset_2)")})
+        .withColumn("heights", F.transform(F.expr("sequence(0L, max_month)"), _both_waves))
     )
     convincing = F.when(
         F.col("sse") < F.col("single_sse"),
@@ -65,6 +73,10 @@ def _both_waves(t: Column) -> Column:
     return rayleigh(t, "sigma_1", "scale_1") + rayleigh(age, "sigma_2", "scale_2")
 
 
+def _height(t: Column) -> Column:
+    return F.col("heights")[t]
+
+
 def _is_sizeable(wave: int) -> Column:
     months = F.expr(f"max_month - onset_{wave} + 1")
     found = expected_between(1, months, f"sigma_{wave}", f"scale_{wave}")
@@ -73,17 +85,16 @@ def _is_sizeable(wave: int) -> Column:
 
 def _has_trough() -> Column:
     """Two curves also fit one lopsided hump better than one does; that isn't two waves."""
-    first, second = (F.round(_peak(wave)).cast("long") for wave in (1, 2))
-    second = F.least(second, "max_month")
-    lowest = F.array_min(F.transform(F.sequence(first, second), _both_waves))
-    return (first < second) & (lowest <= TROUGH * F.least(_both_waves(first), _both_waves(second)))
+    first, second = (F.least(F.round(_peak(wave)), "max_month").cast("int") for wave in (1, 2))
+    lowest = F.array_min(F.transform(F.sequence(first, second), _height))
+    return (first < second) & (lowest <= TROUGH * F.least(_height(first), _height(second)))
 
 
 def _evidence() -> Column:
     """How much misfit the second wave removes, in units of the noise that is left."""
-    one, two = _misfit(lambda t: rayleigh(t, "sigma", "scale")), _misfit(_both_waves)
-    noise = F.greatest(two / (F.col("max_month") - PARAMETERS), F.lit(1))
-    return (one - two) / noise
+    left = _misfit(_height)
+    noise = F.greatest(left / (F.col("max_month") - PARAMETERS), F.lit(1))
+    return (F.col("single_misfit") - left) / noise
 
 
 def _misfit(curve: Callable[[Column], Column]) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from defect_curves.functions.status import FINISHED, matches_ignoring_case
+from defect_curves.operators.events import align_defects
 from defect_curves.operators.series import (
     as_vectors,
     fill_gaps,
@@ -147,13 +148,9 @@ def arrival_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Ages are whole days within the calendar's span. Their histogram is therefore as small as a
     quantile sketch would be, and gives exact answers.
     """
-    daily = read_history(spark, data_dir).usable().tally("project_name", "portfolio", "event_date")
-    start = F.min("event_date").over(Window.partitionBy("project_name"))
-    ages = (
-        daily.withColumn("age", F.datediff("event_date", start).cast("long"))
-        .groupBy("portfolio", "age")
-        .agg(F.sum("defects").alias("defects"))
-    )
+    defects = align_defects(read_history(spark, data_dir), "portfolio")
+    age = F.datediff("event_date", "start_date").cast("long").alias("age")
+    ages = defects.groupBy("portfolio", age).agg(F.count("*").alias("defects"))
     portfolio = Window.partitionBy("portfolio")
     ranked = ages.withColumns(
         {

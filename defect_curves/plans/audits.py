@@ -8,7 +8,7 @@ from defect_curves.functions.status import FINISHED, has_status, matches_ignorin
 from defect_curves.functions.text import fold_name
 from defect_curves.operators.events import align_defects, project_spans
 from defect_curves.operators.joins import skew_safe_join
-from defect_curves.operators.series import fill_gaps, pack
+from defect_curves.operators.series import fill_gaps, pack, project_counts
 from defect_curves.operators.star import Star
 from defect_curves.plans.arrivals import SELECT_POOLED
 from defect_curves.plans.history import WITH_HISTORY, read_history
@@ -33,19 +33,31 @@ def defect_row_audit(
 
     `extracted_rows` is what those facts become in the join. The lost rows are saved as `unused`.
     """
-    facts = explain_facts(Star.read(spark, data_dir))
-    unused = facts.where("reason <> 'used'").drop("extracted_rows")
-    save_result(spark, output_dir, "defect_row_audit", unused=unused)
-    zeros = spark.range(1).select(
-        F.explode(F.lit([*LOSSES, "used"])).alias("reason"),
-        F.lit(0).alias("fact_rows"),
-        F.lit(0).alias("extracted_rows"),
+    star, finished = Star.read(spark, data_dir), has_status(FINISHED)
+    projects = star.projects.groupBy("project_key").agg(
+        F.count_if(finished).alias("finished_rows"),
+        (F.count_if(finished & F.isnotnull("project_name")) > 0).alias("has_name"),
     )
+    days = star.calendar.groupBy("date_key").agg(
+        F.expr("count(*) AS day_rows"), F.expr("count(event_date) > 0 AS has_date")
+    )
+    dated = skew_safe_join(star.defects, days, "date_key", "left")
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in LOSSES.items())
+    reason = f"CASE {cases} ELSE 'used' END AS reason"
+
+    facts = skew_safe_join(dated, projects, "project_key", "left")
+    unused = facts.selectExpr(*star.defects.columns, reason).where("reason <> 'used'")
+    save_result(spark, output_dir, "defect_row_audit", unused=unused)
+
+    zeros = spark.range(1).select(F.explode(F.lit([*LOSSES, "used"])), F.lit(0), F.lit(0))
     return (
-        facts.selectExpr("reason", "1 AS fact_rows", "extracted_rows")
-        .unionByName(zeros)
+        dated.groupBy("project_key", "day_rows", "has_date")
+        .agg(F.count("*").alias("facts"))
+        .join(projects, "project_key", "left")
+        .selectExpr(reason, "facts", "facts * finished_rows * day_rows AS extracted")
+        .union(zeros)
         .groupBy("reason")
-        .agg(F.expr("sum(fact_rows) AS fact_rows"), F.expr("sum(extracted_rows) AS extracted_rows"))
+        .agg(F.expr("sum(facts) AS fact_rows"), F.expr("sum(extracted) AS extracted_rows"))
     )
 
 
@@ -71,23 +83,34 @@ LEFT JOIN explained USING (reason) GROUP BY reason
 """
 
 
-def explain_facts(star: Star) -> DataFrame:
-    """Each fact row with its `reason`, `used` or a loss, and its number of `extracted_rows`."""
-    finished = has_status(FINISHED)
-    projects = star.projects.groupBy("project_key").agg(
-        F.count_if(finished).alias("finished_rows"),
-        (F.count_if(finished & F.isnotnull("project_name")) > 0).alias("has_name"),
-    )
-    days = star.calendar.groupBy("date_key").agg(
-        F.expr("count(*) AS day_rows"), F.expr("count(event_date) > 0 AS has_date")
-    )
-    dated = skew_safe_join(star.defects, days, "date_key", "left")
-    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in LOSSES.items())
-    return skew_safe_join(dated, projects, "project_key", "left").selectExpr(
-        *star.defects.columns,
-        f"CASE {cases} ELSE 'used' END AS reason",
-        "coalesce(finished_rows * day_rows, 0) AS extracted_rows",
-    )
+def missing_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The project and date keys that facts use but their dimension lacks: the rows to add.
+
+    `fact_rows` is what each key would win back, and `last_loaded_at` shows if it is still in use.
+    """
+    star = Star.read(spark, data_dir)
+
+    def missing(dimension: DataFrame, name: str, key: str) -> DataFrame:
+        uses = star.defects.groupBy(key).agg(
+            F.expr("count(*) AS fact_rows"), F.expr("max(loaded_at) AS last_loaded_at")
+        )
+        unknown = uses.dropna(subset=key).join(dimension.select(key).distinct(), key, "left_anti")
+        return unknown.selectExpr(
+            f"'{name}' AS dimension", f"{key} AS key_value", "fact_rows", "last_loaded_at"
+        )
+
+    projects = missing(star.projects, "projects", "project_key")
+    return projects.unionByName(missing(star.calendar, "calendar", "date_key"))
+
+
+MISSING_DIMENSION_KEYS_SQL = """
+SELECT dimension, key_value, count(*) AS fact_rows, max(loaded_at) AS last_loaded_at
+FROM (SELECT 'projects' AS dimension, project_key AS key_value, loaded_at
+      FROM defects ANTI JOIN projects USING (project_key)
+      UNION ALL
+      SELECT 'calendar', date_key, loaded_at FROM defects ANTI JOIN calendar USING (date_key))
+WHERE key_value IS NOT NULL GROUP BY dimension, key_value
+"""
 
 
 def status_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,16 +196,19 @@ def repeat_inflation_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `distinct_defects` counts each `defect_id` once, in the earliest month that it occurs in.
     """
-    sightings = (
-        align_defects(read_history(spark, data_dir), "defect_id")
-        .groupBy("defect_id", "rel_month")
-        .count()
+    history = read_history(spark, data_dir)
+    first_sightings = (
+        align_defects(history, "defect_id")
+        .groupBy("defect_id")
+        .agg(F.min("rel_month").alias("rel_month"))
+        .selectExpr("rel_month", "0 AS defects", "1 AS firsts")
     )
-    first = F.expr("rel_month = min(rel_month) OVER (PARTITION BY defect_id)")
     months = (
-        sightings.withColumn("is_first", first)
+        project_counts(history)
+        .selectExpr("rel_month", "defects", "0 AS firsts")
+        .unionByName(first_sightings)
         .groupBy("rel_month")
-        .agg(F.sum("count").alias("defects"), F.count_if("is_first").alias("firsts"))
+        .agg(F.expr("sum(defects) AS defects"), F.expr("sum(firsts) AS firsts"))
     )
     firsts = F.expr("map_from_entries(collect_list(struct(rel_month, firsts)))")
     return fill_gaps(pack(months, firsts=firsts), "firsts").selectExpr(

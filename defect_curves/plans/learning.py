@@ -25,7 +25,7 @@ def early_total_prediction(spark: SparkSession, data_dir: str, from_year: int =
 
 
 def arrival_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Group projects by the course of their defects, to see whether one curve hides several kinds."""
+    """Group projects by the course of their defects, to see if one curve hides several kinds."""
     profiles = (
         project_series(read_history(spark, data_dir))
         .where(F.col("observed") >= PROFILE_DEFECTS)

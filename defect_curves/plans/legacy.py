@@ -46,7 +46,7 @@ FROM (SELECT *, trim(date_text, ' ') AS text FROM legacy_defects)
 def legacy_arrival_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The export's gap-free pooled series. Unusable lines are saved as `set_aside`, with reasons."""
+    """The export's gap-free pooled series. Unusable lines are saved, with their reasons."""
     lines = check_lines(read_table(spark, data_dir, "legacy_defects"))
     unusable = lines.where("reason IS NOT NULL").drop("event_date", "outcome")
     saved = save_result(spark, output_dir, "legacy_arrival_series", set_aside=unusable)

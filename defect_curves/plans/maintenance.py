@@ -6,6 +6,7 @@ in a new folder.
 
 import logging
 import posixpath
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from defect_curves.operators.series import align, pack
 from defect_curves.operators.star import Star, key_month_counts, roll_up
 from defect_curves.operators.updates import latest_updates, merge_updates, touched_names
 from defect_curves.sources.results import save_result
-from defect_curves.sources.stored import StoredTable
+from defect_curves.sources.stored import KeyedTable
 from defect_curves.sources.tables import read_table
 from defect_curves.sources.workspace import checkpoint, new_folder
 
@@ -41,8 +42,8 @@ def monthly_counts_upsert(
     staging = new_folder(spark, "loads")
     counts.write.partitionBy("load").parquet(staging)
     staged = spark.read.schema(counts.schema).parquet(staging)
-    for (load,) in sorted(staged.select("load").distinct().collect()):
-        upsert_load(table, load, staged.where(F.col("load") == load))
+    for load, earliest in sorted(staged.groupBy("load").agg(F.min("month_start")).collect()):
+        upsert_load(table, load, staged.where(F.col("load") == load), earliest)
         log.info("Applied the load of %d.", load)
     return table.read()
 
@@ -55,9 +56,9 @@ WHERE project_key IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL
 """
 
 
-def monthly_counts_table(spark: SparkSession, state_dir: str) -> StoredTable:
+def monthly_counts_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     """The stored counts per project key and calendar month."""
-    return StoredTable(
+    return KeyedTable(
         spark,
         posixpath.join(state_dir, "monthly_counts"),
         "project_key bigint, month_start date, defects bigint, last_loaded_at timestamp_ntz",
@@ -71,9 +72,12 @@ def count_load(defects: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
     return counts.withColumn("month_start", month_start(F.col("month"))).drop("month")
 
 
-def upsert_load(table: StoredTable, load: int, counts: DataFrame) -> None:
-    """Add a load's counts to the rows they belong to. A second time, this changes nothing."""
-    stored = table.read(before=load, keys=counts)
+def upsert_load(table: KeyedTable, load: int, counts: DataFrame, earliest: date = date.min) -> None:
+    """Add a load's counts to the rows they belong to. A second time, this changes nothing.
+
+    Naming the load's `earliest` month lets the read skip the files of older months.
+    """
+    stored = table.read(before=load, keys=counts).where(f"month_start >= DATE '{earliest}'")
     totals = (
         stored.unionByName(counts.select(stored.columns))
         .groupBy(*table.key)
@@ -129,9 +133,9 @@ def project_fits_refresh(
     return table.read()
 
 
-def project_fits_table(spark: SparkSession, state_dir: str) -> StoredTable:
+def project_fits_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     """The stored fit of each finished project."""
-    return StoredTable(
+    return KeyedTable(
         spark,
         posixpath.join(state_dir, "project_fits"),
         "project_name string, max_month bigint, observed bigint, sigma double, scale double",

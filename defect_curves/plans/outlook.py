@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defect_curves.functions.curve import rayleigh, share_after
+from defect_curves.functions.curve import month_reaching, rayleigh, share_after
 from defect_curves.functions.months import month_start
 from defect_curves.operators.charts import HORIZON
 from defect_curves.operators.running import running_on_historical_curve
@@ -22,6 +22,23 @@ def running_project_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def running_project_release_dates(
+    spark: SparkSession, data_dir: str, tolerated: float = 1.0
+) -> DataFrame:
+    """The month by whose end each running project should hide no more than `tolerated` defects.
+
+    `months_to_go` counts from the present, and is 0 for a project that has got there.
+    """
+    projects = running_on_historical_curve(Star.read(spark, data_dir))
+    needed = F.greatest(1 - tolerated / F.col("scale"), F.lit(0))
+    ready = F.greatest(F.ceil(month_reaching(needed, "sigma")), F.lit(1))
+    return projects.select(
+        "project_name",
+        month_start(F.col("start_month") + ready - 1).alias("ready_month"),
+        F.greatest(ready - F.col("age"), F.lit(0)).alias("months_to_go"),
+    )
+
+
 def running_project_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of each running project beside its expectation, flagged if far above that."""
     projects = running_on_historical_curve(Star.read(spark, data_dir))

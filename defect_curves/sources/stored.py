@@ -1,10 +1,12 @@
-"""A Parquet table that incremental and streaming jobs change in numbered batches."""
+"""Parquet tables that incremental and streaming jobs change in numbered batches."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from defect_curves.sources.versions import Version, new_version, newest_first
 
@@ -13,48 +15,87 @@ from defect_curves.sources.versions import Version, new_version, newest_first
 class StoredTable:
     """A table with one writer, to which each batch is applied entirely and at most once.
 
-    An upsert writes only the rows that it changes, and reads lay those over the last full copy.
-    After `compact_after` upserts in a row, the next one writes a new full copy.
+    Writing a batch that has been applied already does nothing, so a job can simply be repeated.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str] = ()
-    compact_after: int = 20
 
     def last_batch(self) -> int | None:
         """The number of the latest applied batch, if there is one."""
         return next((version.number for version in newest_first(self.spark, self.path)), None)
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether the batch has been applied."""
-        numbers = (version.number for version in newest_first(self.spark, self.path))
-        return next((number for number in numbers if number <= batch), None) == batch
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was `before` a batch."""
+        return self._scan(self._versions(before), self.schema)
+
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._write(batch, rows.to(self._columns), full=True)
+
+    @cached_property
+    def _columns(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _versions(self, before: int | None) -> list[Version]:
+        """The last full copy and the changes since."""
+        needed = []
+        for version in newest_first(self.spark, self.path):
+            if before is None or version.number < before:
+                needed.append(version)
+                if version.full:
+                    break
+        return needed
+
+    def _scan(self, versions: list[Version], schema: str) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(version.folder for version in versions))
+        return rows if versions else rows.limit(0)
+
+    def _write(self, batch: int, rows: DataFrame, full: bool) -> None:
+        last = self.last_batch()
+        if batch > (-1 if last is None else last):
+            with new_version(self.spark, self.path, batch, full) as folder:
+                rows.write.parquet(folder)
+        elif all(version.number != batch for version in newest_first(self.spark, self.path)):
+            raise ValueError(f"Batch {batch} is out of order: {self.path} is at batch {last}.")
+
+
+class GrowingTable(StoredTable):
+    """A stored table to which batches add rows."""
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add `rows` to the table."""
+        self._write(batch, rows.to(self._columns), full=False)
+
+
+@dataclass(frozen=True)
+class KeyedTable(StoredTable):
+    """A stored table whose rows are inserted, replaced and deleted by key.
+
+    An upsert writes only the rows that it changes, and reads lay those over the last full copy.
+    After `compact_after` upserts in a row, the next one writes a new full copy.
+    """
+
+    key: Sequence[str]
+    compact_after: int = 20
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was `before` a batch; with `keys`, only their rows."""
         versions = self._versions(before)
-        rows = self._scan([v for v in versions if v.full], self.schema, keys)
-        upserts = [v for v in versions if not v.full]
+        upserts = [version for version in versions if not version.full]
+        rows = self._only(keys, self._scan(versions[len(upserts) :], self.schema))
         if not upserts:
             return rows
-        changes = self._scan(upserts, f"{self.schema}, _batch bigint, _live boolean", keys)
-        return self._overlay(rows, changes)
-
-    def replace(self, batch: int, rows: DataFrame) -> None:
-        """Make `rows` the whole table, unless the batch has been applied already."""
-        if self._is_due(batch):
-            self._write(batch, self._conform(rows), full=True)
+        changes = self._scan(upserts, f"{self.schema}, _batch bigint, _live boolean")
+        return self._overlay(rows, self._only(keys, changes))
 
     def upsert(self, batch: int, rows: DataFrame, retire: DataFrame | None = None) -> None:
-        """Give each key in `rows` that one row, unless the batch has been applied already.
+        """Give each key in `rows` that one row, and delete the other keys in `retire`.
 
-        Keys in `retire` that get no new row are deleted. Changed keys must not be null.
+        Keys that are changed must not be null.
         """
-        if not self._is_due(batch):
-            return
-        changes = self._conform(rows).withColumn("_live", F.lit(True))
+        changes = rows.to(self._columns).withColumn("_live", F.lit(True))
         if retire is not None:
             gone = retire.select(*self.key, F.lit(False).alias("_live"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
@@ -64,41 +105,15 @@ class StoredTable:
         else:
             self._write(batch, self._overlay(self.read(), changes), full=True)
 
-    def _is_due(self, batch: int) -> bool:
-        last = self.last_batch()
-        if batch >= 0 and (last is None or batch > last):
-            return True
-        if not self.has_batch(batch):
-            raise ValueError(f"Batch {batch} is out of order: {self.path} is at batch {last}.")
-        return False
-
-    def _versions(self, before: int | None) -> list[Version]:
-        """The last full copy and the upserts since."""
-        needed = []
-        for version in newest_first(self.spark, self.path):
-            if before is None or version.number < before:
-                needed.append(version)
-                if version.full:
-                    break
-        return needed
-
-    def _scan(self, versions: list[Version], schema: str, keys: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(version.folder for version in versions))
-        if not versions:
-            return rows.limit(0)
+    def _only(self, keys: DataFrame | None, rows: DataFrame) -> DataFrame:
         if keys is None:
             return rows
         return rows.join(keys.select(*self.key), list(self.key), "left_semi").select(rows.columns)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*rows.columns, "_live"), F.struct("_batch", "_live"))
-        changed = changes.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
+        values = [name for name in rows.columns if name not in self.key]
+        newest = F.max_by(F.struct(*values, "_live"), F.struct("_batch", "_live")).alias("newest")
+        changed = changes.groupBy(*self.key).agg(newest).where("newest._live")
         untouched = rows.join(changes, list(self.key), "left_anti")
-        return changed.where("_live").drop("_live").unionByName(untouched)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._scan([], self.schema, None).schema)
-
-    def _write(self, batch: int, rows: DataFrame, full: bool) -> None:
-        with new_version(self.spark, self.path, batch, full) as folder:
-            rows.write.parquet(folder)
+        current = changed.select(*self.key, "newest.*").drop("_live").unionByName(untouched)
+        return current.select(rows.columns)

@@ -25,6 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
+def query_tables(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Run Spark SQL in which `{defects}`, `{projects}` and so on stand for the input tables."""
+    named = (name for name in SCHEMAS if f"{{{name}}}" in sql)
+    return spark.sql(sql, **{name: read_table(spark, data_dir, name) for name in named})
+
+
 def stream_table(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The shared folder, named by `spark.checkpoint.dir`, in which jobs keep what must outlive a task."""
+"""The shared folder, named by `spark.checkpoint.dir`, for whatever must outlive an executor."""
 
 import posixpath
 import tempfile

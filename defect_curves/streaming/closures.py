@@ -4,18 +4,23 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from defect_curves.functions.status import FINISHED, has_status
 from defect_curves.operators.fitting import UNCAPPED, fit_curves
+from defect_curves.operators.joins import skew_safe_join
 from defect_curves.operators.series import SERIES_SCHEMA, align, pack, unpack
 from defect_curves.operators.star import Star, key_month_counts, roll_up
 from defect_curves.operators.updates import latest_updates, touched_names
+from defect_curves.sources.stored import KeyedTable, StoredTable
 from defect_curves.sources.tables import SCHEMAS
 from defect_curves.streaming.job import StreamJob, cached
 
 log = logging.getLogger(__name__)
 
+_COUNTS_SCHEMA = "project_key bigint, month int, defects bigint"
+_FIT_SCHEMA = f"projects bigint, {SERIES_SCHEMA}, sigma double, scale double"
+
 
 class ClosureRefitStream(StreamJob):
     """Refit the uncapped pooled curve as projects finish, reopen or are renamed.
@@ -23,48 +28,43 @@ class ClosureRefitStream(StreamJob):
     The facts are read once, into counts per project key and month. A batch then takes the
     projects that it touches out of the saved pool as they were, and puts them back as they are.
     Stored project rows keep the time of their update, so an older one can't displace them later.
+    Version 0 of each table is the star as given, and batch n makes version n + 1.
     """
 
     def __init__(self, star: Star, updates: DataFrame, state_dir: str) -> None:
-        super().__init__(updates.sparkSession, state_dir)
+        super().__init__(updates, state_dir)
         self.star = star
-        self.updates = updates
-        self.counts = self._table("key_months", "project_key bigint, month int, defects bigint")
-        self.projects = self._table("projects", SCHEMAS["project_updates"], ["project_key"])
-        self.fit = self._table(
-            "pooled_fit", f"projects bigint, {SERIES_SCHEMA}, sigma double, scale double"
+        self.counts = StoredTable(self.spark, self.folder("key_months"), _COUNTS_SCHEMA)
+        self.projects = KeyedTable(
+            self.spark, self.folder("projects"), SCHEMAS["project_updates"], ["project_key"]
         )
+        self.fit = StoredTable(self.spark, self.folder("pooled_fit"), _FIT_SCHEMA)
 
-    def result(self) -> DataFrame:
-        return self.fit.read().drop("squares", "counts")
-
-    def apply_batch(self, updates: DataFrame, stream_batch: int) -> None:
-        """Apply a batch of updates. Applying it again, in whole or after a part, changes nothing."""
-        batch = stream_batch + 1
-        old_rows = self.projects.read(before=batch, keys=updates)
-        new_rows = latest_updates(old_rows.unionByName(updates))
-        self.projects.upsert(batch, new_rows)
-        with cached(touched_names(old_rows, updates)) as names:
-            # Counting fills the cache, whose size tells Spark whether it can broadcast the names.
-            log.info("Batch %d touches %d project names.", stream_batch, names.count())
-            leaving = self.projects.read(before=batch).withColumn("sign", F.lit(-1))
-            entering = self.projects.read(before=batch + 1).withColumn("sign", F.lit(1))
-            moving = leaving.unionByName(entering).join(names, "project_name", "left_semi")
-            self._refit(batch, moving)
-
-    def _writer(self) -> DataStreamWriter:
+    def start(self, every: str | None = None) -> StreamingQuery:
         if self.fit.last_batch() is None:
-            self._save_starting_point()
-        return self.updates.writeStream.foreachBatch(self.apply_batch)
+            self.counts.replace(0, key_month_counts(self.star.defects, self.star.calendar))
+            never_updated = {"update_id": F.lit(None), "changed_at": F.lit(None)}
+            self.projects.replace(0, self.star.projects.withColumns(never_updated))
+            self._refit(0, self.projects.read().withColumn("sign", F.lit(1)))
+        return super().start(every)
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        version = batch + 1
+        keys = rows.select("project_key").distinct()
+        with cached(self.projects.read(before=version, keys=keys)) as old_rows:
+            # Counting fills the cache, whose size tells whether the names can be broadcast.
+            log.info("Batch %d concerns %d stored project rows.", batch, old_rows.count())
+            self.projects.upsert(version, latest_updates(old_rows.unionByName(rows)))
+            leaving = self.projects.read(before=version).withColumn("sign", F.lit(-1))
+            entering = self.projects.read(before=version + 1).withColumn("sign", F.lit(1))
+            names = touched_names(old_rows, rows)
+            moving = skew_safe_join(leaving.union(entering), names, "project_name", "left_semi")
+            self._refit(version, moving)
 
-    def _save_starting_point(self) -> None:
-        """Batch 0 of every table is the star as given."""
-        self.counts.replace(0, key_month_counts(self.star.defects, self.star.calendar))
-        never_updated = {"update_id": F.lit(None), "changed_at": F.lit(None)}
-        self.projects.replace(0, self.star.projects.withColumns(never_updated))
-        self._refit(0, self.projects.read().withColumn("sign", F.lit(1)))
+    def result(self) -> DataFrame:
+        return self.fit.read().drop("squares", "counts")
 
-    def _refit(self, batch: int, moving: DataFrame) -> None:
+    def _refit(self, version: int, moving: DataFrame) -> None:
         """Add the projects whose rows have `sign` 1 to the pool, and subtract those with −1."""
         finished = moving.where(has_status(FINISHED) & F.isnotnull("project_name"))
         monthly = roll_up(self.counts.read(), finished, ["sign", "project_name", "month"])
@@ -72,11 +72,11 @@ class ClosureRefitStream(StreamJob):
             "sign AS projects", "rel_month", "sign * defects AS defects"
         )
         counts = (
-            changes.unionByName(unpack(self.fit.read(before=batch), "projects"))
+            changes.unionByName(unpack(self.fit.read(before=version), "projects"))
             .groupBy("rel_month")
             .agg(F.expr("sum(defects) AS defects"), F.expr("sum(projects) AS projects"))
             .where("defects > 0")
         )
         # Every project has exactly one row for its month 1.
         series = pack(counts, projects=F.expr("sum(projects) FILTER (WHERE rel_month = 1)"))
-        self.fit.replace(batch, fit_curves(series.where("max_month IS NOT NULL"), UNCAPPED))
+        self.fit.replace(version, fit_curves(series.where("max_month IS NOT NULL"), UNCAPPED))

@@ -1,16 +1,16 @@
 """Jobs over a star whose `defects` are a stream, while its dimensions stand still."""
 
 import logging
-import posixpath
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from defect_curves.operators.fitting import fit_curves
 from defect_curves.operators.series import SERIES_SCHEMA, extend, fill_gaps, pack, pool, unpack
 from defect_curves.operators.star import Star
+from defect_curves.sources.stored import GrowingTable, KeyedTable, StoredTable
 from defect_curves.streaming.job import StreamJob, cached
 
 log = logging.getLogger(__name__)
@@ -20,15 +20,22 @@ class FinishedDefectFeed(StreamJob):
     """Append each arriving defect of a finished project, with its name and date, to a table."""
 
     def __init__(self, star: Star, state_dir: str) -> None:
-        super().__init__(star.defects.sparkSession, state_dir)
-        self.rows = star.finished().rows("defect_id", "project_name", "event_date", "loaded_at")
-        self.path = posixpath.join(state_dir, "finished_defects")
+        facts = star.defects.select("defect_id", "project_key", "date_key", "loaded_at")
+        super().__init__(facts, state_dir)
+        self.star = star.finished()
+        self.table = GrowingTable(
+            self.spark,
+            self.folder("finished_defects"),
+            "defect_id bigint, project_name string, event_date timestamp_ntz, "
+            "loaded_at timestamp_ntz",
+        )
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        star = replace(self.star, defects=rows)
+        self.table.append(batch, star.rows("defect_id", "project_name", "event_date", "loaded_at"))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.rows.schema).parquet(self.path)
-
-    def _writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.format("parquet").option("path", self.path)
+        return self.table.read()
 
 
 class _ProjectSeriesJob(StreamJob):
@@ -39,15 +46,15 @@ class _ProjectSeriesJob(StreamJob):
     """
 
     def __init__(self, star: Star, state_dir: str, *further_columns: str) -> None:
-        super().__init__(star.defects.sparkSession, state_dir)
+        super().__init__(star.defects.select("project_key", "date_key"), state_dir)
         self.star = star.usable()
         columns = ["project_name string", "start_month int", SERIES_SCHEMA, *further_columns]
-        self.series = self._table("project_series", ", ".join(columns), ["project_name"])
+        self.series = KeyedTable(
+            self.spark, self.folder("project_series"), ", ".join(columns), ["project_name"]
+        )
 
-    def apply_batch(self, defects: DataFrame, batch: int) -> None:
-        """Add a batch of facts. Applying it again, in whole or after a part, changes nothing."""
-        star = Star(defects, self.star.projects, self.star.calendar)
-        with cached(star.tally("project_name", "month")) as arrivals:
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        with cached(replace(self.star, defects=rows).tally("project_name", "month")) as arrivals:
             # Counting fills the cache, whose size tells Spark whether it can broadcast the names.
             log.info("Batch %d adds to %d project months.", batch, arrivals.count())
             self._save(batch, self.series.read(before=batch, keys=arrivals), arrivals)
@@ -56,10 +63,6 @@ class _ProjectSeriesJob(StreamJob):
     def _save(self, batch: int, known: DataFrame, arrivals: DataFrame) -> None:
         """Store the `known` series of the touched projects, extended by their `arrivals`."""
 
-    def _writer(self) -> DataStreamWriter:
-        keys = self.star.defects.select("project_key", "date_key")
-        return keys.writeStream.foreachBatch(self.apply_batch)
-
 
 class PooledSeriesStream(_ProjectSeriesJob):
     """Keep the gap-free pooled series of finished projects current.
@@ -70,7 +73,9 @@ class PooledSeriesStream(_ProjectSeriesJob):
 
     def __init__(self, star: Star, state_dir: str) -> None:
         super().__init__(star.finished(), state_dir)
-        self.pooled = self._table("pooled_series", "rel_month bigint, defects bigint")
+        self.pooled = StoredTable(
+            self.spark, self.folder("pooled_series"), "rel_month bigint, defects bigint"
+        )
 
     def result(self) -> DataFrame:
         return self.pooled.read()
@@ -78,11 +83,9 @@ class PooledSeriesStream(_ProjectSeriesJob):
     def _save(self, batch: int, known: DataFrame, arrivals: DataFrame) -> None:
         with cached(known), cached(extend(known, arrivals)) as extended:
             self.series.upsert(batch, extended)
-            changes = unpack(extended).unionByName(
-                unpack(known).withColumn("defects", -F.col("defects"))
-            )
-            counts = pool(changes.unionByName(self.pooled.read(before=batch)))
-            self.pooled.replace(batch, fill_gaps(pack(counts.where("defects > 0"))))
+            leaving = unpack(known).withColumn("defects", -F.col("defects"))
+            counts = self.pooled.read(before=batch).union(leaving).union(unpack(extended))
+            self.pooled.replace(batch, fill_gaps(pack(pool(counts).where("defects > 0"))))
 
 
 class RunningFitsStream(_ProjectSeriesJob):

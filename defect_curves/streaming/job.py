@@ -2,13 +2,11 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from defect_curves.sources.stored import StoredTable
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamJob(ABC):
@@ -16,34 +14,40 @@ class StreamJob(ABC):
 
     Spark records which input belongs to which batch, and the tables record which batches they
     hold. Started again on the same folder, a job therefore neither loses nor doubles a row.
-    No job has a watermark, because no defect is ever too late to count.
+    No job has a watermark, because no row is ever too late to count.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str) -> None:
-        self.spark = spark
+    def __init__(self, stream: DataFrame, state_dir: str) -> None:
+        self.spark = stream.sparkSession
+        self.stream = stream
         self.state_dir = state_dir
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as "5 minutes", or else stop once none is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        progress = posixpath.join(self.state_dir, "progress")
-        return self._writer().option("checkpointLocation", progress).trigger(**trigger).start()
+        return (
+            self.stream.writeStream.foreachBatch(self.apply_batch)
+            .option("checkpointLocation", self.folder("progress"))
+            .trigger(**trigger)
+            .start()
+        )
 
     def drain(self) -> DataFrame:
         """Process all input that has arrived, and return the result."""
         self.start().awaitTermination()
         return self.result()
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The saved result as of the last finished batch."""
+    def folder(self, name: str) -> str:
+        """Where one part of the job's state lies."""
+        return posixpath.join(self.state_dir, name)
 
     @abstractmethod
-    def _writer(self) -> DataStreamWriter:
-        """The stream and its sink, ready to start."""
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        """Work a batch into the tables. Repeating this, also after a stop, changes nothing."""
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, posixpath.join(self.state_dir, name), schema, key)
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The saved result as of the last finished batch."""
 
 
 @contextmanager

@@ -279,6 +279,15 @@ def running_project_outlook(data_dir):
         yield name, len(y), sum(y), sigma, scale, scale * math.exp(-(len(y) ** 2) / (2 * sigma**2))
 
 
+def running_project_release_dates(data_dir):
+    for (name,), y, sigma, scale, latest in _running(data_dir):
+        t = 1
+        while scale * math.exp(-(t**2) / (2 * sigma**2)) > 1:
+            t += 1
+        year, month = divmod(latest + t - len(y), 12)
+        yield name, date(year, month + 1, 1), max(t - len(y), 0)
+
+
 def running_project_alerts(data_dir):
     for (name,), y, sigma, scale, _ in _running(data_dir):
         for t, count in enumerate(y, 1):

@@ -25,6 +25,7 @@ JOBS = [
     validation.project_influence,
     validation.fit_history_by_load_year,
     outlook.running_project_outlook,
+    outlook.running_project_release_dates,
     outlook.running_project_alerts,
     outlook.portfolio_workload_forecast,
     legacy.tracker_comparison_fits,

@@ -20,6 +20,7 @@ STATEMENTS = {
     arrivals.projects_per_month: arrivals.PROJECTS_PER_MONTH_SQL,
     arrivals.arrival_percentiles: arrivals.ARRIVAL_PERCENTILES_SQL,
     audits.defect_row_audit: audits.DEFECT_ROW_AUDIT_SQL,
+    audits.missing_dimension_keys: audits.MISSING_DIMENSION_KEYS_SQL,
     audits.status_census: audits.STATUS_CENSUS_SQL,
     audits.repeated_dimension_keys: audits.REPEATED_DIMENSION_KEYS_SQL,
     audits.repeat_inflation_series: audits.REPEAT_INFLATION_SERIES_SQL,

@@ -80,8 +80,9 @@ def test_known_fits_under_the_cap(spark):
 
 
 def test_known_fits_without_the_cap(spark):
+    fits = fit_named(spark, ["large", "ramp"], UNCAPPED)
     assert_rows(
-        fit_named(spark, ["large", "ramp"], UNCAPPED).select("name", "sigma", "scale", "fit_status"),
+        fits.select("name", "sigma", "scale", "fit_status"),
         [("large", 4.01259, 1997.270, "ok"), ("ramp", 50.0, 2546.888, "at_bound")],
         rel=1e-5,
     )

@@ -38,13 +38,15 @@ def lookup(spark) -> DataFrame:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(skewed, lookup, no_broadcast, how):
-    assert_rows(skew_safe_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how).collect())
+    plain = skewed.join(lookup, "key", how)
+    assert_rows(skew_safe_join(skewed, lookup, "key", how), plain.collect())
 
 
 def test_salting_spreads_hot_and_null_keys(skewed, lookup, no_broadcast, settings):
     settings("spark.sql.adaptive.enabled", False)
-    joined = skew_safe_join(skewed, lookup, "key", "left").withColumn("task", F.spark_partition_id())
-    tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
+    joined = skew_safe_join(skewed, lookup, "key", "left")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
     assert tasks[0] >= 4 and tasks[None] >= 4 and tasks[2] == 1
 
 
