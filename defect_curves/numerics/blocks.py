@@ -20,6 +20,10 @@ class Block(NamedTuple):
         """The month of each matrix column, as a column vector."""
         return np.arange(1.0, self.counts.shape[1] + 1)[:, None]
 
+    def through(self, month: int) -> "Block":
+        """Only the months up to the given one."""
+        return Block(self.counts[:, :month], self.seen[:, :month])
+
     def take(self, rows: np.ndarray) -> "Block":
         """The given rows, which may repeat."""
         return Block(self.counts[rows], self.seen[rows])

@@ -15,6 +15,8 @@ from defect_curves.numerics.search import Search, global_minimum
 Range = tuple[float, float]
 
 _ROUNDING = 1e-14
+# Beyond this u, a Weibull curve is lost in the rounding of its own peak.
+_FADED = 45
 _SHAPE_SEARCH = Search(points=33, tolerance=1e-9)
 _WIDTH_SEARCH = Search(points=193, tolerance=1e-9)
 
@@ -59,6 +61,8 @@ def fit_weibull(block: Block, shapes: Range, widths: Range, scales: Range) -> tu
     """
 
     def best_width(part: Block, shape: np.ndarray) -> np.ndarray:
+        part = part.through(int(widths[1] * _FADED ** (1 / shape.min())) + 1)
+
         def objective(rows, width):
             own_shape = shape if len(shape) == 1 else shape[rows]
             curve, log_u = _unit_weibull(part.months, own_shape, width)

@@ -39,7 +39,10 @@ def fit_two_waves(block: Block, sigmas: Range) -> np.ndarray:
 
 
 def _best_pair(block: Block, onset: np.ndarray, first: np.ndarray, second: np.ndarray):
-    """The best combination of a first and a second σ for which both scales are positive."""
+    """The best combination of a first and a second σ for which both scales are positive.
+
+    The second wave must peak within the series: one that is still rising could have any total.
+    """
     early = unit_rayleigh(block.months, first)
     late = unit_rayleigh(np.maximum(block.months - onset[:, None, None] + 1, 0), second)
     y_early, y_late = month_sums(block.counts, early), month_sums(block.counts, late)
@@ -54,10 +57,12 @@ def _best_pair(block: Block, onset: np.ndarray, first: np.ndarray, second: np.nd
     early_scale = (y_early * late_late - y_late * early_late) / determinant
     late_scale = (y_late * early_early - y_early * early_late) / determinant
     explained = early_scale * y_early + late_scale * y_late
-    explained[(early_scale <= 0) | (late_scale <= 0) | (onset[:, None, None] < 2)] = -np.inf
 
+    onset, first, second = onset[:, None, None], first[:, :, None], second[:, None, :]
+    has_peaked = onset - 1 + second <= block.seen.sum(axis=1)[:, None, None]
+    explained[~((early_scale > 0) & (late_scale > 0) & (onset > 1) & has_peaked)] = -np.inf
     rows = np.arange(len(explained))
-    i, j = np.divmod(explained.reshape(len(rows), -1).argmax(axis=1), second.shape[1])
-    fields = (onset[:, None, None], first[:, :, None], early_scale, second[:, None, :], late_scale)
+    i, j = np.divmod(explained.reshape(len(rows), -1).argmax(axis=1), explained.shape[2])
+    fields = (onset, first, early_scale, second, late_scale)
     sse = np.maximum((block.counts**2).sum(axis=1) - explained[rows, i, j], 0)
     return np.array([sse, *(np.broadcast_to(f, explained.shape)[rows, i, j] for f in fields)])

@@ -121,8 +121,9 @@ def best_curves(series: DataFrame, bounds: Bounds = CAPPED, search: Search = THO
 
 def error_beyond(reach: int) -> Column:
     """Σy² over the months after `reach`: every curve is 0 there, so it is part of any error."""
-    reached = sum_over_counts(lambda t, y: F.when(t <= reach, F.pow(y, 2)).otherwise(0))
-    return F.when(F.col("max_month") > reach, F.col("squares") - reached).otherwise(0)
+    reached = f"map_values(map_filter(counts, (t, y) -> t <= {reach:d}))"
+    within = f"aggregate({reached}, 0D, (total, y) -> total + pow(y, 2))"
+    return F.expr(f"if(max_month > {reach:d}, squares - {within}, 0)")
 
 
 def fit_scale(series: DataFrame, bounds: Bounds, through: str = "max_month") -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defect_curves.functions.months import month_start
+from defect_curves.functions.months import month_index, month_start
 from defect_curves.functions.status import FINISHED, has_status
 from defect_curves.operators.fitting import fit_curves
 from defect_curves.operators.joins import skew_safe_join
@@ -21,7 +21,7 @@ from defect_curves.operators.updates import latest_updates, merge_updates, touch
 from defect_curves.sources.results import save_result
 from defect_curves.sources.stored import KeyedTable
 from defect_curves.sources.tables import read_table
-from defect_curves.sources.workspace import checkpoint, new_folder
+from defect_curves.sources.workspace import checkpoint, new_folder, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +37,11 @@ def monthly_counts_upsert(
     table = monthly_counts_table(spark, state_dir or new_folder(spark, "monthly-counts"))
     star = Star.read(spark, data_dir).with_defect_columns(load=F.year("loaded_at"))
     pending = star.defects.where(F.col("load") > (table.last_batch() or 0))
-    counts = count_load(pending, star.calendar, "load")
-
-    staging = new_folder(spark, "loads")
-    counts.write.partitionBy("load").parquet(staging)
-    staged = spark.read.schema(counts.schema).parquet(staging)
-    for load, earliest in sorted(staged.groupBy("load").agg(F.min("month_start")).collect()):
-        upsert_load(table, load, staged.where(F.col("load") == load), earliest)
-        log.info("Applied the load of %d.", load)
+    with scratch_tables(spark) as keep:
+        counts = keep(count_load(pending, star.calendar, "load"), partition_by="load")
+        for load, earliest in sorted(counts.groupBy("load").agg(F.min("month_start")).collect()):
+            upsert_load(table, load, counts.where(F.col("load") == load), earliest)
+            log.info("Applied the load of %d.", load)
     return table.read()
 
 
@@ -86,6 +83,11 @@ def upsert_load(table: KeyedTable, load: int, counts: DataFrame, earliest: date
     table.upsert(load, totals)
 
 
+def fits_from_stored_counts(table: KeyedTable, projects: DataFrame) -> DataFrame:
+    """Fit every finished project from the stored monthly counts, without reading a fact."""
+    return _fit_finished(table.read().withColumn("month", month_index("month_start")), projects)
+
+
 def project_updates_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

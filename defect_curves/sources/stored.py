@@ -1,7 +1,7 @@
 """Parquet tables that incremental and streaming jobs change in numbered batches."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from defect_curves.sources.versions import Version, new_version, newest_first
+from defect_curves.sources.workspace import file_system
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,7 @@ class StoredTable:
     spark: SparkSession
     path: str
     schema: str
+    _written: list[Version] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def last_batch(self) -> int | None:
         """The number of the latest applied batch, if there is one."""
@@ -57,9 +59,23 @@ class StoredTable:
         if batch > (-1 if last is None else last):
             with new_version(self.spark, self.path, batch, full) as folder:
                 rows.write.parquet(folder)
+            if full:
+                self._remove_own_outdated()
+            self._written.append(Version(batch, full, folder))
         elif all(version.number != batch for version in newest_first(self.spark, self.path)):
             raise ValueError(f"Batch {batch} is out of order: {self.path} is at batch {last}.")
 
+    def _remove_own_outdated(self) -> None:
+        """Keep a long run from piling up copies. Folders of earlier runs are never touched.
+
+        The previous full copy and its changes stay, for readers and for a repeat of this batch.
+        """
+        previous = max((at for at, version in enumerate(self._written) if version.full), default=0)
+        for version in self._written[:previous]:
+            files, location = file_system(self.spark, version.folder)
+            files.delete(location, True)
+        del self._written[:previous]
+
 
 class GrowingTable(StoredTable):
     """A stored table to which batches add rows."""

@@ -1,7 +1,7 @@
 """All-or-nothing writes on any Hadoop file system, object stores included.
 
 Each write goes to a new numbered folder and ends by creating a marker file in it. Readers only
-see marked folders, so a stopped write is invisible, and nothing is ever renamed or deleted.
+see marked folders, so a stopped write is invisible, and publishing renames and deletes nothing.
 """
 
 import posixpath
@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from defect_curves.sources.workspace import file_system
+
 _MARKER = "_COMPLETE"
 
 
@@ -25,14 +27,14 @@ class Version(NamedTuple):
 
 def newest_first(spark: SparkSession, path: str) -> Iterator[Version]:
     """The finished versions under a path."""
-    files, root = _file_system(spark, path)
+    files, root = file_system(spark, path)
     if not files.exists(root):
         return
-    for name in sorted((entry.getPath().getName() for entry in files.listStatus(root)))[::-1]:
-        folder = posixpath.join(path, name)
+    names = [entry.getPath().getName() for entry in files.listStatus(root)]
+    for name in sorted(names, reverse=True):
         if files.exists(root.suffix(f"/{name}/{_MARKER}")):
             number, kind, _ = name.split("-")
-            yield Version(int(number), kind == "full", folder)
+            yield Version(int(number), kind == "full", posixpath.join(path, name))
 
 
 @contextmanager
@@ -41,10 +43,5 @@ def new_version(spark: SparkSession, path: str, number: int, full: bool = True)
     kind = "full" if full else "changes"
     folder = posixpath.join(path, f"{number:019d}-{kind}-{uuid.uuid4().hex}")
     yield folder
-    files, marker = _file_system(spark, posixpath.join(folder, _MARKER))
+    files, marker = file_system(spark, posixpath.join(folder, _MARKER))
     files.create(marker, False).close()
-
-
-def _file_system(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,7 +3,10 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,3 +37,30 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return frame.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Give a function that computes a frame into a table which lasts until the block ends.
+
+    Unlike a checkpoint, a table can be partitioned, and has a size by which Spark can decide
+    to broadcast it.
+    """
+    folder = new_folder(spark, "scratch")
+
+    def keep(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        path = posixpath.join(folder, uuid.uuid4().hex)
+        rows.write.parquet(path, partitionBy=partition_by)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        files, location = file_system(spark, folder)
+        files.delete(location, True)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in Hadoop's form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

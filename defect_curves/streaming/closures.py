@@ -1,7 +1,5 @@
 """A job over a stream of project updates, while the facts stand still."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,9 +12,8 @@ from defect_curves.operators.star import Star, key_month_counts, roll_up
 from defect_curves.operators.updates import latest_updates, touched_names
 from defect_curves.sources.stored import KeyedTable, StoredTable
 from defect_curves.sources.tables import SCHEMAS
-from defect_curves.streaming.job import StreamJob, cached
-
-log = logging.getLogger(__name__)
+from defect_curves.sources.workspace import scratch_tables
+from defect_curves.streaming.job import StreamJob
 
 _COUNTS_SCHEMA = "project_key bigint, month int, defects bigint"
 _FIT_SCHEMA = f"projects bigint, {SERIES_SCHEMA}, sigma double, scale double"
@@ -51,9 +48,8 @@ class ClosureRefitStream(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         version = batch + 1
         keys = rows.select("project_key").distinct()
-        with cached(self.projects.read(before=version, keys=keys)) as old_rows:
-            # Counting fills the cache, whose size tells whether the names can be broadcast.
-            log.info("Batch %d concerns %d stored project rows.", batch, old_rows.count())
+        with scratch_tables(self.spark) as keep:
+            old_rows = keep(self.projects.read(before=version, keys=keys))
             self.projects.upsert(version, latest_updates(old_rows.unionByName(rows)))
             leaving = self.projects.read(before=version).withColumn("sign", F.lit(-1))
             entering = self.projects.read(before=version + 1).withColumn("sign", F.lit(1))

@@ -1,6 +1,5 @@
 """Jobs over a star whose `defects` are a stream, while its dimensions stand still."""
 
-import logging
 from abc import abstractmethod
 from dataclasses import replace
 
@@ -11,9 +10,8 @@ from defect_curves.operators.fitting import fit_curves
 from defect_curves.operators.series import SERIES_SCHEMA, extend, fill_gaps, pack, pool, unpack
 from defect_curves.operators.star import Star
 from defect_curves.sources.stored import GrowingTable, KeyedTable, StoredTable
-from defect_curves.streaming.job import StreamJob, cached
-
-log = logging.getLogger(__name__)
+from defect_curves.sources.workspace import scratch_tables
+from defect_curves.streaming.job import StreamJob
 
 
 class FinishedDefectFeed(StreamJob):
@@ -54,14 +52,14 @@ class _ProjectSeriesJob(StreamJob):
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(replace(self.star, defects=rows).tally("project_name", "month")) as arrivals:
-            # Counting fills the cache, whose size tells Spark whether it can broadcast the names.
-            log.info("Batch %d adds to %d project months.", batch, arrivals.count())
-            self._save(batch, self.series.read(before=batch, keys=arrivals), arrivals)
+        with scratch_tables(self.spark) as keep:
+            arrivals = keep(replace(self.star, defects=rows).tally("project_name", "month"))
+            known = keep(self.series.read(before=batch, keys=arrivals))
+            self._save(batch, known, extend(known, arrivals))
 
     @abstractmethod
-    def _save(self, batch: int, known: DataFrame, arrivals: DataFrame) -> None:
-        """Store the `known` series of the touched projects, extended by their `arrivals`."""
+    def _save(self, batch: int, known: DataFrame, extended: DataFrame) -> None:
+        """Store the touched projects, whose `known` series the batch has `extended`."""
 
 
 class PooledSeriesStream(_ProjectSeriesJob):
@@ -80,12 +78,11 @@ class PooledSeriesStream(_ProjectSeriesJob):
     def result(self) -> DataFrame:
         return self.pooled.read()
 
-    def _save(self, batch: int, known: DataFrame, arrivals: DataFrame) -> None:
-        with cached(known), cached(extend(known, arrivals)) as extended:
-            self.series.upsert(batch, extended)
-            leaving = unpack(known).withColumn("defects", -F.col("defects"))
-            counts = self.pooled.read(before=batch).union(leaving).union(unpack(extended))
-            self.pooled.replace(batch, fill_gaps(pack(pool(counts).where("defects > 0"))))
+    def _save(self, batch: int, known: DataFrame, extended: DataFrame) -> None:
+        self.series.upsert(batch, extended)
+        leaving = unpack(known).withColumn("defects", -F.col("defects"))
+        counts = self.pooled.read(before=batch).union(leaving).union(unpack(extended))
+        self.pooled.replace(batch, fill_gaps(pack(pool(counts).where("defects > 0"))))
 
 
 class RunningFitsStream(_ProjectSeriesJob):
@@ -98,5 +95,5 @@ class RunningFitsStream(_ProjectSeriesJob):
     def result(self) -> DataFrame:
         return self.series.read().drop("start_month", "squares", "counts")
 
-    def _save(self, batch: int, known: DataFrame, arrivals: DataFrame) -> None:
-        self.series.upsert(batch, fit_curves(extend(known, arrivals)))
+    def _save(self, batch: int, known: DataFrame, extended: DataFrame) -> None:
+        self.series.upsert(batch, fit_curves(extended))

@@ -2,8 +2,6 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -48,12 +46,3 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The saved result as of the last finished batch."""
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the length of a batch. Unlike a checkpoint, this leaves no files behind."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()

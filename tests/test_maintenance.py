@@ -6,6 +6,7 @@ import pytest
 
 from defect_curves.operators.updates import merge_updates
 from defect_curves.plans import maintenance
+from defect_curves.plans.fits import FIT_COLUMNS
 from defect_curves.sources.results import read_result
 from defect_curves.sources.tables import read_table
 from tests import brute_force, made_up
@@ -24,6 +25,9 @@ def test_monthly_counts_resume_with_the_first_missing_load(spark, odd_dir, tmp_p
     again = maintenance.monthly_counts_upsert(spark, odd_dir, str(tmp_path))
     assert_matches_sql(again, maintenance.MONTHLY_COUNTS_SQL, odd_dir)
 
+    fits = maintenance.fits_from_stored_counts(table, read_table(spark, odd_dir, "projects"))
+    assert_rows(fits.select("project_name", *FIT_COLUMNS, "sse"), brute_force.project_fits(odd_dir))
+
 
 def test_merging_twice_changes_nothing_and_keyless_updates_are_set_aside(spark, odd_dir, tmp_path):
     once = maintenance.project_updates_merge(spark, odd_dir, str(tmp_path))
