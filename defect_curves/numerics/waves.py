@@ -5,20 +5,23 @@ import numpy as np
 from defect_curves.numerics.blocks import Block, month_sums
 from defect_curves.numerics.curves import Range, unit_rayleigh
 
+FIELDS = ("sse", "onset_2", "sigma_1", "scale_1", "sigma_2", "scale_2")
+_SSE, _ONSET, _SIGMAS = 0, 1, [2, 4]
+
 _GRID_POINTS = 16
 _FINALISTS = 3
 _ZOOMS = range(10)
 
 
 def fit_two_waves(block: Block, sigmas: Range) -> np.ndarray:
-    """The sse, second onset, and σ and scale of either wave; the sse is infinite without a fit.
+    """The `FIELDS` of each series' best two waves; the sse is infinite if none can be fitted.
 
     Like a project, a wave begins in a month with defects. Each such month is tried on a coarse
     grid of both σ, and the grid then closes in on the best pair for the most promising ones.
     """
     grid = np.geomspace(*sigmas, _GRID_POINTS)[None, :]
-    coarse = np.ones((6, *block.counts.shape))
-    coarse[0] = np.inf
+    coarse = np.ones((len(FIELDS), *block.counts.shape))
+    coarse[_SSE] = np.inf
     for column in np.flatnonzero(block.counts[:, 1:].any(axis=0)) + 1:
         rows = np.flatnonzero(block.counts[:, column])
         coarse[:, rows, column] = _best_pair(block.take(rows), np.array([column + 1]), grid, grid)
@@ -26,19 +29,21 @@ def fit_two_waves(block: Block, sigmas: Range) -> np.ndarray:
     def close_in(trials: Block, fits: np.ndarray, zooms: range) -> np.ndarray:
         for zoom in zooms:
             nearby = (grid[0, 1] / grid[0, 0]) ** (np.linspace(-1, 1, 5) / 2**zoom)
-            first, second = (np.clip(sigma[:, None] * nearby, *sigmas) for sigma in fits[[2, 4]])
-            fits = _best_pair(trials, fits[1], first, second)
+            first, second = (np.clip(sigma[:, None] * nearby, *sigmas) for sigma in fits[_SIGMAS])
+            fits = _best_pair(trials, fits[_ONSET], first, second)
         return fits
 
     series = np.arange(len(block.counts))
-    finalists = np.argsort(coarse[0], axis=1, kind="stable")[:, :_FINALISTS]
+    finalists = np.argsort(coarse[_SSE], axis=1, kind="stable")[:, :_FINALISTS]
     rows = np.repeat(series, finalists.shape[1])
     fits = close_in(block.take(rows), coarse[:, rows, finalists.ravel()], _ZOOMS[:3])
-    fits = fits.reshape(6, *finalists.shape)
-    return close_in(block, fits[:, series, fits[0].argmin(axis=1)], _ZOOMS[2:])
+    fits = fits.reshape(len(FIELDS), *finalists.shape)
+    return close_in(block, fits[:, series, fits[_SSE].argmin(axis=1)], _ZOOMS[2:])
 
 
-def _best_pair(block: Block, onset: np.ndarray, first: np.ndarray, second: np.ndarray):
+def _best_pair(
+    block: Block, onset: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> np.ndarray:
     """The best combination of a first and a second σ for which both scales are positive.
 
     The second wave must peak within the series: one that is still rising could have any total.

@@ -58,10 +58,11 @@ def predict_totals(projects: DataFrame, is_training: Column) -> DataFrame:
     else:
         model = LinearRegression(solver="normal", regParam=_PRIOR_PROJECTS / count).fit(training)
         # Growth is skewed, and it is the median, not the mean, that errs least by ratio.
+        # Rounded misses take few values, which keeps their exact median small at any scale.
         misses = model.transform(training).selectExpr("round(label - prediction, 3) AS miss")
         shift = misses.agg(F.median("miss")).first()[0]
         later = model.transform(later)
-        # Rounding keeps the order in which the tasks' sums were added out of the result.
+        # The last digits depend on the order in which tasks finished, so they are dropped.
         growth = F.round(F.col("prediction") + shift, 4)
         growth = F.least(F.greatest(growth, F.lit(0.0)), F.lit(most))
     predicted = later.withColumn("predicted", F.col("early") * F.exp(growth))

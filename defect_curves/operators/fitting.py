@@ -1,8 +1,9 @@
 """Fit one bounded least-squares curve per series.
 
-Spark counts, aligns and partitions the series. The search for σ is iterative, which Spark's
-expressions can't state, so each task hands its series to NumPy an Arrow batch at a time. The fit
-adds no shuffle, and its cost depends on a series' months, never on its number of defects.
+Spark counts, aligns and partitions the series. As joins and aggregations, every step of the search
+for σ would multiply the rows and shuffle them, so each task instead runs the search in NumPy on an
+Arrow batch of its series. That adds no shuffle, and the cost depends on a series' months, never on
+its number of defects.
 """
 
 import math

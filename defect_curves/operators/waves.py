@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from defect_curves.functions.curve import expected_between, rayleigh
-from defect_curves.numerics.waves import fit_two_waves
+from defect_curves.numerics.waves import FIELDS, fit_two_waves
 from defect_curves.operators.fitting import UNCAPPED, best_curves, solve_each
 
 # At the lower end a wave is a burst within one month; no smaller σ looks any different.
@@ -38,9 +38,8 @@ def split_waves(series: DataFrame, *keep: str) -> DataFrame:
         # A second wave can't remove more misfit than there is, which spares most series the search.
         .where(F.col("single_misfit") > LEAST_EVIDENCE)
     )
-    outputs = ["sse", "onset_2", "sigma_1", "scale_1", "sigma_2", "scale_2"]
     pairs = (
-        solve_each(single, partial(fit_two_waves, sigmas=WAVE_SIGMAS), outputs)
+        solve_each(single, partial(fit_two_waves, sigmas=WAVE_SIGMAS), FIELDS)
         .withColumns({"onset_1": F.expr("1L"), "onset_2": F.expr("bigint(onset_2)")})
         .withColumn("heights", F.transform(F.expr("sequence(0L, max_month)"), _both_waves))
     )

@@ -6,7 +6,7 @@ in a new folder.
 
 import logging
 import posixpath
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,23 +25,28 @@ from defect_curves.sources.workspace import checkpoint, new_folder, scratch_tabl
 
 log = logging.getLogger(__name__)
 
+_TICK = timedelta(microseconds=1)
+
 
 def monthly_counts_upsert(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of defects per project key and calendar month, so refits needn't read facts.
 
-    Each calendar year of `loaded_at` is one load, and must be complete when it is applied. The
-    loads that the table lacks are counted in one scan, then upserted one by one, oldest first.
+    The facts loaded since the table's last batch are counted in one scan. They are then upserted
+    oldest first, as one load per calendar year of `loaded_at`.
     """
     table = monthly_counts_table(spark, state_dir or new_folder(spark, "monthly-counts"))
-    star = Star.read(spark, data_dir).with_defect_columns(load=F.year("loaded_at"))
-    pending = star.defects.where(F.col("load") > (table.last_batch() or 0))
+    star = Star.read(spark, data_dir).with_defect_columns(load_year=F.year("loaded_at"))
+    pending, last = star.defects, table.last_batch()
+    if last is not None:
+        pending = pending.where(f"loaded_at > TIMESTAMP_NTZ '{datetime.min + last * _TICK}'")
     with scratch_tables(spark) as keep:
-        counts = keep(count_load(pending, star.calendar, "load"), partition_by="load")
-        for load, earliest in sorted(counts.groupBy("load").agg(F.min("month_start")).collect()):
-            upsert_load(table, load, counts.where(F.col("load") == load), earliest)
-            log.info("Applied the load of %d.", load)
+        counts = keep(count_load(pending, star.calendar, "load_year"), partition_by="load_year")
+        loads = counts.groupBy("load_year").agg(F.max("last_loaded_at"), F.min("month_start"))
+        for year, ended_at, earliest in sorted(loads.collect()):
+            upsert_load(table, counts.where(F.col("load_year") == year), ended_at, earliest)
+            log.info("Applied the load that ended at %s.", ended_at)
     return table.read()
 
 
@@ -69,11 +74,20 @@ def count_load(defects: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
     return counts.withColumn("month_start", month_start(F.col("month"))).drop("month")
 
 
-def upsert_load(table: KeyedTable, load: int, counts: DataFrame, earliest: date = date.min) -> None:
+def load_number(ended_at: datetime) -> int:
+    """A load's batch number, from which the table knows up to when it has counted."""
+    return (ended_at - datetime.min) // _TICK
+
+
+def upsert_load(
+    table: KeyedTable, counts: DataFrame, ended_at: datetime, earliest: date = date.min
+) -> None:
     """Add a load's counts to the rows they belong to. A second time, this changes nothing.
 
-    Naming the load's `earliest` month lets the read skip the files of older months.
+    `ended_at` is the load's latest `loaded_at`. Naming its `earliest` month lets the read skip
+    the files of older months.
     """
+    load = load_number(ended_at)
     stored = table.read(before=load, keys=counts).where(f"month_start >= DATE '{earliest}'")
     totals = (
         stored.unionByName(counts.select(stored.columns))
@@ -117,7 +131,8 @@ def project_fits_refresh(
 ) -> DataFrame:
     """Store each finished project's fit, then refit only the projects that the updates touch.
 
-    A refresh writes whole fits, not differences, so repeating it gives the same table.
+    A refresh writes whole fits, not differences, so repeating it gives the same table. It
+    follows changes to projects, not to facts.
     """
     table = project_fits_table(spark, state_dir or new_folder(spark, "project-fits"))
     star, updates = Star.read(spark, data_dir), read_table(spark, data_dir, "project_updates")
@@ -130,7 +145,8 @@ def project_fits_refresh(
     replaced = skew_safe_join(star.projects, keys, "project_key", "left_semi")
     # An earlier refresh may have stored a name from an update that has been overtaken since.
     names = checkpoint(touched_names(replaced, updates if refresh > 1 else latest_updates(updates)))
-    namesakes = merge_updates(star.projects, updates).join(names, "project_name", "left_semi")
+    merged = merge_updates(star.projects, updates)
+    namesakes = skew_safe_join(merged, names, "project_name", "left_semi")
     table.upsert(refresh, _fit_finished(counts, namesakes), retire=names)
     return table.read()
 

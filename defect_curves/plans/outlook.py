@@ -1,4 +1,4 @@
-"""What the history says about the projects that are still running."""
+"""What the history says about running projects, and about defects that are still to be loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from defect_curves.functions.curve import month_reaching, rayleigh, share_after
 from defect_curves.functions.months import month_start
 from defect_curves.operators.charts import HORIZON
+from defect_curves.operators.delays import complete_daily_counts
 from defect_curves.operators.running import running_on_historical_curve
 from defect_curves.operators.series import fill_gaps
 from defect_curves.operators.star import Star
@@ -61,3 +62,16 @@ def portfolio_workload_forecast(
     return ahead.groupBy("portfolio", month.alias("month_start")).agg(
         F.sum(rayleigh("t", "sigma", "scale")).alias("expected")
     )
+
+
+def late_defect_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's defects per calendar month: `known` now, and `expected` once all are loaded.
+
+    Some defects reach the warehouse months after they were found, so the latest months always
+    look better than they were. Projects of every status count.
+    """
+    defects = Star.read(spark, data_dir).usable().rows("portfolio", "event_date", "loaded_at")
+    days = complete_daily_counts(defects, ["portfolio"])
+    return days.groupBy("portfolio", F.trunc("day", "month").alias("month_start")).agg(
+        F.expr("sum(known) AS known"), F.expr("sum(expected) AS expected")
+    )

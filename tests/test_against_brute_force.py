@@ -28,6 +28,7 @@ JOBS = [
     outlook.running_project_release_dates,
     outlook.running_project_alerts,
     outlook.portfolio_workload_forecast,
+    outlook.late_defect_nowcast,
     legacy.tracker_comparison_fits,
     reported.reported_series_fits,
     maintenance.project_fits_refresh,

@@ -10,18 +10,21 @@ from defect_curves.plans.fits import FIT_COLUMNS
 from defect_curves.sources.results import read_result
 from defect_curves.sources.tables import read_table
 from tests import brute_force, made_up
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, database
 
 
 def test_monthly_counts_resume_with_the_first_missing_load(spark, odd_dir, tmp_path, stop_once):
-    stop_once("monthly_counts", 2021)
+    sql = "SELECT year(loaded_at), max(loaded_at) FROM defects JOIN calendar USING (date_key)"
+    counted = "WHERE project_key IS NOT NULL AND event_date IS NOT NULL GROUP BY 1"
+    ends = dict(database(odd_dir).execute(f"{sql} {counted}").fetchall())
+    stop_once("monthly_counts", maintenance.load_number(ends[2021]))
     with pytest.raises(InterruptedError):
         maintenance.monthly_counts_upsert(spark, odd_dir, str(tmp_path))
     table = maintenance.monthly_counts_table(spark, str(tmp_path))
-    assert table.last_batch() == 2020
+    assert table.last_batch() == maintenance.load_number(ends[2020])
 
     maintenance.monthly_counts_upsert(spark, odd_dir, str(tmp_path))
-    maintenance.upsert_load(table, 2021, table.read())
+    maintenance.upsert_load(table, table.read(), ends[2021])
     again = maintenance.monthly_counts_upsert(spark, odd_dir, str(tmp_path))
     assert_matches_sql(again, maintenance.MONTHLY_COUNTS_SQL, odd_dir)
 
@@ -29,6 +32,16 @@ def test_monthly_counts_resume_with_the_first_missing_load(spark, odd_dir, tmp_p
     assert_rows(fits.select("project_name", *FIT_COLUMNS, "sse"), brute_force.project_fits(odd_dir))
 
 
+def test_monthly_counts_take_up_the_rest_of_a_year_that_was_still_open(spark, tmp_path):
+    tables = made_up.star_of({"Alfa": [2, 1]})
+    late = (*tables["defects"][0][:-1], datetime(2015, 11, 5))
+    for folder, defects in {"spring": [], "winter": [late]}.items():
+        tables["defects"] += defects
+        data_dir = made_up.write_tables(tmp_path / folder, **tables)
+        counts = maintenance.monthly_counts_upsert(spark, data_dir, str(tmp_path))
+        assert_matches_sql(counts, maintenance.MONTHLY_COUNTS_SQL, data_dir)
+
+
 def test_merging_twice_changes_nothing_and_keyless_updates_are_set_aside(spark, odd_dir, tmp_path):
     once = maintenance.project_updates_merge(spark, odd_dir, str(tmp_path))
     twice = merge_updates(once, read_table(spark, odd_dir, "project_updates"))
