@@ -24,10 +24,10 @@ def align_defects(star: Star, *columns: str) -> DataFrame:
     star = star.usable()
     projects = select_present(star.projects, "project_key", "project_name", *columns)
     starts = project_spans(star).select("project_name", "start_date")
-    started = skew_safe_join(projects, starts, "project_name", no_larger_than=star.projects)
+    started = skew_safe_join(projects, starts, "project_name", no_larger_than=projects)
     dated = with_dates(star.defects, star.calendar)
     facts = select_present(dated, "project_key", "event_date", *columns)
-    return skew_safe_join(facts, started, "project_key", no_larger_than=star.projects).select(
+    return skew_safe_join(facts, started, "project_key", no_larger_than=projects).select(
         *columns,
         "project_name",
         "event_date",

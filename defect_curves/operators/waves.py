@@ -43,12 +43,11 @@ def split_waves(series: DataFrame, *keep: str) -> DataFrame:
         .withColumns({"onset_1": F.expr("1L"), "onset_2": F.expr("bigint(onset_2)")})
         .withColumn("heights", F.transform(F.expr("sequence(0L, max_month)"), _both_waves))
     )
-    convincing = F.when(
-        F.col("sse") < F.col("single_sse"),
-        _is_sizeable(1) & _is_sizeable(2) & _has_trough() & (_evidence() > LEAST_EVIDENCE),
-    )
-    waves = F.inline(F.array(_describe(1), _describe(2)))
-    return pairs.where(convincing).select(*keep, waves, "sse", "single_sse")
+    better = F.expr("sse < single_sse") & (_evidence() > LEAST_EVIDENCE)
+    convincing = better & _has_trough() & _is_sizeable(1) & _is_sizeable(2)
+    # In a filter, Spark would work `heights` out afresh at each of its uses.
+    waves = F.inline(F.when(convincing, F.array(_describe(1), _describe(2))))
+    return pairs.select(*keep, waves, "sse", "single_sse")
 
 
 def _describe(wave: int) -> Column:

@@ -94,7 +94,9 @@ def missing_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         uses = star.defects.groupBy(key).agg(
             F.expr("count(*) AS fact_rows"), F.expr("max(loaded_at) AS last_loaded_at")
         )
-        unknown = uses.dropna(subset=key).join(dimension.select(key).distinct(), key, "left_anti")
+        # Spark could move an anti join below the count, and would then shuffle single facts.
+        listed = dimension.selectExpr(key, "true AS listed").distinct()
+        unknown = uses.join(listed, key, "left").where(f"listed IS NULL AND {key} IS NOT NULL")
         return unknown.selectExpr(
             f"'{name}' AS dimension", f"{key} AS key_value", "fact_rows", "last_loaded_at"
         )
