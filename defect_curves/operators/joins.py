@@ -12,24 +12,23 @@ def skew_safe_join(
     key: str,
     how: str = "inner",
     no_larger_than: DataFrame | None = None,
+    broadcast_bytes: int = -1,
 ) -> DataFrame:
     """Join `rows` to a lookup table without sending all rows of a hot key to one task.
 
-    A lookup within the session's broadcast limit is broadcast; any other is joined with salted
-    keys. Spark can't estimate a lookup that comes out of a join, so a caller who knows a table
-    that it can't outgrow names that in `no_larger_than`. `how` is inner or one of the left joins.
+    The lookup is broadcast if Spark's estimate of its size is within the session's broadcast limit
+    or within `broadcast_bytes`. Any other is joined with salted keys. Spark can't estimate a lookup
+    that comes out of a join, so a caller who knows a table that it can't outgrow names that in
+    `no_larger_than`. `how` is inner or one of the left joins.
     """
-    if fits_broadcast(lookup if no_larger_than is None else no_larger_than):
+    measured = lookup if no_larger_than is None else no_larger_than
+    plan = measured._jdf.queryExecution().optimizedPlan()
+    size = int(str(plan.stats().sizeInBytes()))
+    if size <= max(plan.conf().autoBroadcastJoinThreshold(), broadcast_bytes):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
-
-
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """A shuffle join that cuts each hot key into pieces and repeats its lookup rows per piece.
 

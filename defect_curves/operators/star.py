@@ -15,6 +15,10 @@ from defect_curves.functions.status import FINISHED, RUNNING, has_status
 from defect_curves.operators.joins import skew_safe_join
 from defect_curves.sources.tables import read_table
 
+# A calendar doesn't grow with the facts. Up to this size, which is many centuries, it is broadcast
+# even where automatic broadcasts are switched off.
+CALENDAR_BYTES = 8 << 20
+
 # `F.min` or `F.max`, and the value from the facts or the calendar to take it of.
 Extreme = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -88,13 +92,10 @@ class Star:
 
 
 def with_dates(defects: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Attach `event_date`, as a zone-free timestamp, and its `month` index to each fact.
-
-    The calendar doesn't grow with the facts, so Spark's own size check broadcasts it.
-    """
+    """Attach `event_date`, as a zone-free timestamp, and its `month` index to each fact."""
     moment = F.col("event_date").cast("timestamp_ntz")
     days = calendar.withColumns({"event_date": moment, "month": month_index(moment)})
-    return defects.join(days, "date_key")
+    return skew_safe_join(defects, days, "date_key", broadcast_bytes=CALENDAR_BYTES)
 
 
 def key_month_counts(

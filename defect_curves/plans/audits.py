@@ -9,7 +9,7 @@ from defect_curves.functions.text import fold_name
 from defect_curves.operators.events import align_defects, project_spans
 from defect_curves.operators.joins import skew_safe_join
 from defect_curves.operators.series import fill_gaps, pack, project_counts
-from defect_curves.operators.star import Star
+from defect_curves.operators.star import CALENDAR_BYTES, Star
 from defect_curves.plans.arrivals import SELECT_POOLED
 from defect_curves.plans.history import WITH_HISTORY, read_history
 from defect_curves.sources.results import save_result
@@ -41,7 +41,7 @@ def defect_row_audit(
     days = star.calendar.groupBy("date_key").agg(
         F.expr("count(*) AS day_rows"), F.expr("count(event_date) > 0 AS has_date")
     )
-    dated = skew_safe_join(star.defects, days, "date_key", "left")
+    dated = skew_safe_join(star.defects, days, "date_key", "left", broadcast_bytes=CALENDAR_BYTES)
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in LOSSES.items())
     reason = f"CASE {cases} ELSE 'used' END AS reason"
 

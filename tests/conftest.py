@@ -64,9 +64,10 @@ def settings(spark):
 
 
 @pytest.fixture
-def no_broadcast(settings):
+def no_broadcast(settings, monkeypatch):
     """Plan every join as if its tables were too large to broadcast."""
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("defect_curves.operators.star.CALENDAR_BYTES", -1)
 
 
 @pytest.fixture

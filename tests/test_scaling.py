@@ -56,6 +56,15 @@ def test_projects_are_broadcast_only_within_the_size_limit(spark, sample_dir, se
     assert "_salt" in plan(history.aligned_defects(spark, sample_dir))
 
 
+def test_facts_are_counted_before_any_shuffle_without_automatic_broadcasts(
+    spark, sample_dir, settings, plan
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = plan(arrivals.pooled_arrival_series(spark, sample_dir))
+    assert nodes(text, "BroadcastExchange") == 1
+    assert "hashpartitioning(date_key" not in text
+
+
 def test_the_pooled_series_reads_little_and_stays_in_the_jvm(spark, sample_dir, plan):
     text = plan(arrivals.pooled_arrival_series(spark, sample_dir))
     assert "In(status, [Completado,Terminado])" in text
