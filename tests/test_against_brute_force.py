@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from defect_curves.plans import fits, legacy, maintenance, outlook, reported, reports, validation
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.compare import assert_rows
 
 JOBS = [
@@ -45,6 +45,21 @@ def test_job(spark, data_dir, job):
     assert_rows(job(spark, data_dir), getattr(brute_force, job.__name__)(data_dir), absolute=1e-5)
 
 
+def test_a_lone_spike_has_counts_but_no_estimates(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, **made_up.star_of({"Alfa": [9, 0, 1]}))
+    assert_rows(
+        validation.pooled_fit_residuals(spark, data_dir),
+        [(t, y, None, None, total, None) for t, y, total in [(1, 9, 9), (2, 0, 9), (3, 1, 10)]],
+    )
+    assert validation.portfolio_fit_uncertainty(spark, data_dir).isEmpty()
+    assert validation.portfolio_holdout_validation(spark, data_dir).isEmpty()
+
+
+def test_running_projects_without_a_history_have_no_outlook(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, **made_up.star_of({"Alfa": [1, 2]}, "Activo"))
+    assert outlook.running_project_outlook(spark, data_dir).isEmpty()
+
+
 def test_quick_fits_come_close_to_the_best(spark, data_dir):
     series = dict(brute_force.series(brute_force.joined(data_dir), "name"))
     rows = fits.quick_project_fits(spark, data_dir).collect()
