@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from defect_curves.functions.status import FINISHED, has_status
 from defect_curves.operators.joins import skew_safe_join
 
 PROJECT_COLUMNS = ("project_key", "project_name", "status", "portfolio")
@@ -34,3 +35,8 @@ def touched_names(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The projects whose series may change when some dimension rows give way to others."""
     names = old_rows.select("project_name").unionByName(new_rows.select("project_name"))
     return names.where("project_name IS NOT NULL").distinct()
+
+
+def in_history(projects: DataFrame) -> DataFrame:
+    """The dimension rows that can add defects to the history: finished, named and with a key."""
+    return projects.where(has_status(FINISHED)).dropna(subset=["project_key", "project_name"])

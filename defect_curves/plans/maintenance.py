@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defect_curves.functions.months import month_index, month_start
-from defect_curves.functions.status import FINISHED, has_status
 from defect_curves.operators.fitting import fit_curves
 from defect_curves.operators.joins import skew_safe_join
 from defect_curves.operators.series import align, pack
 from defect_curves.operators.star import Star, key_month_counts, roll_up
-from defect_curves.operators.updates import latest_updates, merge_updates, touched_names
+from defect_curves.operators.updates import in_history, latest_updates, merge_updates, touched_names
 from defect_curves.sources.results import save_result
 from defect_curves.sources.stored import KeyedTable
 from defect_curves.sources.tables import read_table
@@ -162,6 +161,5 @@ def project_fits_table(spark: SparkSession, state_dir: str) -> KeyedTable:
 
 
 def _fit_finished(counts: DataFrame, projects: DataFrame) -> DataFrame:
-    finished = projects.where(has_status(FINISHED) & F.isnotnull("project_name"))
-    monthly = roll_up(counts, finished, ["project_name", "month"])
+    monthly = roll_up(counts, in_history(projects), ["project_name", "month"])
     return fit_curves(pack(align(monthly), ["project_name"]))

@@ -20,7 +20,7 @@ from defect_curves.operators.series import (
 from defect_curves.plans.history import read_history
 from defect_curves.sources.workspace import checkpoint
 
-RESAMPLES = 500
+RESAMPLES = 1000
 INTERVAL = (0.05, 0.95)
 
 

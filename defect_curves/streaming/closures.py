@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from defect_curves.functions.status import FINISHED, has_status
 from defect_curves.operators.fitting import UNCAPPED, fit_curves
 from defect_curves.operators.joins import skew_safe_join
 from defect_curves.operators.series import SERIES_SCHEMA, align, pack, unpack
 from defect_curves.operators.star import Star, key_month_counts, roll_up
-from defect_curves.operators.updates import latest_updates, touched_names
+from defect_curves.operators.updates import in_history, latest_updates, touched_names
 from defect_curves.sources.stored import KeyedTable, StoredTable
 from defect_curves.sources.tables import SCHEMAS
 from defect_curves.sources.workspace import scratch_tables
@@ -42,7 +41,7 @@ class ClosureRefitStream(StreamJob):
             self.counts.replace(0, key_month_counts(self.star.defects, self.star.calendar))
             never_updated = {"update_id": F.lit(None), "changed_at": F.lit(None)}
             self.projects.replace(0, self.star.projects.withColumns(never_updated))
-            self._refit(0, self.projects.read().withColumn("sign", F.lit(1)))
+            self._refit(0, in_history(self.projects.read()).withColumn("sign", F.lit(1)))
         return super().start(every)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -53,17 +52,15 @@ class ClosureRefitStream(StreamJob):
             self.projects.upsert(version, latest_updates(old_rows.unionByName(rows)))
             leaving = self.projects.read(before=version).withColumn("sign", F.lit(-1))
             entering = self.projects.read(before=version + 1).withColumn("sign", F.lit(1))
-            names = touched_names(old_rows, rows)
-            moving = skew_safe_join(leaving.union(entering), names, "project_name", "left_semi")
-            self._refit(version, moving)
+            both, names = in_history(leaving.union(entering)), touched_names(old_rows, rows)
+            self._refit(version, skew_safe_join(both, names, "project_name", "left_semi"))
 
     def result(self) -> DataFrame:
         return self.fit.read().drop("squares", "counts")
 
     def _refit(self, version: int, moving: DataFrame) -> None:
         """Add the projects whose rows have `sign` 1 to the pool, and subtract those with −1."""
-        finished = moving.where(has_status(FINISHED) & F.isnotnull("project_name"))
-        monthly = roll_up(self.counts.read(), finished, ["sign", "project_name", "month"])
+        monthly = roll_up(self.counts.read(), moving, ["sign", "project_name", "month"])
         changes = align(monthly, within=["sign"]).selectExpr(
             "sign AS projects", "rel_month", "sign * defects AS defects"
         )
