@@ -14,6 +14,7 @@ from defect_curves.numerics.search import Search, global_minimum
 
 Range = tuple[float, float]
 
+# Sums that differ by less than this share count as equal.
 _ROUNDING = 1e-14
 # Beyond this u, a Weibull curve is lost in the rounding of its own peak.
 _FADED = 45

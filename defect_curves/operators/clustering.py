@@ -16,6 +16,8 @@ Centres = Sequence[Sequence[float]]
 _PROFILES_PER_PARTITION = 200_000
 _LEAST_PARTITIONS = 4
 _SEEDS = range(10)
+# Training ends once no centre moves by more than this; centres lie about 1 apart.
+_SETTLED = 0.005
 
 
 def arrival_profile(months: int) -> Column:
@@ -66,7 +68,9 @@ def _learn_centres(profiles: DataFrame, clusters: int) -> Centres:
         if weighted.count() <= clusters:
             return [row.features.toArray() for row in weighted.collect()]
         # One seeding step per cluster finds enough seeds even among very few profiles.
-        k_means = KMeans(k=clusters, initSteps=clusters, weightCol="count", tol=5e-3, maxIter=100)
+        k_means = KMeans(
+            k=clusters, initSteps=clusters, weightCol="count", tol=_SETTLED, maxIter=100
+        )
         for seed in _SEEDS:
             model = k_means.setSeed(seed).fit(weighted)
             if all(model.summary.clusterSizes):

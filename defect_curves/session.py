@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2000 partitions Spark averages block sizes, which hides hot keys from its skew joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # One batch of a stream generates more classes than the default 100, and would recompile all.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column slows down the building of each batch's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
