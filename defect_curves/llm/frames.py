@@ -75,6 +75,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as one that grows with the corpus.
+
+    It is hashed partition by partition at every size: never broadcast, and the wide side is
+    never sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def salt(rows: DataFrame, spread_by: Column | str) -> Column:
     """A number that deals the rows of one key out over all shuffle partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -100,4 +109,4 @@ def with_group_values(
     if having is not None:
         groups = groups.where(having)
     lookup = materialize(groups.withColumn("_salt", F.explode("_salt")))
-    return salted.join(lookup, [key, "_salt"], how).drop("_salt")
+    return salted.join(growing(lookup), [key, "_salt"], how).drop("_salt")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from defect_curves.llm.components import connected_components
 from defect_curves.llm.frames import (
+    growing,
     materialize,
     per_row,
     text_or_empty,
@@ -77,10 +78,11 @@ def duplicate_classes(docs: DataFrame, near: Nearness = Nearness()) -> DataFrame
         having=F.col("copies") > 1,
     )
     copies = materialize(copies.where("doc_id > parent").select("doc_id", "parent"))
-    members = _cell_members(sketches.join(copies, "doc_id", "left_anti"))
+    members = _cell_members(sketches.join(growing(copies), "doc_id", "left_anti"))
 
-    wanted = sketches.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    found = texts.join(materialize(wanted.select("doc_id", "digest")), ["doc_id", "digest"])
+    in_cells = growing(members.select(F.col("node").alias("doc_id")))
+    wanted = sketches.select("doc_id", "digest").join(in_cells, "doc_id", "left_semi")
+    found = texts.join(growing(wanted), ["doc_id", "digest"])
     candidates = materialize(found.select(F.col("doc_id").alias("node"), "text"))
 
     links = _verify(_single_blocks(members), candidates, near)
@@ -91,7 +93,7 @@ def duplicate_classes(docs: DataFrame, near: Nearness = Nearness()) -> DataFrame
         if not missed.isEmpty():
             classes = connected_components(classes.union(missed))
 
-    labelled = sketches.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = sketches.join(growing(classes.withColumnRenamed("node", "doc_id")), "doc_id", "left")
     return labelled.select(
         "doc_id",
         F.coalesce("parent", "doc_id").alias("class_id"),
@@ -101,7 +103,7 @@ def duplicate_classes(docs: DataFrame, near: Nearness = Nearness()) -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, near: Nearness = Nearness()) -> DataFrame:
     """One row of the kept document of each class, with all its columns. Rows without an id stay."""
-    dropped = materialize(duplicate_classes(docs, near).where("NOT kept").select("doc_id"))
+    dropped = growing(duplicate_classes(docs, near).where("NOT kept").select("doc_id"))
     known = F.col("doc_id").isNotNull()
     kept = docs.where(known).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return docs.where(~known).unionByName(kept)
@@ -158,7 +160,7 @@ def _block_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
 
     Outsiders fill the first blocks and the largest class the rest. A tile has `row <= column`.
     """
-    labelled = members.join(classes, "node", "left")
+    labelled = members.join(growing(classes), "node", "left")
     labelled = materialize(
         labelled.select("cell", "node", "load", F.coalesce("parent", "node").alias("label"))
     )
@@ -192,7 +194,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, near: Nearness) -> DataFrame:
                 links = []
         yield _link_batch(links)
 
-    filled = tiles.join(texts, "node").select(*tile, "label", "text")
+    filled = texts.join(growing(tiles), "node").select(*tile, "label", "text")
     in_order = filled.repartition(*tile).sortWithinPartitions(*tile, "label")
     return in_order.mapInArrow(link_tiles, "node bigint, parent bigint")
 
