@@ -5,6 +5,7 @@ the cutting-stock program turns that histogram into patterns, and the n-th piece
 takes the n-th place that the patterns have for it.
 """
 
+import math
 import struct
 
 import numpy as np
@@ -14,13 +15,11 @@ from pyspark.sql import functions as F
 
 from defect_curves.llm.bpe import ID_BYTES
 from defect_curves.llm.cutting_stock import plan_patterns
-from defect_curves.llm.frames import materialize
+from defect_curves.llm.frames import growing, materialize
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 LENGTH_CLASSES = 512
-# The pieces of one class are ranked in this many parts, so that a common length is no hot key.
-_RANK_PARTS = 4096
 _SLOT_COLUMNS = ["width", "first_rank", "end_rank", "per_sequence", "first_sequence"]
 
 
@@ -69,7 +68,7 @@ def place_pieces(
 
     mixed = F.xxhash64(F.coalesce("piece.doc_id", "row"), "piece.start")
     slim = stored.select("row", "width", "piece.length", mixed.alias("order"))
-    ranked = _with_rank(slim)
+    ranked = _with_rank(slim, histogram, units)
     slots = _slots(pieces.sparkSession, histogram, units)
     slotted = ranked.join(F.broadcast(slots), "width").where(
         "rank >= first_rank AND rank < end_rank"
@@ -82,7 +81,7 @@ def place_pieces(
     places = placed.select("row", "sequence_id", offset.alias("offset"))
     others = (name for name in pieces.columns if name.lower() not in ("sequence_id", "offset"))
     columns = (F.col("piece")[name].alias(name) for name in others)
-    return stored.join(places, "row").select(*columns, "sequence_id", "offset")
+    return stored.join(growing(places), "row").select(*columns, "sequence_id", "offset")
 
 
 def assemble_sequences(
@@ -108,13 +107,18 @@ def assemble_sequences(
     )
 
 
-def _with_rank(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each width from 0: those in earlier parts, plus the place in its own."""
-    pieces = pieces.withColumn("part", F.pmod("order", F.lit(_RANK_PARTS)))
+def _with_rank(pieces: DataFrame, histogram: dict[int, int], units: int) -> DataFrame:
+    """Number the pieces of each width from 0: those in earlier parts, plus the place in its own.
+
+    A width with n pieces is cut into √n parts, so neither window holds more than about √n rows.
+    """
+    n_parts = ", ".join(str(math.isqrt(histogram.get(width, 1))) for width in range(units + 1))
+    pieces = pieces.withColumn("part", F.pmod("order", F.expr(f"array({n_parts})[int(width)]")))
     running = F.sum("count").over(Window.partitionBy("width").orderBy("part"))
     parts = pieces.groupBy("width", "part").count().withColumn("before", running - F.col("count"))
     place = F.row_number().over(Window.partitionBy("width", "part").orderBy("order", "row"))
-    return pieces.join(parts, ["width", "part"]).withColumn("rank", F.col("before") + place - 1)
+    counted = pieces.join(growing(parts), ["width", "part"])
+    return counted.withColumn("rank", F.col("before") + place - 1)
 
 
 def _slots(spark: SparkSession, histogram: dict[int, int], units: int) -> DataFrame:
