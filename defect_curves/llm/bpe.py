@@ -6,14 +6,16 @@ reads them. Nothing is shuffled: the vocabulary is broadcast and each task encod
 
 import json
 import os
+import string
 import struct
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,6 +28,7 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 48
 _WORD_END = 256
+_LETTERS = "".join(filter(str.islower, map(chr, range(256))))
 
 # Byte-level vocabularies print visible bytes as themselves, and the others from U+0100 upwards.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -54,11 +57,11 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """
     codec = _shared_codec(docs, vocabulary)
 
-    def encode_text(text: bytes) -> tuple[bytes, int]:
-        ids = codec().encode(text)
-        return ids, len(ids) // ID_BYTES
+    @F.arrow_udf("ids binary")
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([codec().encode(texts)], ["ids"])
 
-    return with_fields(docs, per_row(encode_text, "ids binary, n_tokens bigint")(_utf8()))
+    return _counted(with_fields(docs, encode_texts(text_or_empty())))
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -75,12 +78,13 @@ def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """`decode(encode(docs))` with one Python worker per task instead of two."""
     codec = _shared_codec(docs, vocabulary)
 
-    def encode_and_decode(text: bytes) -> tuple[bytes, int, str]:
-        ids = codec().encode(text)
-        return ids, len(ids) // ID_BYTES, codec().decode(ids)
+    @F.arrow_udf("ids binary, decoded string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = codec().encode(texts)
+        decoded = pa.array(map(codec().decode, ids.to_pylist()), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    both = per_row(encode_and_decode, "ids binary, n_tokens bigint, decoded string")
-    return with_fields(docs, both(_utf8()))
+    return _counted(with_fields(docs, encode_and_decode(text_or_empty())))
 
 
 class Codec:
@@ -126,11 +130,16 @@ class Codec:
         shown = (self._show(names.get(token), special) for token in range(max(names) + 1))
         self._offset_table = pa.array(shown, pa.large_binary())
 
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a UTF-8 text."""
-        if self._by_words:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return self._encode_any(text.decode(errors="replace"), self._pieces.__getitem__)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. Python sees each different word of the batch only once."""
+        if not self._by_words:
+            ids = (self._encode_any(text, self._pieces.__getitem__) for text in texts.to_pylist())
+            return pa.array(ids, pa.binary())
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.values.dictionary_encode()
+        stems, endings = map(self._encode_words, _split_off_punctuation(numbered.dictionary))
+        ids = pc.binary_join_element_wise(stems, endings, b"").take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids, gathered from one buffer of all tokens by their offsets."""
@@ -147,12 +156,17 @@ class Codec:
             return f"{name} ".encode()
         return name.encode() if name in special else name.translate(_BYTE_OF).encode("latin-1")
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        numbered = words.cast(pa.binary()).dictionary_encode()
+        ids = list(map(self._words.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False)))
+        return pa.array(ids, pa.binary()).take(numbered.indices)
+
     def _encode_word(self, word: bytes) -> bytes:
         if word.isalpha() and word.islower():
             return self._encode_piece(word.decode("latin-1"))
         text = word.decode(errors="replace")
         # Within Latin-1, NFC changes nothing and all Unicode versions agree on case and class.
-        if max(text) > "\xff" or "<" in text:
+        if max(text, default="") > "\xff" or "<" in text:
             return self._encode_any(text, self._encode_printed)
         pieces = self._word_pieces(text.lower())
         if pieces == [text]:
@@ -199,5 +213,15 @@ def _shared_codec(rows: DataFrame, vocabulary: str | None) -> Callable[[], Codec
     return per_worker(rows.sparkSession, Codec, path.read_text(encoding="utf-8"))
 
 
-def _utf8() -> Column:
-    return text_or_empty().cast("binary")
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.length("ids") / ID_BYTES).cast("long"))
+
+
+def _split_off_punctuation(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Turn "Word," into "word" and ",", so that all its forms are encoded once. Leave the rest."""
+    lowered = pc.ascii_lower(words)
+    stems, endings = pc.ascii_rtrim(lowered, string.punctuation), pc.utf8_ltrim(lowered, _LETTERS)
+    plain = pc.equal(
+        pc.add(pc.binary_length(stems), pc.binary_length(endings)), pc.binary_length(words)
+    )
+    return pc.if_else(plain, stems, words), pc.if_else(plain, endings, "")

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,7 +29,7 @@ def assert_like_library(request, vocabularies):
 
     def check(text: str) -> None:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert codec.encode(text.encode()) == packed(ids)
+        assert codec.encode(pa.array([text])).to_pylist() == [packed(ids)]
         assert codec.decode(packed(ids)) == library.decode(ids, skip_special_tokens=False)
 
     return check
