@@ -1,9 +1,43 @@
-"""A join for rows of which one key, or null, may hold a large share."""
+"""Joins for rows of which one key, or null, may hold a large share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from defect_curves.sources.workspace import checkpoint
+
 _PIECES_PER_PARTITION = 4
+# Up to so many keys become a filter in the scan, and up to so many are broadcast.
+LISTED_KEYS = 200
+BROADCAST_KEYS = 100_000
+
+
+class KeySet:
+    """The non-null keys that a batch touches, for cutting tables down before any shuffle.
+
+    A few keys are pushed into the scan, which then skips most of a table that is sorted by them.
+    More are broadcast, and beyond `BROADCAST_KEYS` they are joined with salted keys. A caller who
+    has counted the rows spares the look at them by giving `n_rows`.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, n_rows: int | None = None) -> None:
+        self._key, self._listed, self._small = key, None, True
+        self.rows = rows.select(key).dropna()
+        if n_rows is not None and LISTED_KEYS < n_rows <= BROADCAST_KEYS:
+            return
+        first = self.rows.distinct().limit(BROADCAST_KEYS + 1).toArrow()
+        if len(first) > BROADCAST_KEYS:
+            self.rows, self._small = checkpoint(self.rows.distinct()), False
+        else:
+            self.rows = rows.sparkSession.createDataFrame(first)
+            self._listed = first[key].to_pylist() if len(first) <= LISTED_KEYS else None
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        if self._listed is not None:
+            return rows.where(F.col(self._key).isin(self._listed))
+        if self._small:
+            return rows.join(F.broadcast(self.rows), self._key, "left_semi").select(rows.columns)
+        return salted_join(rows, self.rows, self._key, "left_semi").select(rows.columns)
 
 
 def skew_safe_join(
@@ -13,30 +47,35 @@ def skew_safe_join(
     how: str = "inner",
     no_larger_than: DataFrame | None = None,
     broadcast_bytes: int = -1,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a lookup table without sending all rows of a hot key to one task.
 
     The lookup is broadcast if Spark's estimate of its size is within the session's broadcast limit
     or within `broadcast_bytes`. Any other is joined with salted keys. Spark can't estimate a lookup
     that comes out of a join, so a caller who knows a table that it can't outgrow names that in
-    `no_larger_than`. `how` is inner or one of the left joins.
+    `no_larger_than`. `how` is inner or one of the left joins, and `sizes` is for `salted_join`.
     """
     measured = lookup if no_larger_than is None else no_larger_than
     plan = measured._jdf.queryExecution().optimizedPlan()
     size = int(str(plan.stats().sizeInBytes()))
     if size <= max(plan.conf().autoBroadcastJoinThreshold(), broadcast_bytes):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    return salted_join(rows, lookup, key, how, sizes)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that cuts each hot key into pieces and repeats its lookup rows per piece.
 
     A key is hot if it holds more than 1/`slots` of the rows. There are fewer than `slots` such
-    keys however large the data is, so the list of them is safe to broadcast.
+    keys however large the data is, so the list of them is safe to broadcast. Finding them takes
+    a pass over `rows`, unless the caller gives their `sizes`: a `count` for each key.
     """
     slots = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.col(key).alias("_hot_key")).count()
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    sizes = sizes.select(F.col(key).alias("_hot_key"), "count")
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
     hot = sizes.select("_hot_key", F.ceil(share * slots).alias("_pieces")).where("_pieces > 1")
 

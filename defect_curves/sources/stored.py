@@ -1,6 +1,7 @@
 """Parquet tables that incremental and streaming jobs change in numbered batches."""
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -8,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from defect_curves.operators.joins import KeySet, skew_safe_join
 from defect_curves.sources.versions import Version, new_version, newest_first
 from defect_curves.sources.workspace import file_system
 
+_BROADCAST_CHANGES_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -30,7 +34,7 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was `before` a batch."""
-        return self._scan(self._versions(before), self.schema)
+        return self._scan([version.folder for version in self._versions(before)], self.schema)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -50,15 +54,18 @@ class StoredTable:
                     break
         return needed
 
-    def _scan(self, versions: list[Version], schema: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(version.folder for version in versions))
-        return rows if versions else rows.limit(0)
+    def _scan(self, folders: list[str], schema: str) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return rows if folders else rows.limit(0)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
 
     def _write(self, batch: int, rows: DataFrame, full: bool) -> None:
         last = self.last_batch()
         if batch > (-1 if last is None else last):
             with new_version(self.spark, self.path, batch, full) as folder:
-                rows.write.parquet(folder)
+                self._save(rows, folder)
             if full:
                 self._remove_own_outdated()
             self._written.append(Version(batch, full, folder))
@@ -90,21 +97,40 @@ class KeyedTable(StoredTable):
     """A stored table whose rows are inserted, replaced and deleted by key.
 
     An upsert writes only the rows that it changes, and reads lay those over the last full copy.
-    After `compact_after` upserts in a row, the next one writes a new full copy.
+    After `compact_after` upserts in a row, the next one writes a new full copy. Files are sorted
+    by key, and lie in a folder per value of `partition`, an integer SQL expression over the key.
+    Unless the table is `unique`, a full copy may hold null and repeated keys of a single column.
     """
 
     key: Sequence[str]
     compact_after: int = 20
-
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was `before` a batch; with `keys`, only their rows."""
-        versions = self._versions(before)
+    partition: str | None = None
+    unique: bool = True
+
+    def read(
+        self,
+        before: int | None = None,
+        keys: KeySet | None = None,
+        partitions: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The table as it is, or as it was `before` a batch; only some `keys` and `partitions`."""
+
+        def scan(versions: list[Version]) -> DataFrame:
+            schema = f"{self.schema}, _batch bigint, _live boolean"
+            rows = self._scan(self._folders(versions, partitions), schema)
+            return rows if keys is None else keys.select(rows)
+
+        versions, names = self._versions(before), self._columns.names
         upserts = [version for version in versions if not version.full]
-        rows = self._only(keys, self._scan(versions[len(upserts) :], self.schema))
         if not upserts:
-            return rows
-        changes = self._scan(upserts, f"{self.schema}, _batch bigint, _live boolean")
-        return self._overlay(rows, self._only(keys, changes))
+            return scan(versions).select(names)
+        if self.unique:
+            return self._newest(scan(versions))
+        return self._overlay(scan(versions[len(upserts) :]).select(names), scan(upserts))
+
+    def read_with_replaced(self, before: int | None = None) -> DataFrame:
+        """The current rows and some earlier ones. Unlike `read`, this is a plain scan."""
+        return super().read(before)
 
     def upsert(self, batch: int, rows: DataFrame, retire: DataFrame | None = None) -> None:
         """Give each key in `rows` that one row, and delete the other keys in `retire`.
@@ -121,15 +147,37 @@ class KeyedTable(StoredTable):
         else:
             self._write(batch, self._overlay(self.read(), changes), full=True)
 
-    def _only(self, keys: DataFrame | None, rows: DataFrame) -> DataFrame:
-        if keys is None:
-            return rows
-        return rows.join(keys.select(*self.key), list(self.key), "left_semi").select(rows.columns)
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        if self.partition is None:
+            rows.sortWithinPartitions(*self.key).write.parquet(folder)
+        else:
+            parted = rows.withColumn("part", F.expr(self.partition))
+            parted.sortWithinPartitions("part", *self.key).write.parquet(folder, partitionBy="part")
+
+    def _folders(self, versions: list[Version], partitions: Collection[int] | None) -> list[str]:
+        if partitions is None:
+            return [version.folder for version in versions]
+        files, root = file_system(self.spark, self.path)
+        return [
+            f"{version.folder}/part={part}"
+            for version in versions
+            for part in partitions
+            if files.exists(root.suffix(f"/{posixpath.basename(version.folder)}/part={part}"))
+        ]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's row from its latest batch, unless deleted. A full copy has no batch."""
+        values = [name for name in self._columns.names if name not in self.key]
+        newest = F.max_by(F.struct(*values, "_live"), F.struct("_batch", "_live")).alias("newest")
+        live = rows.groupBy(*self.key).agg(newest).where("newest._live IS NOT FALSE")
+        return live.select(*self.key, "newest.*").select(self._columns.names)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in self.key]
-        newest = F.max_by(F.struct(*values, "_live"), F.struct("_batch", "_live")).alias("newest")
-        changed = changes.groupBy(*self.key).agg(newest).where("newest._live")
-        untouched = rows.join(changes, list(self.key), "left_anti")
-        current = changed.select(*self.key, "newest.*").drop("_live").unionByName(untouched)
-        return current.select(rows.columns)
+        if self.unique:
+            return self._newest(rows.unionByName(changes, allowMissingColumns=True))
+        (key,) = self.key
+        keyed, keyless = rows.where(F.isnotnull(key)), rows.where(F.isnull(key))
+        untouched = skew_safe_join(
+            keyed, changes.select(key), key, "left_anti", broadcast_bytes=_BROADCAST_CHANGES_BYTES
+        )
+        return self._newest(changes).unionByName(untouched).unionByName(keyless)

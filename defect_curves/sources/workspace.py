@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then gets a temporary folder, which
+    lasts until Spark exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="defect-curves-"))
+        context.setCheckpointDir(own := tempfile.mkdtemp(prefix="defect-curves-"))
+        _remove_at_exit(spark, own)
         return context.getCheckpointDir()
     return folder
 
@@ -39,6 +41,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table in the shared folder, which lasts until Spark exits."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "table")
+    rows.write.parquet(path, compression="zstd")
+    _remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Give a function that computes a frame into a table which lasts until the block ends.
@@ -64,3 +75,8 @@ def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     """The Hadoop file system that holds a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    files, location = file_system(spark, own_folder)
+    files.deleteOnExit(location)

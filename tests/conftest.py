@@ -11,11 +11,12 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -68,6 +69,9 @@ def no_broadcast(settings, monkeypatch):
     """Plan every join as if its tables were too large to broadcast."""
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr("defect_curves.operators.star.CALENDAR_BYTES", -1)
+    monkeypatch.setattr("defect_curves.operators.joins.BROADCAST_KEYS", 0)
+    monkeypatch.setattr("defect_curves.plans.audits.LOSING_KEYS_BYTES", -1)
+    monkeypatch.setattr("defect_curves.sources.stored._BROADCAST_CHANGES_BYTES", -1)
 
 
 @pytest.fixture
