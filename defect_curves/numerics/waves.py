@@ -9,36 +9,51 @@ FIELDS = ("sse", "onset_2", "sigma_1", "scale_1", "sigma_2", "scale_2")
 _SSE, _ONSET, _SIGMAS = 0, 1, [2, 4]
 
 _GRID_POINTS = 16
-_FINALISTS = 3
-_ZOOMS = range(10)
+_TRIAL_CELLS = 16_384
 
 
 def fit_two_waves(block: Block, sigmas: Range) -> np.ndarray:
     """The `FIELDS` of each series' best two waves; the sse is infinite if none can be fitted.
 
-    Like a project, a wave begins in a month with defects. Each such month is tried on a coarse
-    grid of both σ, and the grid then closes in on the best pair for the most promising ones.
+    Like a project, a wave begins in a month with defects. Every such month is tried on a coarse
+    grid of both σ, and every one of them is then refined.
     """
     grid = np.geomspace(*sigmas, _GRID_POINTS)[None, :]
-    coarse = np.ones((len(FIELDS), *block.counts.shape))
-    coarse[_SSE] = np.inf
+    fits = np.ones((len(FIELDS), *block.counts.shape))
+    fits[_SSE] = np.inf
     for column in np.flatnonzero(block.counts[:, 1:].any(axis=0)) + 1:
         rows = np.flatnonzero(block.counts[:, column])
-        coarse[:, rows, column] = _best_pair(block.take(rows), np.array([column + 1]), grid, grid)
+        fits[:, rows, column] = _best_pair(block.take(rows), np.array([column + 1]), grid, grid)
 
-    def close_in(trials: Block, fits: np.ndarray, zooms: range) -> np.ndarray:
+    trials = np.argwhere(np.isfinite(fits[_SSE]))
+    step = max(1, _TRIAL_CELLS // block.counts.shape[1])
+    for start in range(0, len(trials), step):
+        rows, columns = trials[start : start + step].T
+        fits[:, rows, columns] = _refine(block.take(rows), fits[:, rows, columns], sigmas)
+    return fits[:, np.arange(len(block.counts)), fits[_SSE].argmin(axis=1)]
+
+
+def _refine(block: Block, fits: np.ndarray, sigmas: Range) -> np.ndarray:
+    """Close in on both σ, look over each one's whole range again, and close in once more.
+
+    On the coarse grid, the error of a large wave can hide the best σ of a small one.
+    """
+    spacing = (sigmas[1] / sigmas[0]) ** (1 / (_GRID_POINTS - 1))
+
+    def close_in(fits: np.ndarray, zooms: range) -> np.ndarray:
         for zoom in zooms:
-            nearby = (grid[0, 1] / grid[0, 0]) ** (np.linspace(-1, 1, 5) / 2**zoom)
+            nearby = spacing ** (np.linspace(-1, 1, 5) / 2**zoom)
             first, second = (np.clip(sigma[:, None] * nearby, *sigmas) for sigma in fits[_SIGMAS])
-            fits = _best_pair(trials, fits[_ONSET], first, second)
+            fits = _best_pair(block, fits[_ONSET], first, second)
         return fits
 
-    series = np.arange(len(block.counts))
-    finalists = np.argsort(coarse[_SSE], axis=1, kind="stable")[:, :_FINALISTS]
-    rows = np.repeat(series, finalists.shape[1])
-    fits = close_in(block.take(rows), coarse[:, rows, finalists.ravel()], _ZOOMS[:3])
-    fits = fits.reshape(len(FIELDS), *finalists.shape)
-    return close_in(block, fits[:, series, fits[_SSE].argmin(axis=1)], _ZOOMS[2:])
+    fits = close_in(fits, range(4))
+    whole_range = np.tile(np.geomspace(*sigmas, 2 * _GRID_POINTS), (len(block.counts), 1))
+    for wave in range(2):
+        choices = [sigma[:, None] for sigma in fits[_SIGMAS]]
+        choices[wave] = np.hstack([choices[wave], whole_range])
+        fits = _best_pair(block, fits[_ONSET], *choices)
+    return close_in(fits, range(1, 10))
 
 
 def _best_pair(

@@ -1,44 +1,79 @@
 """Correct recent counts for defects that have been found but not yet loaded."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from defect_curves.sources.workspace import checkpoint
 
+# No share of a delay rests on fewer defects than this many plus this part of all of them.
+PRIOR_DEFECTS = 20
+PRIOR_SHARE = 0.1
 
-def complete_daily_counts(defects: DataFrame, by: Sequence[str]) -> DataFrame:
+
+def complete_daily_counts(
+    counts: DataFrame, by: Sequence[str], as_of: date | str | None = None
+) -> DataFrame:
     """Per value of `by` and `day` with defects: those `known` so far and those `expected` in all.
 
-    The present is the day of the latest `loaded_at`. Recent days can only show short delays, so a
-    plain histogram of delays would be too hopeful. Instead, the share of defects with a delay of
-    exactly d, among those with at most d, is taken from the days that are at least d old. These
-    shares multiply to the completeness of a day of any age (Lagakos, Barraj and De Gruttola, 1988).
+    `counts` has `defects` per `event_date` and `load_day`. Loads after the day `as_of`, by default
+    the latest, are not known yet. Days after it count as complete.
+
+    Recent days can only show short delays, so a plain histogram of delays would be too hopeful.
+    Instead, the share of defects with a delay of exactly d, among those with at most d, is taken
+    from the days that are at least d old. These shares multiply to the completeness of a day of any
+    age (Lagakos, Barraj and De Gruttola, 1988). The longest delays have next to no defects to
+    compare with, so the shares of all groups together are drawn towards 0 there, and each group's
+    towards those. One stray row then adds at most about 2 / `PRIOR_SHARE` expected defects.
     """
-    day, load_day = F.expr("date(event_date) AS day"), F.expr("date(loaded_at) AS load_day")
-    counts = checkpoint(defects.groupBy(*by, day, load_day).count())
-    timed = counts.withColumn("today", counts.agg(F.max("load_day")).scalar()).where("day <= today")
+    if as_of is None:
+        counts = checkpoint(counts)
+        today = counts.agg(F.max("load_day")).scalar()
+    else:
+        today = F.lit(str(as_of)).cast("date")
     # Each count is entered at its delay, and again at its age, past which it tells nothing.
-    by_days = (
-        timed.selectExpr(
-            *by,
-            "today",
-            "stack(2, greatest(datediff(load_day, day), 0), count, 0L, "
-            "datediff(today, day), 0L, count) AS (days, delayed, known)",
+    entries = (
+        counts.withColumn("today", today)
+        .where("load_day <= today")
+        .withColumn("age", F.datediff("today", "event_date"))
+        .withColumn("delay", F.expr("least(greatest(datediff(load_day, event_date), 0), age)"))
+        .selectExpr(
+            *by, "today", "stack(2, delay, defects, 0L, age, 0L, defects) AS (days, delayed, known)"
         )
-        .groupBy(*by, "today", "days")
-        .agg(F.expr("sum(delayed) AS delayed"), F.expr("sum(known) AS known"))
     )
-    shorter = Window.partitionBy(*by).orderBy("days")
-    longer = Window.partitionBy(*by).orderBy(F.desc("days"))
-    comparable = F.expr("sum(delayed - known)").over(shorter) + F.col("known")
-    log_completeness = F.expr("sum(log1p(-delayed / comparable))").over(
-        longer.rowsBetween(Window.unboundedPreceding, -1)
+    sums = F.expr("sum(delayed) AS delayed"), F.expr("sum(known) AS known")
+    by_days = checkpoint(entries.groupBy(*by, "today", "days").agg(*sums))
+
+    everyone = Window.partitionBy("today")
+    pooled = (
+        by_days.groupBy("today", "days")
+        .agg(*sums)
+        .withColumn("prior", PRIOR_DEFECTS + PRIOR_SHARE * F.sum("known").over(everyone))
+        .withColumn("common", F.col("delayed") / F.greatest(_comparable(everyone), "prior"))
+        .where("days > 0 AND delayed > 0")
     )
+    # One entry per length of delay, so the calendar bounds this list.
+    delays = pooled.agg(F.collect_list(F.struct("days", "common", "prior"))).scalar()
+    each_delay = by_days.select(*by, "today").distinct().withColumn("delays", delays)
+    each_delay = each_delay.selectExpr(*by, "today", "inline(delays)", "0L delayed", "0L known")
+
+    group = Window.partitionBy(*by)
+    longer = group.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, -1)
+    share = F.expr("(delayed + prior * common) / (comparable + prior)")
+    missing = F.when(F.col("days") >= 0, F.sum(F.log1p(-share)).over(longer))
     return (
-        by_days.withColumn("comparable", comparable)
-        .withColumn("expected", F.col("known") / F.exp(F.coalesce(log_completeness, F.lit(0))))
+        by_days.unionByName(each_delay, allowMissingColumns=True)
+        .groupBy(*by, "today", "days")
+        .agg(*sums, F.expr("max(common) AS common"), F.expr("max(prior) AS prior"))
+        .withColumn("comparable", _comparable(group))
+        .withColumn("expected", F.col("known") / F.exp(F.coalesce(missing, F.lit(0))))
         .where("known > 0")
         .selectExpr(*by, "date_sub(today, days) AS day", "known", "expected")
     )
+
+
+def _comparable(group: WindowSpec) -> Column:
+    """The defects that are at least `days` old and came with at most that delay."""
+    return F.expr("sum(delayed - known)").over(group.orderBy("days")) + F.col("known")

@@ -1,46 +1,50 @@
 """Predict a project's total defects from its first months, before a curve can be fitted.
 
-The model is a ridge regression of ln(total / early) on the size and trend of the early counts
-and on their mix of portfolios and severities.
+The model is a ridge regression of the growth, ln(total / early), on the size and trend of the early
+counts and on the effects of their portfolios and severities. Every exact label has an effect of
+its own. Effects stay in a table and are joined, so there may be any number of labels.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from defect_curves.operators.joins import skew_safe_join
 from defect_curves.operators.series import project_counts
 from defect_curves.operators.star import Star
-from defect_curves.sources.workspace import checkpoint
+from defect_curves.sources.workspace import checkpoint, materialize
 
 EARLY_MONTHS = 3
-# Labels are free text, so each kind is hashed into a fixed number of features.
-_SLOTS = 32
-# The ridge penalty weighs as much as this many training projects.
+LABEL_KINDS = ("portfolio", "severity")
+# The ridge penalty, and the pull of each label's effect to 0, weigh as much as this many projects.
 _PRIOR_PROJECTS = 30
 
 
 def early_features(star: Star, months: int = EARLY_MONTHS) -> DataFrame:
-    """Per project: `start_month`, its `early` and `actual` defects, and early-only `features`."""
-    slotted = star.with_project_columns(portfolio_slot=_slot("portfolio")).with_defect_columns(
-        severity_slot=_slot("severity")
-    )
-    slots = ["portfolio_slot", "severity_slot"]
+    """Per project: `start_month`, its `early` and `actual` defects, and what the early ones show.
+
+    That is the numeric `trend`, and `cells` with the defects of each combination of labels.
+    """
     early = f"FILTER (WHERE rel_month <= {months:d})"
     by_month = [f"sum(if(rel_month = {t}, defects, 0))" for t in range(1, months + 1)]
     projects = (
-        project_counts(slotted, slots)
+        project_counts(star, LABEL_KINDS)
         .groupBy("project_name", "start_month")
         .agg(
             F.expr(f"sum(defects) {early} AS early"),
             F.expr("sum(defects) AS actual"),
             F.expr(f"array({', '.join(by_month)}) AS by_month"),
-            F.expr(f"collect_list(struct({', '.join(slots)}, defects)) {early} AS cells"),
+            F.expr(f"collect_list(struct({', '.join(LABEL_KINDS)}, defects)) {early} AS cells"),
         )
     )
-    return projects.withColumn("features", _features(slots)).drop("by_month", "cells")
+    trend = [
+        "array(ln(early))",
+        "transform(by_month, y -> log1p(y))",
+        "transform(by_month, y -> y / early)",
+        "transform(by_month, y -> double(y = 0))",
+    ]
+    return projects.withColumn("trend", F.concat(*map(F.expr, trend))).drop("by_month")
 
 
 def predict_totals(projects: DataFrame, is_training: Column) -> DataFrame:
@@ -48,42 +52,54 @@ def predict_totals(projects: DataFrame, is_training: Column) -> DataFrame:
 
     A prediction is never below what has been seen, and equals it if there is nothing to learn from.
     """
-    projects = checkpoint(projects).withColumns(
-        {"features": array_to_vector("features"), "label": F.expr("ln(actual / early)")}
-    )
+    projects = checkpoint(projects).withColumn("growth", F.expr("ln(actual / early)"))
     training, later = projects.where(is_training), projects.where(~is_training)
-    count, least, most = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    count, least, most = training.agg(F.count("*"), F.min("growth"), F.max("growth")).first()
     if count == 0 or least == most:
         growth = F.lit(most or 0.0)
     else:
-        model = LinearRegression(solver="normal", regParam=_PRIOR_PROJECTS / count).fit(training)
+        training = training.withColumn("features", array_to_vector("trend"))
+        effects = label_effects(_ridge(training, count).transform(training))
+        projects = checkpoint(_with_effects(projects, materialize(effects)))
+        training, later = projects.where(is_training), projects.where(~is_training)
+        model = _ridge(training, count)
         # Growth is skewed, and it is the median, not the mean, that errs least by ratio.
         # Rounded misses take few values, which keeps their exact median small at any scale.
-        misses = model.transform(training).selectExpr("round(label - prediction, 3) AS miss")
+        misses = model.transform(training).selectExpr("round(growth - prediction, 3) AS miss")
         shift = misses.agg(F.median("miss")).first()[0]
         later = model.transform(later)
         # The last digits depend on the order in which tasks finished, so they are dropped.
-        growth = F.round(F.col("prediction") + shift, 4)
-        growth = F.least(F.greatest(growth, F.lit(0.0)), F.lit(most))
+        growth = F.greatest(F.round(F.col("prediction") + shift, 4), F.lit(0.0))
     predicted = later.withColumn("predicted", F.col("early") * F.exp(growth))
-    return predicted.drop("features", "label", "prediction")
+    return predicted.select("project_name", "start_month", "early", "actual", "predicted")
+
 
+def label_effects(training: DataFrame) -> DataFrame:
+    """Per `label`, the growth that the `prediction` from the trend missed in projects with it."""
+    return (
+        _label_shares(training, "growth - prediction AS miss")
+        .groupBy("label")
+        .agg(F.expr(f"sum(share * miss) / (sum(share) + {_PRIOR_PROJECTS}) AS effect"))
+    )
 
-def _slot(label: str) -> Column:
-    return F.pmod(F.xxhash64(label), F.lit(_SLOTS))
 
+def _label_shares(projects: DataFrame, *keep: str) -> DataFrame:
+    """A row per cell and kind. The label is a struct, so that a null value is a label too."""
+    labels = (f"named_struct('kind', '{kind}', 'value', cell.{kind})" for kind in LABEL_KINDS)
+    return projects.selectExpr("*", "explode(cells) AS cell").selectExpr(
+        *keep, f"explode(array({', '.join(labels)})) AS label", "cell.defects / early AS share"
+    )
 
-def _features(slots: Sequence[str]) -> Column:
-    mixes = [
-        f"transform(sequence(0, {_SLOTS - 1}), slot -> "
-        f"aggregate(cells, 0L, (total, cell) -> total + if(cell.{name} = slot, cell.defects, 0))"
-        " / early)"
-        for name in slots
-    ]
-    counts = [
-        "array(ln(early))",
-        "transform(by_month, y -> log1p(y))",
-        "transform(by_month, y -> y / early)",
-        "transform(by_month, y -> double(y = 0))",
-    ]
-    return F.concat(*map(F.expr, counts + mixes))
+
+def _with_effects(projects: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add `features`: the trend and each kind's mean effect. An unseen label has none."""
+    shares = skew_safe_join(_label_shares(projects, "project_name"), effects, "label", "left")
+    per_kind = (f"sum(if(label.kind = '{k}', share * coalesce(effect, 0), 0))" for k in LABEL_KINDS)
+    mixed = shares.groupBy("project_name").agg(F.array(*map(F.expr, per_kind)).alias("effects"))
+    features = array_to_vector(F.expr("concat(trend, transform(effects, it -> round(it, 9)))"))
+    return projects.join(mixed, "project_name").withColumn("features", features)
+
+
+def _ridge(training: DataFrame, count: int) -> LinearRegressionModel:
+    penalty = _PRIOR_PROJECTS / count
+    return LinearRegression(labelCol="growth", solver="normal", regParam=penalty).fit(training)

@@ -24,19 +24,28 @@ TROUGH = 0.75
 
 
 def split_waves(series: DataFrame, *keep: str) -> DataFrame:
-    """Two rows, `wave` 1 and 2, for each series that is better told as two waves than as one.
+    """A `verdict` on every series, and a row for each `wave` of those that have `two_waves`.
 
     A wave is the usual curve with its own month 1 at `onset_month`. `peak_month` is on the
     series' time axis, and `total` sums the wave over all its months, future ones included.
     `sse` and `single_sse` are the errors of both waves together and of the best single curve.
+
+    Any other series has one row without a wave: `too_short` if it has no more months than two
+    waves have parameters, `too_few_defects` if it can't fill two waves, and else `one_wave`.
     """
-    candidates = series.where(f"max_month > {PARAMETERS} AND observed >= {2 * LEAST_DEFECTS}")
+    verdict = (
+        F.when(F.col("max_month") <= PARAMETERS, "too_short")
+        .when(F.col("observed") < 2 * LEAST_DEFECTS, "too_few_defects")
+        .otherwise("one_wave")
+    )
+    # A second wave can't remove more misfit than there is, which spares most series the search.
+    searched = (F.col("verdict") == "one_wave") & (F.col("single_misfit") > LEAST_EVIDENCE)
     single = (
-        best_curves(candidates, UNCAPPED)
+        best_curves(series, UNCAPPED)
         .withColumnRenamed("sse", "single_sse")
         .withColumn("single_misfit", _misfit(lambda t: rayleigh(t, "sigma", "scale")))
-        # A second wave can't remove more misfit than there is, which spares most series the search.
-        .where(F.col("single_misfit") > LEAST_EVIDENCE)
+        .withColumn("verdict", verdict)
+        .withColumn("max_month", F.when(searched, F.col("max_month")))
     )
     pairs = (
         solve_each(single, partial(fit_two_waves, sigmas=WAVE_SIGMAS), FIELDS)
@@ -46,8 +55,13 @@ def split_waves(series: DataFrame, *keep: str) -> DataFrame:
     better = F.expr("sse < single_sse") & (_evidence() > LEAST_EVIDENCE)
     convincing = better & _has_trough() & _is_sizeable(1) & _is_sizeable(2)
     # In a filter, Spark would work `heights` out afresh at each of its uses.
-    waves = F.inline(F.when(convincing, F.array(_describe(1), _describe(2))))
-    return pairs.select(*keep, waves, "sse", "single_sse")
+    waves = F.inline_outer(F.when(convincing, F.array(_describe(1), _describe(2))))
+    return pairs.select(*keep, "verdict", waves, "sse", "single_sse").withColumns(
+        {
+            "verdict": F.expr("nvl2(wave, 'two_waves', verdict)"),
+            "sse": F.expr("nvl2(wave, sse, NULL)"),
+        }
+    )
 
 
 def _describe(wave: int) -> Column:

@@ -1,10 +1,14 @@
 """What the history says about running projects, and about defects that are still to be loaded."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defect_curves.functions.curve import month_reaching, rayleigh, share_after
 from defect_curves.functions.months import month_start
+from defect_curves.functions.status import FINISHED, RUNNING
 from defect_curves.operators.charts import HORIZON
 from defect_curves.operators.delays import complete_daily_counts
 from defect_curves.operators.running import running_on_historical_curve
@@ -15,22 +19,31 @@ from defect_curves.operators.star import Star
 ALERT_DEVIATIONS = 3
 
 
-def running_project_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_project_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    statuses: Sequence[str] = FINISHED,
+    running: Sequence[str] = RUNNING,
+) -> DataFrame:
     """Each running project's expected total, `scale`, and the defects `remaining` to be found."""
     remaining = F.col("scale") * share_after("age", "sigma")
-    return running_on_historical_curve(Star.read(spark, data_dir)).select(
+    return running_on_historical_curve(Star.read(spark, data_dir), [], statuses, running).select(
         "project_name", "age", "observed", "sigma", "scale", remaining.alias("remaining")
     )
 
 
 def running_project_release_dates(
-    spark: SparkSession, data_dir: str, tolerated: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    tolerated: float = 1.0,
+    statuses: Sequence[str] = FINISHED,
+    running: Sequence[str] = RUNNING,
 ) -> DataFrame:
     """The month by whose end each running project should hide no more than `tolerated` defects.
 
     `months_to_go` counts from the present, and is 0 for a project that has got there.
     """
-    projects = running_on_historical_curve(Star.read(spark, data_dir))
+    projects = running_on_historical_curve(Star.read(spark, data_dir), [], statuses, running)
     needed = F.greatest(1 - tolerated / F.col("scale"), F.lit(0))
     ready = F.greatest(F.ceil(month_reaching(needed, "sigma")), F.lit(1))
     return projects.select(
@@ -40,9 +53,14 @@ def running_project_release_dates(
     )
 
 
-def running_project_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_project_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    statuses: Sequence[str] = FINISHED,
+    running: Sequence[str] = RUNNING,
+) -> DataFrame:
     """Each month of each running project beside its expectation, flagged if far above that."""
-    projects = running_on_historical_curve(Star.read(spark, data_dir))
+    projects = running_on_historical_curve(Star.read(spark, data_dir), [], statuses, running)
     return (
         fill_gaps(projects, "project_name", "sigma", "scale", through="age")
         .withColumn("expected", rayleigh("rel_month", "sigma", "scale"))
@@ -53,10 +71,15 @@ def running_project_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_workload_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = HORIZON,
+    statuses: Sequence[str] = FINISHED,
+    running: Sequence[str] = RUNNING,
 ) -> DataFrame:
     """The defects that each portfolio's running projects will bring in the next calendar months."""
-    projects = running_on_historical_curve(Star.read(spark, data_dir), ["portfolio"])
+    star = Star.read(spark, data_dir)
+    projects = running_on_historical_curve(star, ["portfolio"], statuses, running)
     ahead = projects.selectExpr("*", f"explode(sequence(age + 1, age + {horizon:d}, 1)) AS t")
     month = month_start(F.expr("start_month + t - 1"))
     return ahead.groupBy("portfolio", month.alias("month_start")).agg(
@@ -64,14 +87,18 @@ def portfolio_workload_forecast(
     )
 
 
-def late_defect_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_defect_nowcast(
+    spark: SparkSession, data_dir: str, as_of: date | str | None = None
+) -> DataFrame:
     """Each portfolio's defects per calendar month: `known` now, and `expected` once all are loaded.
 
     Some defects reach the warehouse months after they were found, so the latest months always
-    look better than they were. Projects of every status count.
+    look better than they were. Every dated defect counts, whatever its project's status and name.
+    "Now" is the day `as_of`, by default that of the latest load.
     """
-    defects = Star.read(spark, data_dir).usable().rows("portfolio", "event_date", "loaded_at")
-    days = complete_daily_counts(defects, ["portfolio"])
+    star = Star.read(spark, data_dir).with_defect_columns(load_day=F.to_date("loaded_at"))
+    counts = star.tally("portfolio", "event_date", "load_day").where("event_date IS NOT NULL")
+    days = complete_daily_counts(counts, ["portfolio"], as_of)
     return days.groupBy("portfolio", F.trunc("day", "month").alias("month_start")).agg(
         F.expr("sum(known) AS known"), F.expr("sum(expected) AS expected")
     )

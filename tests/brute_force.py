@@ -49,9 +49,9 @@ def scan(y, sigmas, least, most):
     return scales, ((y - scales[:, None] * g) ** 2).sum(axis=1)
 
 
-def zoom(error: Callable, points: int = 1500) -> np.ndarray:
+def zoom(error: Callable, points: int = 1500, within: tuple = (0.1, 50)) -> np.ndarray:
     """The σ with the least error, by ever finer scans in extended precision."""
-    sigmas = np.geomspace(0.1, 50, points)
+    sigmas = np.geomspace(*within, points)
     for _ in range(10):
         best = int(np.argmin(error(sigmas)))
         low, high = sigmas[max(best - 1, 0)], sigmas[min(best + 1, len(sigmas) - 1)]
@@ -60,8 +60,8 @@ def zoom(error: Callable, points: int = 1500) -> np.ndarray:
 
 
 @cache
-def fit(y: tuple, most: float = 1000, least: float = 0.1) -> Fit:
-    best = zoom(lambda sigmas: scan(y, sigmas, least, most)[1])
+def fit(y: tuple, most: float = 1000, least: float = 0.1, within: tuple = (0.1, 50)) -> Fit:
+    best = zoom(lambda sigmas: scan(y, sigmas, least, most)[1], within=within)
     sigma, scale, sse = (float(value[0]) for value in (best, *scan(y, best, least, most)))
     squares = sum(count**2 for count in y)
     if len(y) == 1 or squares == 0 or abs(squares - y[0] ** 2 - sse) <= 1e-9 * squares:
@@ -113,12 +113,12 @@ def fit_row(y: tuple, most: float = 1000) -> tuple:
     return (len(y), sum(y), *fit(y, most)[:3])
 
 
-def chart(y: tuple, most: float = 1000):
+def chart(y: tuple, *limits, horizon: int = 2, points: int = 100):
     for t, count in enumerate(y, 1):
         yield "observed", t, float(t), float(count)
-    sigma, scale, *_ = fit(y, most)
+    sigma, scale, *_ = fit(y, *limits)
     if sigma is not None:
-        for point, t in enumerate(np.linspace(0, len(y) + 2, 100)):
+        for point, t in enumerate(np.linspace(0, len(y) + horizon, points)):
             yield "predicted", point, t, curve(t, sigma, scale)
 
 
@@ -126,12 +126,23 @@ def pooled_chart(data_dir):
     return [row for _, y in series(joined(data_dir)) for row in chart(y)]
 
 
+def scenario_forecast_reports(data_dir):
+    scenarios = [
+        ("original", FINISHED, (), 2, 100),
+        ("ended", f"{FINISHED}, 'Cancelado'", (math.inf, 1, (0.5, 36)), 6, 200),
+        ("stopped", "'Cancelado', 'En pausa'", (math.inf, 1, (4, 24)), 12, 25),
+    ]
+    for name, statuses, limits, horizon, points in scenarios:
+        for _, y in series(joined(data_dir, statuses)):
+            yield from ((name, *row) for row in chart(y, *limits, horizon=horizon, points=points))
+
+
 def portfolio_forecast_reports(data_dir):
     return [k + row for k, y in series(joined(data_dir), "portfolio") for row in chart(y, math.inf)]
 
 
 def project_forecast_reports(data_dir):
-    return [key + row for key, y in series(joined(data_dir), "name") for row in chart(y)]
+    return [key + row for key, y in series(joined(data_dir), "name") for row in chart(y, 1000)]
 
 
 def pooled_fit_uncapped(data_dir):
@@ -308,19 +319,23 @@ def portfolio_workload_forecast(data_dir):
 def late_defect_nowcast(data_dir):
     sql = """
         SELECT portfolio, event_date, greatest(loaded_at::DATE - event_date, 0),
-               max(loaded_at::DATE) OVER () - event_date AS age
+               max(loaded_at::DATE) OVER () - event_date
         FROM defects JOIN projects USING (project_key) JOIN calendar USING (date_key)
-        WHERE project_name IS NOT NULL AND event_date IS NOT NULL QUALIFY age >= 0
+        WHERE event_date IS NOT NULL
     """
-    portfolios, weights = defaultdict(list), defaultdict(list)
-    for portfolio, *defect in database(data_dir).execute(sql).fetchall():
-        portfolios[portfolio].append(defect)
-    for portfolio, defects in portfolios.items():
-        days, delays, ages = map(np.array, zip(*defects))
-        seen = np.unique(delays)
-        sooner = np.array([(delays[(delays <= d) & (d <= ages)] < d).mean() for d in seen])
-        for day, age in zip(days, ages):
-            completeness = sooner[(seen > age) & (sooner > 0)].prod()
+    if not (rows := database(data_dir).execute(sql).fetchall()):
+        return []
+    portfolios, days, delays, ages = map(np.array, zip(*rows))
+    seen, prior, weights = np.unique(delays[ages >= 0]), 20 + len(rows) / 10, defaultdict(list)
+    exactly, comparable = delays == seen[:, None], (delays <= seen[:, None]) & (
+        seen[:, None] <= ages
+    )
+    common = exactly.sum(axis=1) / np.maximum(comparable.sum(axis=1), prior)
+    for portfolio in {row[0] for row in rows}:
+        own = portfolios == portfolio
+        shares = (exactly[:, own].sum(1) + prior * common) / (comparable[:, own].sum(1) + prior)
+        for day, age in zip(days[own], ages[own]):
+            completeness = (1 - shares[seen > age]).prod() if age >= 0 else 1.0
             weights[portfolio, day.replace(day=1)].append(1 / completeness)
     return [(*key, len(values), sum(values)) for key, values in weights.items()]
 
@@ -337,3 +352,8 @@ def project_fits_refresh(data_dir):
 def updated_pooled_fit(data_dir):
     updated = joined(data_dir, projects=f"({PROJECT_UPDATES_MERGE_SQL})")
     return [(len(groups(updated, "name")), *fit_row(y, math.inf)[:4]) for _, y in series(updated)]
+
+
+def updated_pooled_chart(data_dir):
+    updated = joined(data_dir, projects=f"({PROJECT_UPDATES_MERGE_SQL})")
+    return [row for _, y in series(updated) for row in chart(y)]
