@@ -15,7 +15,7 @@ _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def has_status(statuses: Sequence[str]) -> Column:
     """Whether `status` is exactly one of the given spellings; null for a null status."""
-    return F.col("status").isin(*statuses)
+    return F.col("status").isin(statuses if isinstance(statuses, str) else list(statuses))
 
 
 def matches_ignoring_case(status: Column, statuses: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's cast also takes forms such as "2020", "2020-1-5" and zone suffixes; this pattern is the
@@ -23,10 +23,19 @@ def parse_moment(text: Column | str) -> Column:
     return F.when(trimmed.rlike(_ISO_MOMENT), trimmed.try_cast("timestamp_ntz"))
 
 
-def fold_name(name: Column | str) -> Column:
-    """A name in Unicode form NFC and lower case, with single spaces between its words."""
-    lowered = F.arrow_udf(_compose_and_lower, "string")(name)
-    return F.trim(F.regexp_replace(lowered, r"[ \t\r\n]+", " "))
+def with_folded(rows: DataFrame, name: str, folded: str) -> DataFrame:
+    """Add each name in Unicode form NFC and lower case, with single spaces between its words.
+
+    Only names beyond ASCII go through Python, in a branch of their own; `rows` is read twice.
+    """
+
+    def spaced(lowered: Column) -> Column:
+        return F.trim(F.regexp_replace(lowered, r"[ \t\r\n]+", " "))
+
+    is_ascii = F.length(name).eqNullSafe(F.octet_length(name))
+    plain = rows.where(is_ascii).withColumn(folded, spaced(F.lower(name)))
+    composed = F.arrow_udf(_compose_and_lower, "string")(name)
+    return plain.union(rows.where(~is_ascii).withColumn(folded, spaced(composed)))
 
 
 def _compose_and_lower(names: pa.Array) -> pa.Array:

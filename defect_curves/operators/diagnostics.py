@@ -1,10 +1,10 @@
 """Measures of how far a fitted curve can be trusted."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from defect_curves.functions.curve import expected_between, rayleigh, sigma_slope, sum_along_curve
+from defect_curves.functions.curve import rayleigh, sigma_slope, sum_along_curve
 from defect_curves.numerics.blocks import Block
 from defect_curves.numerics.curves import rayleigh_profile
 from defect_curves.operators.fitting import (
@@ -14,21 +14,21 @@ from defect_curves.operators.fitting import (
     error_beyond,
     solve_each,
 )
-from defect_curves.operators.series import defects_through, fill_gaps, sum_over_counts
+from defect_curves.operators.series import fill_gaps, sum_over_counts
 
 
 def residuals(fits: DataFrame, *keep: str) -> DataFrame:
     """Counts against the curve for every month, singly and summed from the start."""
-    month = F.col("rel_month")
-    fitted = rayleigh(month, "sigma", "scale")
-    return fill_gaps(fits, *keep, "counts", "sigma", "scale").select(
+    fitted = rayleigh("rel_month", "sigma", "scale")
+    so_far = Window.partitionBy(*keep, "max_month").orderBy("rel_month")
+    return fill_gaps(fits, *keep, "max_month", "sigma", "scale").select(
         *keep,
         "rel_month",
         "defects",
         fitted.alias("fitted"),
         (F.col("defects") - fitted).alias("residual"),
-        defects_through(month).alias("cumulative_defects"),
-        expected_between(1, month, "sigma", "scale").alias("cumulative_fitted"),
+        F.sum("defects").over(so_far).alias("cumulative_defects"),
+        F.sum(fitted).over(so_far).alias("cumulative_fitted"),
     )
 
 

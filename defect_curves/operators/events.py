@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from defect_curves.functions.months import relative_month
 from defect_curves.operators.joins import skew_safe_join
-from defect_curves.operators.star import Star, select_present, with_dates
+from defect_curves.operators.star import Star, key_month_counts, roll_up, select_present, with_dates
+from defect_curves.sources.workspace import checkpoint
 
 
 def project_spans(star: Star, *by: str) -> DataFrame:
@@ -16,18 +17,29 @@ def project_spans(star: Star, *by: str) -> DataFrame:
     return spans.select("project_name", *by, "start_date", "last_date", "defects")
 
 
-def align_defects(star: Star, *columns: str) -> DataFrame:
+def first_days(star: Star) -> DataFrame:
+    """Per project key and month, the `defects` and the `first_day`, from one scan of the facts."""
+    return checkpoint(key_month_counts(star.defects, star.calendar, first_day=F.min("event_date")))
+
+
+def align_defects(star: Star, *columns: str, counted: DataFrame | None = None) -> DataFrame:
     """Each usable defect's `columns`, with its project's `start_date` and its own `rel_month`.
 
+    Starts and hot keys both come from `first_days`, which a caller may have `counted` already.
     Starts are attached to the dimension, so the facts are joined once and never grouped by name.
     """
     star = star.usable()
+    counted = first_days(star) if counted is None else counted
     projects = select_present(star.projects, "project_key", "project_name", *columns)
-    starts = project_spans(star).select("project_name", "start_date")
+    start = F.min("first_day").alias("start_date")
+    starts = roll_up(counted, projects, ["project_name"], [start]).drop("defects")
     started = skew_safe_join(projects, starts, "project_name", no_larger_than=projects)
     dated = with_dates(star.defects, star.calendar)
     facts = select_present(dated, "project_key", "event_date", *columns)
-    return skew_safe_join(facts, started, "project_key", no_larger_than=projects).select(
+    sizes = counted.groupBy("project_key").agg(F.sum("defects").alias("count"))
+    keyed = facts.where("project_key IS NOT NULL")
+    joined = skew_safe_join(keyed, started, "project_key", no_larger_than=projects, sizes=sizes)
+    return joined.select(
         *columns,
         "project_name",
         "event_date",

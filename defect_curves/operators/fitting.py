@@ -7,7 +7,7 @@ its number of defects.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -47,6 +47,20 @@ class Bounds:
         if not 0 <= self.scale[0] < self.scale[1]:
             raise ValueError(f"The range of scale must rise from 0 or above: {self.scale}")
 
+    @classmethod
+    def parse(cls, ranges: Mapping[str, Sequence[float | None]]) -> "Bounds":
+        """Bounds from settings such as `{"scale": [1, null]}`, where null means no limit."""
+        return cls(
+            **{
+                name: (low, math.inf if high is None else high)
+                for name, (low, high) in ranges.items()
+            }
+        )
+
+    def uncapped(self) -> "Bounds":
+        """The same bounds without an upper limit on the total."""
+        return Bounds(self.sigma, (self.scale[0], math.inf))
+
     @property
     def reach(self) -> int:
         """The month after which every curve within these bounds is exactly 0."""
@@ -55,7 +69,7 @@ class Bounds:
 
 # The standard model, meant for single projects: it never estimates more than 1000 defects.
 CAPPED = Bounds()
-UNCAPPED = Bounds(scale=(0.1, math.inf))
+UNCAPPED = CAPPED.uncapped()
 # For learning σ alone, with any multiple of the curve allowed.
 ANY_SCALE = Bounds(scale=(0.0, math.inf))
 

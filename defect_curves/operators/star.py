@@ -27,7 +27,8 @@ Extreme = tuple[Callable[[Column | str], Column], Column | str]
 class Star:
     """The three tables, kept apart so that facts can be counted before they meet a project.
 
-    `calendar.event_date` may be a date, a timestamp or ISO text.
+    `calendar.event_date` may be a date, a timestamp or ISO text. Facts that were counted at their
+    source have a column `facts`, which says how many each row stands for; only `tally` heeds it.
     """
 
     defects: DataFrame
@@ -79,11 +80,12 @@ class Star:
         Facts are counted per project key inside the scanning tasks, so a project with a third
         of all defects sends no more through a shuffle than its number of groups.
         """
+        size = F.sum("facts") if "facts" in self.defects.columns else F.count("*")
         per_key = (
             with_dates(self.defects, self.calendar)
             .groupBy("project_key", *(name for name in by if name not in self.projects.columns))
             .agg(
-                F.count("*").alias("defects"),
+                size.alias("defects"),
                 *(pick(column).alias(name) for name, (pick, column) in extremes.items()),
             )
         )

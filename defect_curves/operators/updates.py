@@ -1,10 +1,12 @@
 """Apply changes to the project dimension. A change carries the whole new row of its key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from defect_curves.functions.status import FINISHED, has_status
-from defect_curves.operators.joins import skew_safe_join
+from defect_curves.operators.joins import KeySet, skew_safe_join
 
 PROJECT_COLUMNS = ("project_key", "project_name", "status", "portfolio")
 
@@ -31,12 +33,12 @@ def merge_updates(projects: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.withColumn("action", F.lit("kept")).unionByName(changed)
 
 
-def touched_names(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+def touched_names(old_rows: DataFrame, new_rows: DataFrame) -> KeySet:
     """The projects whose series may change when some dimension rows give way to others."""
     names = old_rows.select("project_name").unionByName(new_rows.select("project_name"))
-    return names.where("project_name IS NOT NULL").distinct()
+    return KeySet(names, "project_name")
 
 
-def in_history(projects: DataFrame) -> DataFrame:
+def in_history(projects: DataFrame, statuses: Sequence[str] = FINISHED) -> DataFrame:
     """The dimension rows that can add defects to the history: finished, named and with a key."""
-    return projects.where(has_status(FINISHED)).dropna(subset=["project_key", "project_name"])
+    return projects.where(has_status(statuses)).dropna(subset=["project_key", "project_name"])

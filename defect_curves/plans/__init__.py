@@ -1,5 +1,8 @@
 """Batch jobs. Each takes a session and the folder of its input tables and returns a DataFrame.
 
+Where a job has the setting `statuses`, that says how the warehouse spells finished; `running` does
+the same for projects under way.
+
 A constant ending in ``_SQL`` restates the job above it in plain DuckDB SQL over the raw rows.
 The jobs never run that SQL; the tests compare them with it.
 """

@@ -1,10 +1,11 @@
 """When defects arrive in the life of finished projects, with no curve assumed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from defect_curves.functions.status import FINISHED, matches_ignoring_case
-from defect_curves.operators.events import align_defects
 from defect_curves.operators.series import (
     as_vectors,
     fill_gaps,
@@ -33,17 +34,21 @@ _WITH_PROJECT_MONTHS = f"""{WITH_HISTORY}, project_months AS (
 )"""
 
 
-def pooled_arrival_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_arrival_series(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Defects per month of project life over all finished projects, with no month missing."""
-    return fill_gaps(pooled_series(read_history(spark, data_dir)))
+    return fill_gaps(pooled_series(read_history(spark, data_dir, statuses)))
 
 
 POOLED_ARRIVAL_SERIES_SQL = WITH_HISTORY + SELECT_POOLED
 
 
-def pooled_series_case_blind(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_series_case_blind(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """The pooled series as given by a database that ignores a status's case and trailing spaces."""
-    finished = matches_ignoring_case(F.rtrim("status"), FINISHED)
+    finished = matches_ignoring_case(F.rtrim("status"), statuses)
     return fill_gaps(pooled_series(Star.read(spark, data_dir).where_project(finished)))
 
 
@@ -57,9 +62,12 @@ WITH history AS (
 ){SELECT_POOLED}"""
 
 
-def severity_arrival_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_arrival_series(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """The pooled series per exact severity, to see whether grave defects arrive earlier."""
-    return fill_gaps(pooled_series(read_history(spark, data_dir), ["severity"]), "severity")
+    series = pooled_series(read_history(spark, data_dir, statuses), ["severity"])
+    return fill_gaps(series, "severity")
 
 
 SEVERITY_ARRIVAL_SERIES_SQL = f"""{WITH_HISTORY}
@@ -71,9 +79,11 @@ GROUP BY m.severity, m.rel_month
 """
 
 
-def project_arrival_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_arrival_series(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Each finished project's gap-free monthly defects, with their running total."""
-    months = fill_gaps(project_series(read_history(spark, data_dir)), "project_name")
+    months = fill_gaps(project_series(read_history(spark, data_dir, statuses)), "project_name")
     so_far = Window.partitionBy("project_name").orderBy("rel_month")
     return months.withColumn("cumulative", F.sum("defects").over(so_far))
 
@@ -84,9 +94,11 @@ FROM project_months
 """
 
 
-def project_series_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_series_vectors(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Each finished project's series as two aligned arrays, ready for another modelling tool."""
-    return as_vectors(project_series(read_history(spark, data_dir)), "project_name")
+    return as_vectors(project_series(read_history(spark, data_dir, statuses)), "project_name")
 
 
 PROJECT_SERIES_VECTORS_SQL = f"""{_WITH_PROJECT_MONTHS}
@@ -96,13 +108,15 @@ FROM project_months GROUP BY project_name
 """
 
 
-def typical_project_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def typical_project_profile(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """The monthly course of a typical project, which the pooled series hides behind the largest.
 
     The mean and median are over the projects that last until the month. `mean_share` is the
     month's share of a project's defects, averaged over all projects, and sums to 1.
     """
-    months = fill_gaps(project_series(read_history(spark, data_dir)), "observed")
+    months = fill_gaps(project_series(read_history(spark, data_dir, statuses)), "observed")
     # N defects make fewer than √(2N) different counts, so the exact median reads few rows.
     tallies = months.groupBy("rel_month", "defects").agg(
         F.expr("count(*) AS projects"), F.expr("sum(defects / observed) AS shares")
@@ -128,12 +142,14 @@ GROUP BY rel_month
 """
 
 
-def projects_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def projects_per_month(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """How many projects stand behind each month of the pooled series that has defects.
 
     Aligning already leaves one row per project and month, so the exact number needs no sketch.
     """
-    return pool(project_counts(read_history(spark, data_dir)))
+    return pool(project_counts(read_history(spark, data_dir, statuses)))
 
 
 PROJECTS_PER_MONTH_SQL = f"""{WITH_HISTORY}
@@ -142,15 +158,19 @@ FROM history GROUP BY rel_month
 """
 
 
-def arrival_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_percentiles(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Per portfolio, the days from a project's start until 50, 90 and 95% of defects are found.
 
     Ages are whole days within the calendar's span. Their histogram is therefore as small as a
     quantile sketch would be, and gives exact answers.
     """
-    defects = align_defects(read_history(spark, data_dir), "portfolio")
-    age = F.datediff("event_date", "start_date").cast("long").alias("age")
-    ages = defects.groupBy("portfolio", age).agg(F.count("*").alias("defects"))
+    history = read_history(spark, data_dir, statuses).usable()
+    days = history.tally("project_name", "portfolio", "event_date")
+    start = F.min("event_date").over(Window.partitionBy("project_name"))
+    aged = days.withColumn("age", F.datediff("event_date", start).cast("long"))
+    ages = aged.groupBy("portfolio", "age").agg(F.sum("defects").alias("defects"))
     portfolio = Window.partitionBy("portfolio")
     ranked = ages.withColumns(
         {

@@ -1,20 +1,22 @@
 """What the star join silently loses, multiplies or merges before any curve is fitted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defect_curves.functions.months import months_apart
 from defect_curves.functions.status import FINISHED, has_status, matches_ignoring_case
-from defect_curves.functions.text import fold_name
-from defect_curves.operators.events import align_defects, project_spans
+from defect_curves.functions.text import with_folded
+from defect_curves.operators.events import align_defects, first_days, project_spans
 from defect_curves.operators.joins import skew_safe_join
-from defect_curves.operators.series import fill_gaps, pack, project_counts
-from defect_curves.operators.star import CALENDAR_BYTES, Star
+from defect_curves.operators.series import align, fill_gaps, pack
+from defect_curves.operators.star import CALENDAR_BYTES, Star, roll_up
 from defect_curves.plans.arrivals import SELECT_POOLED
 from defect_curves.plans.history import WITH_HISTORY, read_history
 from defect_curves.sources.results import save_result
 from defect_curves.sources.tables import read_table
-from defect_curves.sources.workspace import checkpoint
+from defect_curves.sources.workspace import checkpoint, scratch_tables
 
 # Why a fact row doesn't reach the model. The first that applies counts.
 LOSSES = {
@@ -24,16 +26,21 @@ LOSSES = {
     "no_name": "NOT has_name",
     "no_date": "NOT has_date",
 }
+# Up to this size on disk, about a million keys, the keys that lose facts are broadcast.
+LOSING_KEYS_BYTES = 8 << 20
 
 
 def defect_row_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    statuses: Sequence[str] = FINISHED,
 ) -> DataFrame:
     """How many fact rows are `used`, and how many are lost for each reason.
 
     `extracted_rows` is what those facts become in the join. The lost rows are saved as `unused`.
     """
-    star, finished = Star.read(spark, data_dir), has_status(FINISHED)
+    star, finished = Star.read(spark, data_dir), has_status(statuses)
     projects = star.projects.groupBy("project_key").agg(
         F.count_if(finished).alias("finished_rows"),
         (F.count_if(finished & F.isnotnull("project_name")) > 0).alias("has_name"),
@@ -44,20 +51,32 @@ def defect_row_audit(
     dated = skew_safe_join(star.defects, days, "date_key", "left", broadcast_bytes=CALENDAR_BYTES)
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in LOSSES.items())
     reason = f"CASE {cases} ELSE 'used' END AS reason"
+    counted = dated.groupBy("project_key", "day_rows", "has_date").count()
+    counted = checkpoint(counted.join(projects, "project_key", "left"))
 
-    facts = skew_safe_join(dated, projects, "project_key", "left")
-    unused = facts.selectExpr(*star.defects.columns, reason).where("reason <> 'used'")
-    save_result(spark, output_dir, "defect_row_audit", unused=unused)
+    # Only keys that lose all their facts are looked up. Any other counts as finished and named.
+    losing = counted.where("has_name IS NOT TRUE").selectExpr(
+        "project_key", "finished_rows AS finished", "true AS loses"
+    )
+    sizes = counted.groupBy("project_key").agg(F.sum("count").alias("count"))
+    with scratch_tables(spark) as keep:
+        losing = keep(losing.distinct())
+        facts = skew_safe_join(
+            dated, losing, "project_key", "left", broadcast_bytes=LOSING_KEYS_BYTES, sizes=sizes
+        ).selectExpr(
+            "*",
+            "if(project_key IS NULL OR loses, finished, 1) AS finished_rows",
+            "loses IS NULL AS has_name",
+        )
+        unused = facts.selectExpr(*star.defects.columns, reason).where("reason <> 'used'")
+        save_result(spark, output_dir, "defect_row_audit", unused=unused)
 
     zeros = spark.range(1).select(F.explode(F.lit([*LOSSES, "used"])), F.lit(0), F.lit(0))
     return (
-        dated.groupBy("project_key", "day_rows", "has_date")
-        .agg(F.count("*").alias("facts"))
-        .join(projects, "project_key", "left")
-        .selectExpr(reason, "facts", "facts * finished_rows * day_rows AS extracted")
+        counted.selectExpr(reason, "count", "count * finished_rows * day_rows AS extracted")
         .union(zeros)
         .groupBy("reason")
-        .agg(F.expr("sum(facts) AS fact_rows"), F.expr("sum(extracted) AS extracted_rows"))
+        .agg(F.expr("sum(count) AS fact_rows"), F.expr("sum(extracted) AS extracted_rows"))
     )
 
 
@@ -115,21 +134,23 @@ WHERE key_value IS NOT NULL GROUP BY dimension, key_value
 """
 
 
-def status_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_census(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Project rows and joined defects per exact status, to explain an empty or short extract.
 
     A `near_miss` would be `selected` as finished but for its case or outer spaces.
     """
     star = Star.read(spark, data_dir)
-    statuses = (
+    census = (
         star.projects.selectExpr("status", "1 AS project_rows", "0 AS defects")
         .unionByName(star.tally("status").withColumn("project_rows", F.lit(0)))
         .groupBy("status")
         .agg(F.expr("sum(project_rows) AS project_rows"), F.expr("sum(defects) AS defects"))
     )
-    selected = has_status(FINISHED).eqNullSafe(True)
-    similar = matches_ignoring_case(F.trim("status"), FINISHED).eqNullSafe(True)
-    return statuses.withColumns(
+    selected = has_status(statuses).eqNullSafe(True)
+    similar = matches_ignoring_case(F.trim("status"), statuses).eqNullSafe(True)
+    return census.withColumns(
         {"is_empty": F.expr("defects = 0"), "selected": selected, "near_miss": similar & ~selected}
     )
 
@@ -193,20 +214,23 @@ def _repeated_keys(defects: DataFrame, dimension: DataFrame, name: str, key: str
     )
 
 
-def repeat_inflation_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_inflation_series(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """How much re-sent defects and repeated dimension rows inflate each month of the pooled series.
 
     `distinct_defects` counts each `defect_id` once, in the earliest month that it occurs in.
     """
-    history = read_history(spark, data_dir)
+    history = read_history(spark, data_dir, statuses)
+    counted = first_days(history)
     first_sightings = (
-        align_defects(history, "defect_id")
+        align_defects(history, "defect_id", counted=counted)
         .groupBy("defect_id")
         .agg(F.min("rel_month").alias("rel_month"))
         .selectExpr("rel_month", "0 AS defects", "1 AS firsts")
     )
     months = (
-        project_counts(history)
+        align(roll_up(counted, history.usable().projects, ["project_name", "month"]))
         .selectExpr("rel_month", "defects", "0 AS firsts")
         .unionByName(first_sightings)
         .groupBy("rel_month")
@@ -230,12 +254,14 @@ USING (rel_month) GROUP BY rel_month, defects
 """
 
 
-def shared_project_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_project_names(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Project keys that are merged because they share a name, and how far that moves each one.
 
     `month_shift` is how many months later a key's defects count than they would on their own.
     """
-    history = read_history(spark, data_dir)
+    history = read_history(spark, data_dir, statuses)
     keys = checkpoint(
         project_spans(history, "project_key").selectExpr(
             "project_name", "project_key", "defects", "date(start_date) AS own_start"
@@ -260,15 +286,14 @@ QUALIFY count(*) OVER (PARTITION BY project_name) > 1
 """
 
 
-def project_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_name_variants(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Finished projects that only the case, spacing or Unicode form of their names keeps apart."""
     projects = read_table(spark, data_dir, "projects")
-    names = checkpoint(
-        projects.where(has_status(FINISHED) & F.isnotnull("project_name"))
-        .groupBy("project_name")
-        .agg(F.count("*").alias("project_rows"))
-        .withColumn("folded_name", fold_name("project_name"))
-    )
+    finished = projects.where(has_status(statuses) & F.isnotnull("project_name"))
+    names = finished.groupBy("project_name").agg(F.count("*").alias("project_rows"))
+    names = checkpoint(with_folded(names, "project_name", "folded_name"))
     families = names.groupBy("folded_name").agg(F.count("*").alias("variants"))
     variants = skew_safe_join(
         names, families.where("variants > 1"), "folded_name", no_larger_than=projects

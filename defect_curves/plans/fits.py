@@ -1,13 +1,23 @@
 """Curves fitted to the history: pooled, per project, per segment, and with other shapes."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defect_curves.functions.curve import month_reaching, share_after
+from defect_curves.functions.status import FINISHED
 from defect_curves.numerics.curves import fit_weibull
-from defect_curves.operators.fitting import QUICK, UNCAPPED, best_curves, fit_curves, solve_each
+from defect_curves.operators.fitting import (
+    CAPPED,
+    QUICK,
+    UNCAPPED,
+    Bounds,
+    best_curves,
+    fit_curves,
+    solve_each,
+)
 from defect_curves.operators.series import pack, pool, pooled_series, project_counts, project_series
 from defect_curves.operators.shared_peak import fit_shared_peak
 from defect_curves.operators.waves import split_waves
@@ -21,43 +31,65 @@ WIDTHS = (0.5, 70.0)
 FREE_SHAPE_MONTHS = 6
 
 
-def pooled_fit_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_fit_uncapped(
+    spark: SparkSession,
+    data_dir: str,
+    statuses: Sequence[str] = FINISHED,
+    bounds: Bounds = UNCAPPED,
+) -> DataFrame:
     """The peak month and total of the whole history, without the cap that large ones exceed."""
-    return fit_curves(pooled_series(read_history(spark, data_dir)), UNCAPPED).select(*FIT_COLUMNS)
+    series = pooled_series(read_history(spark, data_dir, statuses))
+    return fit_curves(series, bounds).select(*FIT_COLUMNS)
 
 
-def project_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_fits(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED, bounds: Bounds = CAPPED
+) -> DataFrame:
     """Each finished project's peak month and total, and whether its fit can be trusted."""
-    fits = fit_curves(project_series(read_history(spark, data_dir)))
+    fits = fit_curves(project_series(read_history(spark, data_dir, statuses)), bounds)
     return fits.select("project_name", *FIT_COLUMNS, "sse")
 
 
-def quick_project_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def quick_project_fits(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED, bounds: Bounds = CAPPED
+) -> DataFrame:
     """A cheaper fit for screening: never null, with an error within 1% of Σy² of the least."""
-    fits = best_curves(project_series(read_history(spark, data_dir)), search=QUICK)
+    fits = best_curves(project_series(read_history(spark, data_dir, statuses)), bounds, QUICK)
     return fits.select("project_name", "max_month", "observed", "sigma", "scale", "sse")
 
 
-def segment_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_fits(
+    spark: SparkSession,
+    data_dir: str,
+    statuses: Sequence[str] = FINISHED,
+    bounds: Bounds = UNCAPPED,
+) -> DataFrame:
     """An uncapped curve per portfolio and severity, to compare when each kind of defect peaks."""
     segment = ["portfolio", "severity"]
-    series = pooled_series(read_history(spark, data_dir), segment)
-    return fit_curves(series, UNCAPPED).select(*segment, *FIT_COLUMNS)
+    series = pooled_series(read_history(spark, data_dir, statuses), segment)
+    return fit_curves(series, bounds).select(*segment, *FIT_COLUMNS)
 
 
-def start_year_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def start_year_fits(
+    spark: SparkSession,
+    data_dir: str,
+    statuses: Sequence[str] = FINISHED,
+    bounds: Bounds = UNCAPPED,
+) -> DataFrame:
     """An uncapped curve per year of project start, to see whether newer projects peak earlier."""
-    counts = project_counts(read_history(spark, data_dir))
+    counts = project_counts(read_history(spark, data_dir, statuses))
     cohorts = pool(counts.selectExpr("*", "int(start_month div 12) AS start_year"), ["start_year"])
     # Every project has a defect in its month 1, so the fullest month counts them all.
     series = pack(cohorts, ["start_year"], projects=F.max("projects"))
-    return fit_curves(series, UNCAPPED).select("start_year", "projects", *FIT_COLUMNS)
+    return fit_curves(series, bounds).select("start_year", "projects", *FIT_COLUMNS)
 
 
-def project_latent_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_latent_defects(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED, bounds: Bounds = CAPPED
+) -> DataFrame:
     """The defects still hidden in each finished project, and the month by which 95% are found."""
     hidden = share_after("max_month", "sigma")
-    return fit_curves(project_series(read_history(spark, data_dir))).select(
+    return fit_curves(project_series(read_history(spark, data_dir, statuses)), bounds).select(
         "project_name",
         "observed",
         (F.col("scale") * hidden).alias("latent"),
@@ -66,28 +98,34 @@ def project_latent_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shared_peak_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_peak_fit(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """One peak month for all projects and a total for each, so that no giant decides the shape."""
-    fits = fit_shared_peak(project_series(read_history(spark, data_dir)))
+    fits = fit_shared_peak(project_series(read_history(spark, data_dir, statuses)))
     return fits.select("project_name", "sigma", "scale", "misfit")
 
 
-def free_shape_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_shape_fits(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Per portfolio, the Weibull curve scale · shape/t · u · exp(−u), with u = (t/width)^shape.
 
     The standard curve is the case of shape 2, so a shape far from 2 says that it doesn't suit.
     """
-    series = pooled_series(read_history(spark, data_dir), ["portfolio"])
+    series = pooled_series(read_history(spark, data_dir, statuses), ["portfolio"])
     solver = partial(fit_weibull, shapes=SHAPES, widths=WIDTHS, scales=UNCAPPED.scale)
     outputs = ["shape", "width", "scale", "sse"]
     fits = solve_each(series.where(F.size("counts") >= FREE_SHAPE_MONTHS), solver, outputs)
     return fits.select("portfolio", *outputs)
 
 
-def two_wave_project_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_wave_project_fits(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """The onset, peak and total of both waves of each project whose defects come in two.
 
-    An early import and a second release are the usual causes. Projects that one curve describes
-    about as well have no rows.
+    An early import and a second release are the usual causes. Every other project has one row,
+    whose `verdict` says whether one curve describes it about as well or it is too small to tell.
     """
-    return split_waves(project_series(read_history(spark, data_dir)), "project_name")
+    return split_waves(project_series(read_history(spark, data_dir, statuses)), "project_name")

@@ -1,9 +1,12 @@
 """The history of finished projects, defect by defect."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from defect_curves.functions.months import month_index, months_apart
+from defect_curves.functions.status import FINISHED
 from defect_curves.operators.events import align_defects, project_spans
 from defect_curves.operators.star import Star
 
@@ -23,22 +26,26 @@ WITH extracted AS (
 )"""
 
 
-def read_history(spark: SparkSession, data_dir: str) -> Star:
+def read_history(spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED) -> Star:
     """The star in a folder, narrowed to finished projects."""
-    return Star.read(spark, data_dir).finished()
+    return Star.read(spark, data_dir).finished(statuses)
 
 
-def finished_defect_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def finished_defect_extract(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """The project name and day of every defect of a finished project, nulls included."""
-    return read_history(spark, data_dir).rows("project_name", "event_date")
+    return read_history(spark, data_dir, statuses).rows("project_name", "event_date")
 
 
 FINISHED_DEFECT_EXTRACT_SQL = f"{WITH_HISTORY} SELECT project_name, event_date FROM extracted"
 
 
-def finished_defect_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def finished_defect_count(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """The size of the extract in one row, as a cheap check that there is any history to model."""
-    total = read_history(spark, data_dir).tally()
+    total = read_history(spark, data_dir, statuses).tally()
     return total.selectExpr("coalesce(defects, 0) AS loaded", "defects IS NULL AS is_empty")
 
 
@@ -47,9 +54,11 @@ SELECT count(*) AS loaded, count(*) = 0 AS is_empty FROM extracted
 """
 
 
-def project_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_starts(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """When each finished project's defects began and ended, and how many it had."""
-    return project_spans(read_history(spark, data_dir))
+    return project_spans(read_history(spark, data_dir, statuses))
 
 
 PROJECT_STARTS_SQL = f"""{WITH_HISTORY}
@@ -58,9 +67,11 @@ FROM history GROUP BY project_name, start_date
 """
 
 
-def aligned_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_defects(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Every usable defect with its project's start and its month counted from that start."""
-    return align_defects(read_history(spark, data_dir), "defect_id")
+    return align_defects(read_history(spark, data_dir, statuses), "defect_id")
 
 
 ALIGNED_DEFECTS_SQL = f"""{WITH_HISTORY}
@@ -68,7 +79,9 @@ SELECT defect_id, project_name, event_date, start_date, rel_month FROM history
 """
 
 
-def late_start_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_start_shifts(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Projects whose months were renumbered because earlier defects reached the warehouse late.
 
     `first_start` is the start as it looked on the day of the project's first load, and
@@ -78,7 +91,7 @@ def late_start_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     load_day, event_day = "unix_date(date(loaded_at))", "unix_date(date(event_date))"
     arrival = F.expr(f"shiftleft(bigint({load_day}), 32) + {event_day} + {2**31}")
     monthly = (
-        read_history(spark, data_dir)
+        read_history(spark, data_dir, statuses)
         .usable()
         .tally("project_name", "month", arrival=(F.min, arrival), earliest=(F.min, "event_date"))
     )

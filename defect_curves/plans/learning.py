@@ -1,8 +1,11 @@
 """What can be learned across finished projects besides one curve."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from defect_curves.functions.status import FINISHED
 from defect_curves.operators.clustering import arrival_profile, cluster_profiles
 from defect_curves.operators.early_totals import early_features, predict_totals
 from defect_curves.operators.series import project_series
@@ -13,21 +16,25 @@ PROFILE_MONTHS = 24
 PROFILE_DEFECTS = 20
 
 
-def early_total_prediction(spark: SparkSession, data_dir: str, from_year: int = 2022) -> DataFrame:
+def early_total_prediction(
+    spark: SparkSession, data_dir: str, from_year: int = 2022, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Predict the total defects of projects from their first three months.
 
     Projects that started before `from_year` train the model. The later ones are returned, with
     their `early` and `actual` defects beside the prediction so that it can be scored.
     """
-    projects = early_features(read_history(spark, data_dir))
+    projects = early_features(read_history(spark, data_dir, statuses))
     predictions = predict_totals(projects, is_training=F.col("start_month") < from_year * 12)
     return predictions.select("project_name", "early", "actual", "predicted")
 
 
-def arrival_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def arrival_shape_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 4, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Group projects by the course of their defects, to see if one curve hides several kinds."""
     profiles = (
-        project_series(read_history(spark, data_dir))
+        project_series(read_history(spark, data_dir, statuses))
         .where(F.col("observed") >= PROFILE_DEFECTS)
         .select(
             "project_name",

@@ -1,11 +1,13 @@
 """Defects exported from an older tracker, as lines of a project name and a date in text."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defect_curves.functions.months import month_index
+from defect_curves.functions.status import FINISHED
 from defect_curves.functions.text import parse_moment
 from defect_curves.operators.fitting import UNCAPPED, fit_curves
 from defect_curves.operators.series import align, fill_gaps, pack, pool, project_counts
@@ -64,14 +66,16 @@ WITH history AS (
 ){SELECT_POOLED}"""
 
 
-def tracker_comparison_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_comparison_fits(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Uncapped pooled fits of the `warehouse`, of the `legacy` export and of `both` together.
 
     Similar peak months say that the old tracker's projects can be added to the history.
     """
     lines = check_lines(read_table(spark, data_dir, "legacy_defects"))
     legacy = pool(line_counts(lines)).withColumn("source", F.lit("legacy"))
-    current = pool(project_counts(read_history(spark, data_dir)))
+    current = pool(project_counts(read_history(spark, data_dir, statuses)))
     counts = legacy.unionByName(current.withColumn("source", F.lit("warehouse"))).withColumn(
         "source", F.expr("explode(array(source, 'both'))")
     )

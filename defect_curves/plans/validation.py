@@ -1,9 +1,12 @@
 """How well the curves describe the history, and how far their estimates can be relied on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defect_curves.functions.curve import expected_between
+from defect_curves.functions.status import FINISHED
 from defect_curves.operators.diagnostics import error_dips, goodness, residuals, standard_errors
 from defect_curves.operators.fitting import ANY_SCALE, UNCAPPED, best_curves, fit_curves, fit_scale
 from defect_curves.operators.resampling import resample_projects
@@ -24,35 +27,46 @@ RESAMPLES = 1000
 INTERVAL = (0.05, 0.95)
 
 
-def pooled_fit_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_fit_residuals(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """The uncapped pooled curve beside the counts, month by month, to show where it misses."""
-    return residuals(fit_curves(pooled_series(read_history(spark, data_dir)), UNCAPPED))
+    return residuals(fit_curves(pooled_series(read_history(spark, data_dir, statuses)), UNCAPPED))
 
 
-def project_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_fit_quality(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """A score for the fit of each project of three months or more, in place of a look at it."""
-    series = project_series(read_history(spark, data_dir)).where("max_month >= 3")
+    series = project_series(read_history(spark, data_dir, statuses)).where("max_month >= 3")
     scored = goodness(best_curves(series))
     return scored.select("project_name", "rmse", "r_squared", "peak_month", "peak_defects")
 
 
-def project_rival_minima(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_rival_minima(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Every dip in each project's fitting error. Two dips mean that two peak months compete."""
-    series = project_series(read_history(spark, data_dir)).where("max_month >= 2")
+    series = project_series(read_history(spark, data_dir, statuses)).where("max_month >= 2")
     return error_dips(series, "project_name")
 
 
-def portfolio_fit_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_fit_uncertainty(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Standard errors of the uncapped peak month and total of each portfolio that has a fit."""
-    series = pooled_series(read_history(spark, data_dir), ["portfolio"]).where("max_month >= 3")
-    fits = standard_errors(fit_curves(series, UNCAPPED).where("sigma IS NOT NULL"))
+    series = pooled_series(read_history(spark, data_dir, statuses), ["portfolio"])
+    fits = fit_curves(series.where("max_month >= 3"), UNCAPPED)
+    fits = standard_errors(fits.where("sigma IS NOT NULL"))
     return fits.select("portfolio", "sigma", "scale", "sigma_error", "scale_error")
 
 
-def project_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_backtest(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """Fit the first half of each project of six months or more, and predict its second half."""
     series = (
-        project_series(read_history(spark, data_dir))
+        project_series(read_history(spark, data_dir, statuses))
         .where("max_month >= 6")
         .selectExpr("*", "max_month div 2 AS cut", "max_month AS last_month", "observed AS total")
     )
@@ -68,21 +82,25 @@ def project_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def portfolio_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_holdout_validation(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """How much of each portfolio's series a peak month learned from all the others explains."""
-    series = checkpoint(pooled_series(read_history(spark, data_dir), ["portfolio"]))
+    series = checkpoint(pooled_series(read_history(spark, data_dir, statuses), ["portfolio"]))
     others = all_others(series.withColumn("own", F.struct("counts", "max_month", "squares")))
     learned = best_curves(others, ANY_SCALE).select("portfolio", "sigma", "own.*")
     fits = fit_scale(learned, ANY_SCALE)
     return fits.selectExpr("portfolio", "sigma", "scale", "1 - sse / squares AS explained")
 
 
-def project_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_influence(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """The uncapped pooled fit with each project left out, to find the ones that sway it.
 
     `sigma_shift` and `scale_shift` are what the project adds to the pooled estimates.
     """
-    series = checkpoint(project_series(read_history(spark, data_dir)))
+    series = checkpoint(project_series(read_history(spark, data_dir, statuses)))
     pooled = fit_curves(pack(pool(unpack(series))), UNCAPPED).select("sigma", "scale").first()
     without = fit_curves(all_others(series.withColumn("own", F.col("observed"))), UNCAPPED)
     return without.select(
@@ -95,12 +113,15 @@ def project_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_history_by_load_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_history_by_load_year(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
     """The uncapped pooled fit on the defects known at each year's end, to see how it settles.
 
     Starts are found anew for every year, since a late defect can move one.
     """
-    star = read_history(spark, data_dir).usable().with_defect_columns(loaded_in=F.year("loaded_at"))
+    history = read_history(spark, data_dir, statuses).usable()
+    star = history.with_defect_columns(loaded_in=F.year("loaded_at"))
     years = star.defects.select("loaded_in").distinct().agg(F.collect_list("loaded_in")).scalar()
     # Partitioning by project first lets the rows multiply by year after the last large shuffle.
     known = (
@@ -116,10 +137,14 @@ def fit_history_by_load_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_fit_interval(
-    spark: SparkSession, data_dir: str, resamples: int = RESAMPLES
+    spark: SparkSession,
+    data_dir: str,
+    resamples: int = RESAMPLES,
+    statuses: Sequence[str] = FINISHED,
 ) -> DataFrame:
     """A 90% interval for the uncapped pooled σ and scale, had the history held other projects."""
-    resampled = resample_projects(project_series(read_history(spark, data_dir)), resamples)
+    series = project_series(read_history(spark, data_dir, statuses))
+    resampled = resample_projects(series, resamples)
     fits = best_curves(resampled.where("max_month > 1"), UNCAPPED)
     low, high = (f"percentile(value, {level}) FILTER (WHERE resample > 0)" for level in INTERVAL)
     return (
