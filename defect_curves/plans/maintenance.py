@@ -6,25 +6,42 @@ in a new folder.
 
 import logging
 import posixpath
-from datetime import date, datetime, timedelta
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defect_curves.functions.months import month_index, month_start
-from defect_curves.operators.fitting import fit_curves
-from defect_curves.operators.joins import skew_safe_join
+from defect_curves.functions.status import FINISHED
+from defect_curves.operators.fitting import CAPPED, Bounds, fit_curves
+from defect_curves.operators.joins import KeySet
 from defect_curves.operators.series import align, pack
-from defect_curves.operators.star import Star, key_month_counts, roll_up
+from defect_curves.operators.star import Star, key_month_counts, roll_up, with_dates
 from defect_curves.operators.updates import in_history, latest_updates, merge_updates, touched_names
 from defect_curves.sources.results import save_result
 from defect_curves.sources.stored import KeyedTable
 from defect_curves.sources.tables import read_table
-from defect_curves.sources.workspace import checkpoint, new_folder, scratch_tables
+from defect_curves.sources.workspace import new_folder, scratch_tables
 
 log = logging.getLogger(__name__)
 
-_TICK = timedelta(microseconds=1)
+COUNT_COLUMNS = ("project_key", "month_start", "defects", "last_loaded_at")
+_NUMBERS_PER_YEAR = 10**14
+
+
+class Load(NamedTuple):
+    """The facts of one year of `loaded_at`: their size, and the years that they were found in."""
+
+    year: int
+    defects: int
+    rows: int | None = None
+    found_in: Collection[int] | None = None
+
+    @property
+    def number(self) -> int:
+        """The batch number. A year that has grown since it was applied gets a later one."""
+        return self.year * _NUMBERS_PER_YEAR + self.defects
 
 
 def monthly_counts_upsert(
@@ -32,21 +49,22 @@ def monthly_counts_upsert(
 ) -> DataFrame:
     """Keep a table of defects per project key and calendar month, so refits needn't read facts.
 
-    The facts loaded since the table's last batch are counted in one scan. They are then upserted
-    oldest first, as one load per calendar year of `loaded_at`.
+    The fact table grows by loads, one per calendar year of `loaded_at`. Those not yet applied are
+    counted in one scan and upserted oldest first. The last applied year may still have been open:
+    if it has grown, wherever in the year, it is counted again and replaces its earlier count.
     """
     table = monthly_counts_table(spark, state_dir or new_folder(spark, "monthly-counts"))
     star = Star.read(spark, data_dir).with_defect_columns(load_year=F.year("loaded_at"))
-    pending, last = star.defects, table.last_batch()
-    if last is not None:
-        pending = pending.where(f"loaded_at > TIMESTAMP_NTZ '{datetime.min + last * _TICK}'")
     with scratch_tables(spark) as keep:
-        counts = keep(count_load(pending, star.calendar, "load_year"), partition_by="load_year")
-        loads = counts.groupBy("load_year").agg(F.max("last_loaded_at"), F.min("month_start"))
-        for year, ended_at, earliest in sorted(loads.collect()):
-            upsert_load(table, counts.where(F.col("load_year") == year), ended_at, earliest)
-            log.info("Applied the load that ended at %s.", ended_at)
-    return table.read()
+        pending = count_load(_pending_facts(table, star), star.calendar, "load_year")
+        counts = keep(pending, partition_by="load_year")
+        loads = counts.groupBy("load_year").agg(
+            F.sum("defects"), F.count("*"), F.collect_set(F.year("month_start"))
+        )
+        for load in map(Load._make, sorted(loads.collect())):
+            upsert_load(table, counts.where(F.col("load_year") == load.year), load)
+            log.info("Applied the %d defects that were loaded in %d.", load.defects, load.year)
+    return table.read().select(*COUNT_COLUMNS)
 
 
 MONTHLY_COUNTS_SQL = """
@@ -58,12 +76,14 @@ WHERE project_key IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL
 
 
 def monthly_counts_table(spark: SparkSession, state_dir: str) -> KeyedTable:
-    """The stored counts per project key and calendar month."""
+    """The stored counts, in a folder per year. A row also knows its latest load's part in it."""
     return KeyedTable(
         spark,
         posixpath.join(state_dir, "monthly_counts"),
-        "project_key bigint, month_start date, defects bigint, last_loaded_at timestamp_ntz",
+        "project_key bigint, month_start date, defects bigint, last_loaded_at timestamp_ntz, "
+        "from_last_load bigint",
         key=["project_key", "month_start"],
+        partition="year(month_start)",
     )
 
 
@@ -73,32 +93,30 @@ def count_load(defects: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
     return counts.withColumn("month_start", month_start(F.col("month"))).drop("month")
 
 
-def load_number(ended_at: datetime) -> int:
-    """A load's batch number, from which the table knows up to when it has counted."""
-    return (ended_at - datetime.min) // _TICK
+def upsert_load(table: KeyedTable, counts: DataFrame, load: Load) -> None:
+    """Add a load's counts to their rows, in place of what the same year has added before.
 
-
-def upsert_load(
-    table: KeyedTable, counts: DataFrame, ended_at: datetime, earliest: date = date.min
-) -> None:
-    """Add a load's counts to the rows they belong to. A second time, this changes nothing.
-
-    `ended_at` is the load's latest `loaded_at`. Naming its `earliest` month lets the read skip
-    the files of older months.
+    Only the years and project keys that the load touches are read. A second time, and for a load
+    that a later one has followed, this changes nothing.
     """
-    load = load_number(ended_at)
-    stored = table.read(before=load, keys=counts).where(f"month_start >= DATE '{earliest}'")
-    totals = (
-        stored.unionByName(counts.select(stored.columns))
-        .groupBy(*table.key)
-        .agg(F.expr("sum(defects) AS defects"), F.expr("max(last_loaded_at) AS last_loaded_at"))
+    stored = table.read(load.number, KeySet(counts, "project_key", load.rows), load.found_in)
+    earlier = f"defects - if(year(last_loaded_at) = {load.year:d}, from_last_load, 0) AS earlier"
+    known = stored.selectExpr(*table.key, earlier).hint("shuffle_hash")
+    totals = counts.join(known, list(table.key), "left").withColumns(
+        {"from_last_load": F.col("defects"), "defects": F.expr("defects + coalesce(earlier, 0)")}
     )
-    table.upsert(load, totals)
+    table.upsert(load.number, totals)
 
 
-def fits_from_stored_counts(table: KeyedTable, projects: DataFrame) -> DataFrame:
+def fits_from_stored_counts(
+    table: KeyedTable,
+    projects: DataFrame,
+    statuses: Sequence[str] = FINISHED,
+    bounds: Bounds = CAPPED,
+) -> DataFrame:
     """Fit every finished project from the stored monthly counts, without reading a fact."""
-    return _fit_finished(table.read().withColumn("month", month_index("month_start")), projects)
+    counts = table.read().withColumn("month", month_index("month_start"))
+    return _fit_each(counts, in_history(projects, statuses), bounds)
 
 
 def project_updates_merge(
@@ -126,30 +144,48 @@ QUALIFY row_number() OVER (PARTITION BY project_key ORDER BY changed_at DESC, up
 
 
 def project_fits_refresh(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    statuses: Sequence[str] = FINISHED,
+    bounds: Bounds = CAPPED,
 ) -> DataFrame:
     """Store each finished project's fit, then refit only the projects that the updates touch.
 
-    A refresh writes whole fits, not differences, so repeating it gives the same table. It
-    follows changes to projects, not to facts.
+    The facts are read once, into counts that are stored with the first fits. A refresh reads the
+    touched projects' counts, so it follows changes to projects, not to facts. It writes whole
+    fits, not differences, so repeating it gives the same table.
     """
-    table = project_fits_table(spark, state_dir or new_folder(spark, "project-fits"))
-    star, updates = Star.read(spark, data_dir), read_table(spark, data_dir, "project_updates")
-    counts = checkpoint(key_month_counts(star.defects, star.calendar))
+    state_dir = state_dir or new_folder(spark, "project-fits")
+    table, counts = project_fits_table(spark, state_dir), key_months_table(spark, state_dir)
+    projects = read_table(spark, data_dir, "projects")
     if table.last_batch() is None:
-        table.replace(0, _fit_finished(counts, star.projects))
+        star = Star.read(spark, data_dir)
+        counts.replace(0, key_month_counts(star.defects, star.calendar))
+        table.replace(0, _fit_each(counts.read(), in_history(projects, statuses), bounds))
 
-    refresh = table.last_batch() + 1
-    keys = updates.select("project_key").distinct()
-    replaced = skew_safe_join(star.projects, keys, "project_key", "left_semi")
+    refresh, updates = table.last_batch() + 1, read_table(spark, data_dir, "project_updates")
+    replaced = KeySet(updates, "project_key").select(projects)
     # An earlier refresh may have stored a name from an update that has been overtaken since.
-    names = checkpoint(touched_names(replaced, updates if refresh > 1 else latest_updates(updates)))
-    merged = merge_updates(star.projects, updates)
-    namesakes = skew_safe_join(merged, names, "project_name", "left_semi")
-    table.upsert(refresh, _fit_finished(counts, namesakes), retire=names)
+    names = touched_names(replaced, updates if refresh > 1 else latest_updates(updates))
+    with scratch_tables(spark) as keep:
+        merged = merge_updates(names.select(projects), updates).drop("action")
+        namesakes = keep(in_history(names.select(merged), statuses))
+        their_counts = counts.read(keys=KeySet(namesakes, "project_key"))
+        table.upsert(refresh, _fit_each(their_counts, namesakes, bounds), retire=names.rows)
     return table.read()
 
 
+def key_months_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    """The stored `key_month_counts` of a job that refits without reading facts."""
+    return KeyedTable(
+        spark,
+        posixpath.join(state_dir, "key_months"),
+        "project_key bigint, month int, defects bigint",
+        key=["project_key", "month"],
+    )
+
+
 def project_fits_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     """The stored fit of each finished project."""
     return KeyedTable(
@@ -160,6 +196,19 @@ def project_fits_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     )
 
 
-def _fit_finished(counts: DataFrame, projects: DataFrame) -> DataFrame:
-    monthly = roll_up(counts, in_history(projects), ["project_name", "month"])
-    return fit_curves(pack(align(monthly), ["project_name"]))
+def _pending_facts(table: KeyedTable, star: Star) -> DataFrame:
+    """The facts of the years that the table doesn't hold in full."""
+    if (last := table.last_batch()) is None:
+        return star.defects
+    year, applied = divmod(last, _NUMBERS_PER_YEAR)
+    since, later = (f"loaded_at >= TIMESTAMP_NTZ '{it:04d}-01-01'" for it in (year, year + 1))
+    last_load = star.defects.where(f"{since} AND NOT {later} AND project_key IS NOT NULL")
+    present = with_dates(last_load, star.calendar).where("month IS NOT NULL").count()
+    if present < applied:
+        raise ValueError(f"The facts loaded in {year} have shrunk from {applied} to {present}.")
+    return star.defects.where(later if present == applied else since)
+
+
+def _fit_each(counts: DataFrame, projects: DataFrame, bounds: Bounds) -> DataFrame:
+    monthly = roll_up(counts, projects, ["project_name", "month"])
+    return fit_curves(pack(align(monthly), ["project_name"]), bounds)

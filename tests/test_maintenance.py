@@ -14,17 +14,18 @@ from tests.compare import assert_matches_sql, assert_rows, database
 
 
 def test_monthly_counts_resume_with_the_first_missing_load(spark, odd_dir, tmp_path, stop_once):
-    sql = "SELECT year(loaded_at), max(loaded_at) FROM defects JOIN calendar USING (date_key)"
+    sql = "SELECT year(loaded_at), count(*) FROM defects JOIN calendar USING (date_key)"
     counted = "WHERE project_key IS NOT NULL AND event_date IS NOT NULL GROUP BY 1"
-    ends = dict(database(odd_dir).execute(f"{sql} {counted}").fetchall())
-    stop_once("monthly_counts", maintenance.load_number(ends[2021]))
+    sizes = database(odd_dir).execute(f"{sql} {counted}").fetchall()
+    loads = {year: maintenance.Load(year, size) for year, size in sizes}
+    stop_once("monthly_counts", loads[2021].number)
     with pytest.raises(InterruptedError):
         maintenance.monthly_counts_upsert(spark, odd_dir, str(tmp_path))
     table = maintenance.monthly_counts_table(spark, str(tmp_path))
-    assert table.last_batch() == maintenance.load_number(ends[2020])
+    assert table.last_batch() == loads[2020].number
 
     maintenance.monthly_counts_upsert(spark, odd_dir, str(tmp_path))
-    maintenance.upsert_load(table, table.read(), ends[2021])
+    maintenance.upsert_load(table, table.read(), loads[2021])
     again = maintenance.monthly_counts_upsert(spark, odd_dir, str(tmp_path))
     assert_matches_sql(again, maintenance.MONTHLY_COUNTS_SQL, odd_dir)
 
@@ -42,6 +43,20 @@ def test_monthly_counts_take_up_the_rest_of_a_year_that_was_still_open(spark, tm
         assert_matches_sql(counts, maintenance.MONTHLY_COUNTS_SQL, data_dir)
 
 
+def test_deliveries_may_split_one_instant_and_come_out_of_order_within_a_year(spark, tmp_path):
+    tables = made_up.star_of({"Alfa": [1, *[0] * 11, 2, 4]})
+    facts = tables["defects"]
+    deliveries = [facts[:1] + facts[2:4], facts[4:6], facts[1:2], [], facts[6:]]
+    deliveries[-1].append((*facts[0][:-1], datetime(2017, 1, 1)))
+    for done in range(1, len(deliveries) + 1):
+        tables["defects"] = sum(deliveries[:done], [])
+        data_dir = made_up.write_tables(tmp_path / str(done), **tables)
+        counts = maintenance.monthly_counts_upsert(spark, data_dir, str(tmp_path))
+        assert_matches_sql(counts, maintenance.MONTHLY_COUNTS_SQL, data_dir)
+    with pytest.raises(ValueError, match="shrunk"):
+        maintenance.monthly_counts_upsert(spark, str(tmp_path / "1"), str(tmp_path))
+
+
 def test_merging_twice_changes_nothing_and_keyless_updates_are_set_aside(spark, odd_dir, tmp_path):
     once = maintenance.project_updates_merge(spark, odd_dir, str(tmp_path))
     twice = merge_updates(once, read_table(spark, odd_dir, "project_updates"))
@@ -72,3 +87,14 @@ def test_a_later_refresh_takes_up_appended_updates(spark, odd_dir, tmp_path):
     for data_dir in (odd_dir, later_dir, later_dir):
         fits = maintenance.project_fits_refresh(spark, data_dir, str(tmp_path))
         assert_rows(fits, brute_force.project_fits_refresh(data_dir))
+
+
+def test_a_second_refresh_needs_no_facts(spark, odd_dir, tmp_path, no_broadcast):
+    first_dir = made_up.write_tables(
+        tmp_path / "a", **made_up.odd_tables() | {"project_updates": []}
+    )
+    maintenance.project_fits_refresh(spark, first_dir, str(tmp_path))
+    for table in ("projects", "project_updates"):
+        made_up.write_table(tmp_path / "b" / f"{table}.parquet", table, made_up.odd_tables()[table])
+    fits = maintenance.project_fits_refresh(spark, str(tmp_path / "b"), str(tmp_path))
+    assert_rows(fits, brute_force.project_fits_refresh(odd_dir))
