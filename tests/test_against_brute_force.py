@@ -8,6 +8,7 @@ from tests import brute_force, made_up
 from tests.compare import assert_rows
 
 JOBS = [
+    reports.scenario_forecast_reports,
     reports.portfolio_forecast_reports,
     reports.project_forecast_reports,
     fits.pooled_fit_uncapped,
