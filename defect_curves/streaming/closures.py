@@ -1,66 +1,83 @@
-"""A job over a stream of project updates, while the facts stand still."""
+"""Jobs that keep the pooled fit current while projects finish, reopen or are renamed."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from defect_curves.operators.fitting import UNCAPPED, fit_curves
-from defect_curves.operators.joins import skew_safe_join
+from defect_curves.functions.status import FINISHED
+from defect_curves.operators.fitting import UNCAPPED, Bounds, fit_curves
+from defect_curves.operators.joins import KeySet
 from defect_curves.operators.series import SERIES_SCHEMA, align, pack, unpack
 from defect_curves.operators.star import Star, key_month_counts, roll_up
 from defect_curves.operators.updates import in_history, latest_updates, touched_names
+from defect_curves.plans.maintenance import key_months_table
 from defect_curves.sources.stored import KeyedTable, StoredTable
 from defect_curves.sources.tables import SCHEMAS
-from defect_curves.sources.workspace import scratch_tables
 from defect_curves.streaming.job import StreamJob
 
-_COUNTS_SCHEMA = "project_key bigint, month int, defects bigint"
-_FIT_SCHEMA = f"projects bigint, {SERIES_SCHEMA}, sigma double, scale double"
+_FIT_SCHEMA = f"projects bigint, {SERIES_SCHEMA}, sigma double, scale double, fit_status string"
 
 
-class ClosureRefitStream(StreamJob):
-    """Refit the uncapped pooled curve as projects finish, reopen or are renamed.
+class LivePoolJob(StreamJob):
+    """Keeps the projects, the counts of all project keys, and the fit of the pooled history.
 
-    The facts are read once, into counts per project key and month. A batch then takes the
-    projects that it touches out of the saved pool as they were, and puts them back as they are.
-    Stored project rows keep the time of their update, so an older one can't displace them later.
-    Version 0 of each table is the star as given, and batch n makes version n + 1.
+    A batch takes the projects that it touches out of the saved pool as they were, and puts them
+    back as they are. Only their rows get past the scans of the stored tables. Project rows keep
+    the time of their update, so an older one can't displace them later. Version 0 of each table
+    is the star as given, and batch n makes version n + 1.
     """
 
-    def __init__(self, star: Star, updates: DataFrame, state_dir: str) -> None:
-        super().__init__(updates, state_dir)
-        self.star = star
-        self.counts = StoredTable(self.spark, self.folder("key_months"), _COUNTS_SCHEMA)
+    def __init__(
+        self, star: Star, stream: DataFrame, state_dir: str, statuses: Sequence[str], bounds: Bounds
+    ) -> None:
+        super().__init__(stream, state_dir)
+        self.star, self.statuses, self.bounds = star, statuses, bounds
+        self.counts = key_months_table(self.spark, state_dir)
         self.projects = KeyedTable(
-            self.spark, self.folder("projects"), SCHEMAS["project_updates"], ["project_key"]
+            self.spark,
+            self.folder("projects"),
+            SCHEMAS["project_updates"],
+            key=["project_key"],
+            unique=False,
         )
         self.fit = StoredTable(self.spark, self.folder("pooled_fit"), _FIT_SCHEMA)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         if self.fit.last_batch() is None:
-            self.counts.replace(0, key_month_counts(self.star.defects, self.star.calendar))
+            if not self.star.defects.isStreaming:
+                self.counts.replace(0, key_month_counts(self.star.defects, self.star.calendar))
             never_updated = {"update_id": F.lit(None), "changed_at": F.lit(None)}
             self.projects.replace(0, self.star.projects.withColumns(never_updated))
-            self._refit(0, in_history(self.projects.read()).withColumn("sign", F.lit(1)))
+            self._refit(0, self._monthly(self.counts.read(), self.projects.read(), sign=1))
         return super().start(every)
 
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        version = batch + 1
-        keys = rows.select("project_key").distinct()
-        with scratch_tables(self.spark) as keep:
-            old_rows = keep(self.projects.read(before=version, keys=keys))
-            self.projects.upsert(version, latest_updates(old_rows.unionByName(rows)))
-            leaving = self.projects.read(before=version).withColumn("sign", F.lit(-1))
-            entering = self.projects.read(before=version + 1).withColumn("sign", F.lit(1))
-            both, names = in_history(leaving.union(entering)), touched_names(old_rows, rows)
-            self._refit(version, skew_safe_join(both, names, "project_name", "left_semi"))
+    def _update_projects(self, version: int, updates: DataFrame, keys: KeySet) -> None:
+        """Apply updates, and refit for the `keys` whose rows or counts this version changes."""
+        earlier = keys.select(self.projects.read_with_replaced(before=version))
+        rivals = updates.withColumn("is_new", F.lit(True)).unionByName(
+            earlier.withColumn("is_new", F.lit(False))
+        )
+        self.projects.upsert(version, latest_updates(rivals).where("is_new"))
 
-    def result(self) -> DataFrame:
-        return self.fit.read().drop("squares", "counts")
+        # A name that a key once had may be among these. Its months leave and come back unchanged.
+        names = touched_names(*(in_history(rows, self.statuses) for rows in (earlier, updates)))
+        ever = self.projects.read_with_replaced(before=version).unionByName(updates)
+        namesakes = KeySet(names.select(ever), "project_key")
+
+        def monthly(before: int, sign: int) -> DataFrame:
+            projects = names.select(self.projects.read(before, namesakes))
+            return self._monthly(self.counts.read(before, namesakes), projects, sign)
+
+        self._refit(version, monthly(version, -1).union(monthly(version + 1, 1)))
+
+    def _monthly(self, counts: DataFrame, projects: DataFrame, sign: int) -> DataFrame:
+        history = in_history(projects, self.statuses)
+        return roll_up(counts, history, ["project_name", "month"]).withColumn("sign", F.lit(sign))
 
-    def _refit(self, version: int, moving: DataFrame) -> None:
-        """Add the projects whose rows have `sign` 1 to the pool, and subtract those with −1."""
-        monthly = roll_up(self.counts.read(), moving, ["sign", "project_name", "month"])
+    def _refit(self, version: int, monthly: DataFrame) -> None:
+        """Add the projects whose months have `sign` 1 to the pool, and subtract those with −1."""
         changes = align(monthly, within=["sign"]).selectExpr(
             "sign AS projects", "rel_month", "sign * defects AS defects"
         )
@@ -72,4 +89,25 @@ class ClosureRefitStream(StreamJob):
         )
         # Every project has exactly one row for its month 1.
         series = pack(counts, projects=F.expr("sum(projects) FILTER (WHERE rel_month = 1)"))
-        self.fit.replace(version, fit_curves(series.where("max_month IS NOT NULL"), UNCAPPED))
+        self.fit.replace(version, fit_curves(series, self.bounds))
+
+
+class ClosureRefitStream(LivePoolJob):
+    """Refit the uncapped pooled curve as project updates arrive. The facts are read only once."""
+
+    def __init__(
+        self,
+        star: Star,
+        updates: DataFrame,
+        state_dir: str,
+        statuses: Sequence[str] = FINISHED,
+        bounds: Bounds = UNCAPPED,
+    ) -> None:
+        super().__init__(star, updates, state_dir, statuses, bounds)
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        self._update_projects(batch + 1, rows, KeySet(rows, "project_key"))
+
+    def result(self) -> DataFrame:
+        fit = self.fit.read().where("max_month IS NOT NULL")
+        return fit.drop("squares", "counts", "fit_status")

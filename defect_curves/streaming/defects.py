@@ -1,26 +1,35 @@
 """Jobs over a star whose `defects` are a stream, while its dimensions stand still."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defect_curves.operators.fitting import fit_curves
+from defect_curves.functions.status import FINISHED, RUNNING
+from defect_curves.operators.fitting import CAPPED, Bounds, fit_curves
+from defect_curves.operators.joins import KeySet
 from defect_curves.operators.series import SERIES_SCHEMA, extend, fill_gaps, pack, pool, unpack
 from defect_curves.operators.star import Star
+from defect_curves.plans.history import WITH_HISTORY
 from defect_curves.sources.stored import GrowingTable, KeyedTable, StoredTable
-from defect_curves.sources.workspace import scratch_tables
+from defect_curves.sources.workspace import materialize
 from defect_curves.streaming.job import StreamJob
 
+FINISHED_DEFECT_FEED_SQL = f"""{WITH_HISTORY}
+SELECT defect_id, project_name, event_date, loaded_at FROM extracted
+"""
+
 
 class FinishedDefectFeed(StreamJob):
     """Append each arriving defect of a finished project, with its name and date, to a table."""
 
-    def __init__(self, star: Star, state_dir: str) -> None:
+    def __init__(self, star: Star, state_dir: str, statuses: Sequence[str] = FINISHED) -> None:
         facts = star.defects.select("defect_id", "project_key", "date_key", "loaded_at")
         super().__init__(facts, state_dir)
-        self.star = star.finished()
+        self.star = star.finished(statuses)
         self.table = GrowingTable(
             self.spark,
             self.folder("finished_defects"),
@@ -52,14 +61,20 @@ class _ProjectSeriesJob(StreamJob):
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        with scratch_tables(self.spark) as keep:
-            arrivals = keep(replace(self.star, defects=rows).tally("project_name", "month"))
-            known = keep(self.series.read(before=batch, keys=arrivals))
-            self._save(batch, known, extend(known, arrivals))
+        owners = KeySet(rows, "project_key").select(self._owners)
+        names = KeySet(owners, "project_name")
+        arrivals = Star(rows, owners, self.star.calendar).tally("project_name", "month")
+        self._save(batch, names, extend(self.series.read(batch, names), arrivals))
+
+    @cached_property
+    def _owners(self) -> DataFrame:
+        """The names of the job's projects, prepared once and sorted so that keys are found fast."""
+        owners = self.star.projects.select("project_key", "project_name").dropna()
+        return materialize(owners.sortWithinPartitions("project_key"))
 
     @abstractmethod
-    def _save(self, batch: int, known: DataFrame, extended: DataFrame) -> None:
-        """Store the touched projects, whose `known` series the batch has `extended`."""
+    def _save(self, batch: int, names: KeySet, extended: DataFrame) -> None:
+        """Store the touched projects, whose series the batch has `extended`."""
 
 
 class PooledSeriesStream(_ProjectSeriesJob):
@@ -69,8 +84,8 @@ class PooledSeriesStream(_ProjectSeriesJob):
     project is therefore taken out of the pool as it was, and put back as it is now.
     """
 
-    def __init__(self, star: Star, state_dir: str) -> None:
-        super().__init__(star.finished(), state_dir)
+    def __init__(self, star: Star, state_dir: str, statuses: Sequence[str] = FINISHED) -> None:
+        super().__init__(star.finished(statuses), state_dir)
         self.pooled = StoredTable(
             self.spark, self.folder("pooled_series"), "rel_month bigint, defects bigint"
         )
@@ -78,22 +93,26 @@ class PooledSeriesStream(_ProjectSeriesJob):
     def result(self) -> DataFrame:
         return self.pooled.read()
 
-    def _save(self, batch: int, known: DataFrame, extended: DataFrame) -> None:
+    def _save(self, batch: int, names: KeySet, extended: DataFrame) -> None:
         self.series.upsert(batch, extended)
-        leaving = unpack(known).withColumn("defects", -F.col("defects"))
-        counts = self.pooled.read(before=batch).union(leaving).union(unpack(extended))
+        leaving, entering = (unpack(self.series.read(at, names)) for at in (batch, batch + 1))
+        leaving = leaving.withColumn("defects", -F.col("defects"))
+        counts = self.pooled.read(before=batch).union(leaving).union(entering)
         self.pooled.replace(batch, fill_gaps(pack(pool(counts).where("defects > 0"))))
 
 
 class RunningFitsStream(_ProjectSeriesJob):
     """Refit each running project's own curve whenever defects arrive for it."""
 
-    def __init__(self, star: Star, state_dir: str) -> None:
+    def __init__(
+        self, star: Star, state_dir: str, running: Sequence[str] = RUNNING, bounds: Bounds = CAPPED
+    ) -> None:
         fit_columns = ("sigma double", "scale double", "fit_status string")
-        super().__init__(star.running(), state_dir, *fit_columns)
+        super().__init__(star.running(running), state_dir, *fit_columns)
+        self.bounds = bounds
 
     def result(self) -> DataFrame:
         return self.series.read().drop("start_month", "squares", "counts")
 
-    def _save(self, batch: int, known: DataFrame, extended: DataFrame) -> None:
-        self.series.upsert(batch, fit_curves(extended))
+    def _save(self, batch: int, names: KeySet, extended: DataFrame) -> None:
+        self.series.upsert(batch, fit_curves(extended, self.bounds))

@@ -1,14 +1,23 @@
 """Properties of the physical plans that matter on large and skewed data."""
 
 import re
+from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defect_curves.operators.joins import skew_safe_join
-from defect_curves.plans import arrivals, fits, history, validation
+from defect_curves.operators.joins import KeySet, skew_safe_join
+from defect_curves.operators.star import Star
+from defect_curves.plans import arrivals, audits, fits, history, maintenance, validation
+from defect_curves.sources.tables import read_table, stream_table
+from defect_curves.streaming.closures import ClosureRefitStream
+from defect_curves.streaming.defects import PooledSeriesStream, RunningFitsStream
+from defect_curves.streaming.forecast import ForecastReportStream
+from tests import made_up
 from tests.compare import assert_rows
+from tests.work import measured
 
 
 @pytest.fixture
@@ -83,3 +92,77 @@ def test_fitting_adds_no_shuffle(spark, sample_dir, plan):
 def test_filtering_on_a_fit_does_not_repeat_it(spark, sample_dir, plan):
     text = plan(validation.portfolio_fit_uncertainty(spark, sample_dir))
     assert (nodes(text, "ArrowEvalPython"), nodes(text, "BatchEvalPython")) == (1, 0)
+
+
+@pytest.mark.parametrize("listed, broadcast", [(1000, 1000), (0, 1000), (0, 0)])
+def test_a_key_set_selects_the_same_rows_at_every_size(
+    skewed, lookup, monkeypatch, listed, broadcast
+):
+    monkeypatch.setattr("defect_curves.operators.joins.LISTED_KEYS", listed)
+    monkeypatch.setattr("defect_curves.operators.joins.BROADCAST_KEYS", broadcast)
+    plain = skewed.join(lookup, "key", "left_semi")
+    assert_rows(KeySet(lookup, "key").select(skewed), plain.collect())
+
+
+@pytest.mark.parametrize(
+    "job, scans",
+    [
+        (arrivals.arrival_percentiles, 1),
+        (history.aligned_defects, 2),
+        (audits.repeat_inflation_series, 2),
+        (audits.defect_row_audit, 2),
+    ],
+)
+def test_scans_of_the_facts(spark, tmp_path, settings, monkeypatch, job, scans):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(audits, "LOSING_KEYS_BYTES", -1)
+    tables = made_up.star_of({"Alfa": [9000, 900], None: [100]})
+    with measured(spark, tmp_path) as work:
+        job(spark, made_up.write_tables(tmp_path, **tables)).collect()
+    assert round(work.rows_read / len(tables["defects"])) == scans
+
+
+MANY = made_up.star_of({f"Project {number}": [1, 2, 1] for number in range(3000)})
+REOPENED = (1, 7, "Project 6", "Activo", None, datetime(2025, 7, 1))
+
+
+@pytest.mark.parametrize(
+    "kind", [PooledSeriesStream, RunningFitsStream, ClosureRefitStream, ForecastReportStream]
+)
+def test_a_batch_of_one_row_shuffles_little_of_the_state(spark, tmp_path, settings, kind):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    star = Star.read(spark, made_up.write_tables(tmp_path, **MANY))
+
+    def deliver(name: str, **tables) -> list[DataFrame]:
+        for table, rows in tables.items():
+            made_up.write_table(tmp_path / table / f"{name}.parquet", table, rows)
+        return [stream_table(spark, str(tmp_path / table), table) for table in tables]
+
+    defects, updates = deliver("first", defects=MANY["defects"], project_updates=[])
+    live, state_dir = replace(star, defects=defects), str(tmp_path / "state")
+    arguments = {
+        PooledSeriesStream: (live, state_dir),
+        RunningFitsStream: (live, state_dir, ["Terminado"]),
+        ClosureRefitStream: (star, updates, state_dir),
+        ForecastReportStream: (live, updates, state_dir),
+    }
+    job = kind(*arguments[kind])
+    before = set(job.drain().collect())
+    deliver("second", defects=MANY["defects"][:1], project_updates=[REOPENED])
+    with measured(spark, tmp_path) as work:
+        after = job.drain()
+    assert set(after.collect()) != before
+    assert 0 < work.rows_shuffled < 0.05 * len(MANY["projects"])
+
+
+def test_a_load_of_one_row_shuffles_little_of_the_stored_counts(spark, tmp_path, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    state_dir, late = str(tmp_path), (*MANY["defects"][0][:-1], datetime(2016, 1, 1))
+    maintenance.monthly_counts_upsert(
+        spark, made_up.write_tables(tmp_path / "a", **MANY), state_dir
+    )
+    grown = made_up.write_tables(tmp_path / "b", **MANY | {"defects": [*MANY["defects"], late]})
+    with measured(spark, tmp_path) as work:
+        counts = maintenance.monthly_counts_upsert(spark, grown, state_dir)
+    assert counts.agg(F.sum("defects")).first()[0] == read_table(spark, grown, "defects").count()
+    assert 0 < work.rows_shuffled < 0.01 * counts.count()

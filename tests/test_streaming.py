@@ -10,10 +10,12 @@ from defect_curves.plans.arrivals import POOLED_ARRIVAL_SERIES_SQL
 from defect_curves.sources.tables import stream_table
 from defect_curves.streaming.closures import ClosureRefitStream
 from defect_curves.streaming.defects import (
+    FINISHED_DEFECT_FEED_SQL,
     FinishedDefectFeed,
     PooledSeriesStream,
     RunningFitsStream,
 )
+from defect_curves.streaming.forecast import ForecastReportStream
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -50,7 +52,7 @@ def drain(spark, inbox, tmp_path):
 
 
 def test_the_feed_does_not_double_a_batch_that_is_replayed(
-    spark, odd_dir, tmp_path, deliver, drain, no_broadcast
+    odd_dir, tmp_path, deliver, drain, no_broadcast
 ):
     deliver("defects", ODD["defects"][:1000])
     drain(FinishedDefectFeed, odd_dir)
@@ -58,8 +60,7 @@ def test_the_feed_does_not_double_a_batch_that_is_replayed(
     for record in list((tmp_path / "state" / "progress" / "commits").iterdir()):
         record.unlink()
     deliver("defects", ODD["defects"][1000:])
-    feed = drain(FinishedDefectFeed, odd_dir)
-    assert_rows(feed, Star.read(spark, odd_dir).finished().rows(*feed.columns).collect())
+    assert_matches_sql(drain(FinishedDefectFeed, odd_dir), FINISHED_DEFECT_FEED_SQL, odd_dir)
 
 
 def test_a_late_first_defect_renumbers_its_project(tmp_path, deliver, drain):
@@ -112,3 +113,55 @@ def test_reopening_the_last_project_leaves_no_fit(tmp_path, deliver, drain):
 )
 def test_nothing_in_gives_nothing_out(empty_dir, drain, job):
     assert drain(job, empty_dir).isEmpty()
+
+
+def test_batches_too_large_to_broadcast(odd_dir, deliver, drain, no_broadcast):
+    deliver("project_updates", ODD["project_updates"])
+    assert_rows(drain(ClosureRefitStream, odd_dir), brute_force.updated_pooled_fit(odd_dir))
+
+
+@pytest.fixture
+def forecast(spark, tmp_path):
+    """Deliver to either inbox of the forecast stream, and run it afresh until both are empty."""
+
+    def run(data_dir, **deliveries):
+        streams = []
+        for table in ("defects", "project_updates"):
+            (inbox := tmp_path / table).mkdir(exist_ok=True)
+            if table in deliveries:
+                file = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+                made_up.write_table(file, table, deliveries[table])
+            streams.append(stream_table(spark, str(inbox), table))
+        star = replace(Star.read(spark, data_dir), defects=streams[0])
+        return ForecastReportStream(star, streams[1], str(tmp_path / "state")).drain()
+
+    return run
+
+
+def test_the_forecast_follows_both_streams_through_a_stop(
+    spark, odd_dir, tmp_path, forecast, stop_once
+):
+    defects, updates = ODD["defects"], ODD["project_updates"]
+    forecast(odd_dir, defects=defects[::2], project_updates=updates[7:])
+    stop_once("pooled_fit", 2)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        forecast(odd_dir, defects=defects[1::2], project_updates=updates[:4])
+    expected = brute_force.updated_pooled_chart(odd_dir)
+    assert_rows(forecast(odd_dir, project_updates=updates[4:7]), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/state/report/chart"), expected)
+
+
+def test_defects_wait_for_their_project_and_leave_when_it_reopens(
+    spark, tmp_path, forecast, caplog
+):
+    tables = made_up.star_of({"Alfa": [3, 4, 3, 0, 1]})
+    data_dir = made_up.write_tables(tmp_path / "tables", calendar=tables["calendar"])
+    report, moment = tmp_path / "state" / "report", ODD["project_updates"][0][-1]
+    assert forecast(data_dir, defects=tables["defects"]).isEmpty()
+    assert "nothing to model" in caplog.text and not report.exists()
+
+    chart = forecast(data_dir, project_updates=[(1, 1, "Alfa", "Terminado", None, moment)])
+    assert chart.count() == 105
+    assert forecast(data_dir, project_updates=[(2, 1, "Alfa", "Activo", None, moment)]).isEmpty()
+    summary = spark.read.parquet(str(report / "summary"))
+    assert_rows(summary.select("sigma_text", "estimated_total"), [("1.72", 11)])
