@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defect_curves.llm.frames import materialize, salt
+from defect_curves.llm.frames import salt
+from defect_curves.sources.workspace import materialize
 
 _LINKS_AT_ONCE = 1 << 20
 

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from defect_curves.sources.workspace import file_system, new_folder
-
 Built = TypeVar("Built")
 
 
@@ -65,16 +63,6 @@ def per_worker(
     return built
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table in the shared folder, which lasts until Spark exits."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path, compression="zstd")
-    files, location = file_system(spark, path)
-    files.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def growing(rows: DataFrame) -> DataFrame:
     """Mark the narrow side of a join as one that grows with the corpus.
 

@@ -18,10 +18,14 @@ _LICENSES = {
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "CC-BY-4.0": ("permissive", "CC BY 4.0", "Creative Commons Attribution 4.0"),
-    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    "CC-BY-NC-4.0": (
+        "restricted", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"
+    ),
     "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
     "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0"),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
+    "CC-BY-ND-4.0": (
+        "restricted", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"
+    ),
     "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
     "CC0-1.0": ("public_domain", "CC0 1.0 Universal"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GPLv2"),

@@ -100,7 +100,9 @@ def _passages(text: Column, longest_run: int) -> Column:
     def runs(paragraphs: Column) -> Column:
         def starting_at(_: Column, at: Column) -> Column:
             lengths = F.sequence(F.lit(1), F.least(F.lit(longest_run), F.size(paragraphs) - at))
-            return F.transform(lengths, lambda n: F.array_join(F.slice(paragraphs, at + 1, n), "\n"))
+            return F.transform(
+                lengths, lambda n: F.array_join(F.slice(paragraphs, at + 1, n), "\n")
+            )
 
         return F.flatten(F.transform(paragraphs, starting_at))
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from defect_curves.llm.bpe import ID_BYTES
 from defect_curves.llm.cutting_stock import plan_patterns
-from defect_curves.llm.frames import growing, materialize
+from defect_curves.llm.frames import growing
+from defect_curves.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2

@@ -15,7 +15,9 @@ FOLDS = 5
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text decoded from them."""
     return bpe.round_trip(read_texts(spark, data_dir), vocabulary).select(
         "doc_id",

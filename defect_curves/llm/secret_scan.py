@@ -46,7 +46,9 @@ BASE_DETECTORS = (
 FURTHER_DETECTORS = (
     Detector(
         "private_key",
-        re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]+-{5}"),
+        re.compile(
+            r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]+-{5}"
+        ),
         40,
     ),
     Detector("url_password", re.compile(r"(?<=://)[^\s:/@]+:([^\s/@]+)(?=@)"), 8, ("://",)),

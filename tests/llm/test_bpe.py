@@ -75,7 +75,9 @@ def test_backtracking_equals_merging_in_order_for_any_merge_list(choices, text):
 
 def test_encoding_and_decoding_as_two_steps(spark, tokenizer):
     texts = AWKWARD + SPECIAL
-    for row, text in zip(by_id(bpe.decode(bpe.encode(documents(spark, texts)))), texts, strict=True):
+    for row, text in zip(
+        by_id(bpe.decode(bpe.encode(documents(spark, texts)))), texts, strict=True
+    ):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert (row.ids, row.n_tokens) == (packed(ids), len(ids))
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from defect_curves.llm.corpus import SCHEMAS, read_table
-from defect_curves.llm.frames import materialize
+from defect_curves.sources.workspace import materialize
 from tests.llm.texts import CLASHING, documents, edited, prose, table
 
 
@@ -60,6 +60,8 @@ def test_an_empty_corpus(spark, tmp_path):
 
 def test_the_sample_loses_its_junk_and_copies(spark, sample_dir, sample_texts):
     kept = {row.doc_id for row in corpus_pipeline.run(spark, sample_dir).select("doc_id").collect()}
-    bad = {row.doc_id for row in read_table(spark, sample_dir, "labels").where("quality = 0").collect()}
+    bad = {
+        row.doc_id for row in read_table(spark, sample_dir, "labels").where("quality = 0").collect()
+    }
     assert not kept & bad
     assert len({sample_texts[key] for key in kept}) == len(kept) > 0.65 * len(sample_texts)

@@ -61,6 +61,8 @@ def test_a_tie_goes_to_the_first_identifier(spark):
 
 
 def test_the_sample(spark, sample_dir, sample_texts):
-    notice = re.compile(r"^(This work is licensed|Licensed|Released) under|^All rights", re.MULTILINE)
+    notice = re.compile(
+        r"^(This work is licensed|Licensed|Released) under|^All rights", re.MULTILINE
+    )
     found = {row.doc_id for row in license_findings(spark, sample_dir).collect() if row.license}
     assert found == {key for key, text in sample_texts.items() if notice.search(text)} != set()

@@ -53,7 +53,9 @@ def repetitive_pair() -> tuple[str, str]:
     return prose(1, 40) + f" {prose(2, 20)}" * 9, f"{prose(1, 40)} {prose(2, 20)} {prose(3, 15)}"
 
 
-@pytest.mark.parametrize("text", ["", "two words", prose(1, 12), repetitive_pair()[0], prose(2, 900)])
+@pytest.mark.parametrize(
+    "text", ["", "two words", prose(1, 12), repetitive_pair()[0], prose(2, 900)]
+)
 def test_stopping_early_gives_the_signature_of_endless_arrivals(text):
     shingles = probminhash.weighted_shingles(text, 5)
     waits, registers = probminhash.arrivals(shingles.keys, 0, 1500, 64)
@@ -76,7 +78,9 @@ def test_the_threshold_is_inclusive(spark):
     words = [f"w{at}" for at in range(104)]
     other = [f"v{at}" for at in range(104)]
     texts = [" ".join(part) for part in (words, words[:84], other, other[:83])]
-    assert [row.class_id for row in by_id(duplicate_classes(documents(spark, texts)))] == [0, 0, 2, 3]
+    assert [row.class_id for row in by_id(duplicate_classes(documents(spark, texts)))] == [
+        0, 0, 2, 3
+    ]
 
 
 @pytest.mark.parametrize("block_texts", [256, 6])
@@ -96,7 +100,9 @@ def test_a_large_loose_group_a_chain_and_a_shared_passage(spark, block_texts):
 
 def test_odd_rows(spark):
     text = prose(1)
-    rows = [(5, text), (5, text), (7, text), (None, text), (1, None), (2, ""), (3, " \n"), (4, "hi")]
+    rows = [
+        (5, text), (5, text), (7, text), (None, text), (1, None), (2, ""), (3, " \n"), (4, "hi")
+    ]
     docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -113,5 +119,7 @@ def test_components_of_a_chain_and_a_star_spread_over_many_tasks(spark, settings
 
 
 def test_the_sample_against_all_pairs(spark, sample_dir, sample_texts):
-    found = {row.doc_id: row.class_id for row in near_duplicate_classes(spark, sample_dir).collect()}
+    found = {
+        row.doc_id: row.class_id for row in near_duplicate_classes(spark, sample_dir).collect()
+    }
     assert found == classes_of_all_pairs(sample_texts)

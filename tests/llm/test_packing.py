@@ -61,7 +61,9 @@ def test_patterns_fit_and_hold_exactly_the_demand(histogram):
 @pytest.mark.parametrize("capacity, classes", [(64, 512), (100, 7)])
 def test_documents_can_be_read_back_from_their_sequences(spark, capacity, classes):
     sizes = [0, 1, capacity - 1, capacity, 5 * capacity + 3, *range(40), *[9] * 200]
-    docs = [(at, packed(range(1000 * at + 5, 1000 * at + 5 + size))) for at, size in enumerate(sizes)]
+    docs = [
+        (at, packed(range(1000 * at + 5, 1000 * at + 5 + size))) for at, size in enumerate(sizes)
+    ]
     docs += [docs[4], (None, packed([7, 8])), (999, None)]
     encoded = table(spark, docs, "doc_id bigint, ids binary")
     placed = place_pieces(cut_pieces(encoded, capacity), capacity, classes)

@@ -77,7 +77,9 @@ def test_rules_on_the_sample(spark, sample_dir, sample_texts):
     verdicts = quality_verdicts(spark, sample_dir)
     expected = [(key, *base_counts(text)) for key, text in sample_texts.items()]
     assert by_id(verdicts.select("doc_id", *BASE)) == expected
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     assert labelled.selectExpr("avg(int(kept = (quality = 1)))").first()[0] >= 0.98
 
 
@@ -96,7 +98,9 @@ def test_the_lasso_is_sparse_and_optimal_and_rules_catch_an_interaction():
 
 
 def test_classifier_on_held_out_labels(spark, sample_dir):
-    scores = quality_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    scores = quality_scores(spark, sample_dir).join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     rows = scores.where("held_out").collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):

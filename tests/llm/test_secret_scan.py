@@ -18,7 +18,8 @@ FRAGMENTS = ["token", "API_KEY", "ſecret", "=", ":", " ", "'", "AKIA", "AB12CD3
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", m) for m in re.finditer(assign, text) if len(m[2]) >= 12]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
@@ -37,7 +38,9 @@ def test_further_detectors():
     text = f"{key} db://user:{OWN}@host {SERVICE} eyJ{OWN}.{OWN}.{OWN} {OWN}{COPIED} token={SERVICE}"
     kinds = ["private_key", "url_password", "service_token", "jwt", "random", "assign"]
     assert [found[0] for found in find_candidates(text)] == kinds
-    assert find_candidates("2 AbstractSingletonProxyFactoryBean /usr/share/doc/python3/examples") == []
+    assert find_candidates(
+        "2 AbstractSingletonProxyFactoryBean /usr/share/doc/python3/examples"
+    ) == []
 
 
 def test_ownership_separates_examples_from_live_credentials(spark):
@@ -69,6 +72,8 @@ def test_the_sample(spark, sample_dir, sample_texts):
     for row, text in zip(rows, sample_texts.values(), strict=True):
         spans = base_spans(text)
         listed = [":".join(map(str, span)) for span in spans]
-        assert [row[f"n_{kind}"] for kind in KINDS] == [[s[0] for s in spans].count(k) for k in KINDS]
+        assert [row[f"n_{kind}"] for kind in KINDS] == [
+            [s[0] for s in spans].count(k) for k in KINDS
+        ]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))

@@ -18,7 +18,8 @@ from defect_curves.llm.warc_records import format_record, parse_records
 from tests.llm.texts import prose, table
 
 # Made up for the test: a page and an address that imitate the archive's own syntax.
-TRICKY_HTML, TRICKY_URL = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", "http://x/é\r\nPage-ID: 0"
+TRICKY_HTML = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
+TRICKY_URL = "http://x/é\r\nPage-ID: 0"
 PAGES = [
     (1, "http://x/1", "same"),
     (2, "http://x/2", "same"),
@@ -93,5 +94,7 @@ def test_a_changed_payload_is_noticed():
 def test_the_sample(spark, sample_dir):
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
     assert sorted(row[:3] for row in archived_pages(spark, sample_dir).collect()) == sorted(
-        (page["page_id"], len((page["html"] or "").encode()), digest(page["html"])) for page in pages
+        (
+            page["page_id"], len((page["html"] or "").encode()), digest(page["html"])
+        ) for page in pages
     )
