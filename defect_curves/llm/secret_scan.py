@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from defect_curves.llm.frames import materialize, per_row, text_or_empty, with_group_values
+from defect_curves.llm.frames import per_row, text_or_empty, with_group_values
+from defect_curves.sources.workspace import materialize
 
 
 class Detector(NamedTuple):
