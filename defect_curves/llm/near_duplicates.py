@@ -6,8 +6,9 @@
 3. Cells are cut into tiles of bounded size. A task verifies a tile exactly and emits just enough
    links to connect its similar texts, never their pairs.
 4. In a cell of several tiles, the texts outside its largest class are then held against all the
-   cell's texts, again tile by tile. So no candidate is skipped, and a huge group of near copies
-   costs in proportion to its size times its outsiders.
+   cell's texts, again tile by tile, so no candidate is skipped. A huge cell first loses the texts
+   that share too little with other classes to be near any of them. A group of near copies and a
+   passage in countless different texts then both cost in proportion to their size.
 """
 
 from collections.abc import Iterator
@@ -47,7 +48,8 @@ class Nearness:
 
     Banding misses a pair of similarity s with probability (1 - s^band_size)^bands: by default 6 in
     100,000 at 0.8 and under 1 in 10^10 at 0.9. A block holds about `block_texts` texts or
-    `block_chars` characters, whichever is less, and a tile is one or two blocks.
+    `block_chars` characters, whichever is less, and a tile is one or two blocks. A cell of more
+    than `huge_blocks` is huge. These three change the work and never the result.
     """
 
     threshold: float = 0.8
@@ -56,6 +58,7 @@ class Nearness:
     band_size: int = 6
     block_texts: int = 256
     block_chars: int = 2_000_000
+    huge_blocks: int = 12
 
 
 def duplicate_classes(docs: DataFrame, near: Nearness = Nearness()) -> DataFrame:
@@ -87,9 +90,15 @@ def duplicate_classes(docs: DataFrame, near: Nearness = Nearness()) -> DataFrame
 
     links = _verify(_single_blocks(members), candidates, near)
     classes = connected_components(links.union(copies))
-    crowded = members.where("blocks > 1")
-    if not crowded.isEmpty():
-        missed = materialize(_verify(_block_pairs(crowded, classes), candidates, near))
+    most_blocks = members.agg(F.max("blocks")).first()[0] or 0
+    if most_blocks > 1:
+        crowded = members.where("blocks > 1").join(growing(classes), "node", "left")
+        crowded = materialize(crowded.withColumn("label", F.coalesce("parent", "node")))
+        if most_blocks > near.huge_blocks:
+            huge = F.col("blocks") > near.huge_blocks
+            contenders = _contenders(crowded.where(huge), candidates, near)
+            crowded = materialize(crowded.where(~huge).union(contenders))
+        missed = materialize(_verify(_block_pairs(crowded), candidates, near))
         if not missed.isEmpty():
             classes = connected_components(classes.union(missed))
 
@@ -155,15 +164,44 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     return placed.withColumns({"column": F.col("row"), "label": F.col("node")})
 
 
-def _block_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _contenders(members: DataFrame, texts: DataFrame, near: Nearness) -> DataFrame:
+    """The members that may be near a text of another class. None that is gets lost.
+
+    A text has a `share` of its weight on shingles that another class holds too. No partner shares
+    more with it, in weight or in number, which gives the bound of `similarity_bounds`.
+    """
+
+    def shingle(text: str) -> tuple:
+        keys, weights = weighted_shingles(text, near.shingle_words)
+        return keys.view(np.int64), weights, len(keys), len(keys) * weights.min()
+
+    def mixed(rows: DataFrame, key: str) -> DataFrame:
+        values = {"mixed": F.min("label") < F.max("label")}
+        return with_group_values(rows, key, "node", values, having=F.col("mixed"))
+
+    fields = "key array<bigint>, weight array<double>, size int, evenness double"
+    nodes = mixed(members, "cell").select("node", "label").distinct()
+    shingled = with_fields(texts.join(growing(nodes), "node"), per_row(shingle, fields)("text"))
+    each = shingled.select(
+        "node", "label", "size", "evenness", F.inline(F.arrays_zip("key", "weight"))
+    )
+    shares = mixed(each, "key").groupBy("node", "size", "evenness")
+    shares = shares.agg(F.sum("weight").alias("share"), F.count("*").alias("shared"))
+
+    least = near.threshold - 2 * _ROUNDING
+    hopeful = materialize(members.join(growing(shares.where(F.col("share") >= least)), "node"))
+    best = {"top": F.max("share"), "fewest": F.min("size"), "least_even": F.min("evenness")}
+    partner_share = F.expr("least(top, 1 - (1 - shared / fewest) * least_even)")
+    bound = 1 / (1 / F.col("share") + 1 / partner_share - 1)
+    compared = with_group_values(hopeful, "cell", "node", best)
+    return compared.where(bound >= least).select(members.columns)
+
+
+def _block_pairs(labelled: DataFrame) -> DataFrame:
     """Tiles that pair each block of a cell's outsiders with every block of the cell.
 
     Outsiders fill the first blocks and the largest class the rest. A tile has `row <= column`.
     """
-    labelled = members.join(growing(classes), "node", "left")
-    labelled = materialize(
-        labelled.select("cell", "node", "load", F.coalesce("parent", "node").alias("label"))
-    )
     loads = labelled.groupBy("cell", "label").agg(F.sum("load").alias("load"))
     cells = loads.groupBy("cell").agg(
         F.max_by("label", F.struct("load", "label")).alias("largest"),

@@ -13,6 +13,7 @@ from defect_curves.llm.components import connected_components
 from defect_curves.llm.near_duplicates import Nearness, drop_near_duplicates, duplicate_classes
 from defect_curves.llm.queries import near_duplicate_classes
 from tests.llm.texts import by_id, documents, edited, prose, table
+from tests.work import measured
 
 
 def weights(text: str) -> dict:
@@ -83,21 +84,38 @@ def test_the_threshold_is_inclusive(spark):
     ]
 
 
-@pytest.mark.parametrize("block_texts", [256, 6])
-def test_a_large_loose_group_a_chain_and_a_shared_passage(spark, block_texts):
+@pytest.mark.parametrize("block_texts, huge_blocks", [(256, 12), (6, 1000), (3, 1)])
+def test_a_large_loose_group_a_chain_and_a_shared_passage(spark, block_texts, huge_blocks):
     base, chain = prose(1), [prose(2)]
     for seed in range(15):
         chain.append(edited(chain[-1], 3, 1000 + seed))
     loose = [edited(base, seed % 7, seed) for seed in range(90)]
     twins = [edited(text, 1, 500 + at) for at, text in enumerate(loose[::5])]
     sharing = [f"{prose(3, 60)} {prose(100 + seed, 12)}" for seed in range(30)]
-    texts = [*chain, *loose, *twins, *sharing, base.upper()]
+    uneven = [f"{text} {text[:150]}"[4 * at :] for at, text in enumerate(loose[3::3])]
+    texts = [*chain, *loose, *twins, *sharing, *uneven, base.upper()]
     ids = random.Random(0).sample(range(-(10**12), 10**12), len(texts))
-    found = duplicate_classes(documents(spark, texts, ids), Nearness(block_texts=block_texts))
+    near = Nearness(block_texts=block_texts, huge_blocks=huge_blocks)
+    found = duplicate_classes(documents(spark, texts, ids), near)
     expected = classes_of_all_pairs(dict(zip(ids, texts)))
     assert by_id(found) == sorted((key, label, key == label) for key, label in expected.items())
 
 
+@pytest.mark.parametrize(
+    "variant",
+    [lambda base, n: f"{base} {prose(n, 20)}", lambda base, n: edited(base, 1 + n % 4, n)],
+    ids=["shared passage", "loose copies"],
+)
+def test_the_work_on_a_huge_bucket_grows_with_its_size_and_no_faster(spark, tmp_path, variant):
+    base, shuffled = prose(-1, 100), []
+    for size in (500, 2000):
+        docs = documents(spark, [variant(base, 10 + n) for n in range(size)])
+        with measured(spark, tmp_path) as work:
+            duplicate_classes(docs, Nearness(block_texts=8)).collect()
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[1] < 5 * shuffled[0]
+
+
 def test_odd_rows(spark):
     text = prose(1)
     rows = [
