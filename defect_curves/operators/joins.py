@@ -56,10 +56,9 @@ def skew_safe_join(
     that comes out of a join, so a caller who knows a table that it can't outgrow names that in
     `no_larger_than`. `how` is inner or one of the left joins, and `sizes` is for `salted_join`.
     """
-    measured = lookup if no_larger_than is None else no_larger_than
-    plan = measured._jdf.queryExecution().optimizedPlan()
-    size = int(str(plan.stats().sizeInBytes()))
-    if size <= max(plan.conf().autoBroadcastJoinThreshold(), broadcast_bytes):
+    size = estimated_bytes(lookup if no_larger_than is None else no_larger_than)
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if size <= max(settings.autoBroadcastJoinThreshold(), broadcast_bytes):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how, sizes)
 
@@ -88,3 +87,8 @@ def salted_join(
     spread = with_salt(rows, F.spark_partition_id() % pieces)
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects, which is huge where it can't tell."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from defect_curves.functions.months import month_index
 from defect_curves.functions.status import FINISHED, RUNNING, has_status
-from defect_curves.operators.joins import skew_safe_join
+from defect_curves.operators.joins import estimated_bytes, salted_join, skew_safe_join
 from defect_curves.sources.tables import read_table
 
 # A calendar doesn't grow with the facts. Up to this size, which is many centuries, it is broadcast
 # even where automatic broadcasts are switched off.
 CALENDAR_BYTES = 8 << 20
+# In a project dimension beyond this size, the rows of one key could be too many for one task.
+UNSALTED_PROJECTS_BYTES = 64 << 20
 
 # `F.min` or `F.max`, and the value from the facts or the calendar to take it of.
 Extreme = tuple[Callable[[Column | str], Column], Column | str]
@@ -119,7 +121,11 @@ def roll_up(
     owners = select_present(projects, "project_key", *by)
     copies = owners.groupBy(*owners.columns).agg(F.count("*").alias("copies"))
     total = F.expr("sum(defects * copies) AS defects")
-    return per_key.join(copies, "project_key").groupBy(*by).agg(total, *measures)
+    if estimated_bytes(owners) <= UNSALTED_PROJECTS_BYTES:
+        joined = per_key.join(copies, "project_key")
+    else:
+        joined = salted_join(copies.where("project_key IS NOT NULL"), per_key, "project_key")
+    return joined.groupBy(*by).agg(total, *measures)
 
 
 def select_present(frame: DataFrame, *columns: str) -> DataFrame:

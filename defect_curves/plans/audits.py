@@ -16,7 +16,7 @@ from defect_curves.plans.arrivals import SELECT_POOLED
 from defect_curves.plans.history import WITH_HISTORY, read_history
 from defect_curves.sources.results import save_result
 from defect_curves.sources.tables import read_table
-from defect_curves.sources.workspace import checkpoint, scratch_tables
+from defect_curves.sources.workspace import checkpoint, materialize, table_scope
 
 # Why a fact row doesn't reach the model. The first that applies counts.
 LOSSES = {
@@ -59,8 +59,8 @@ def defect_row_audit(
         "project_key", "finished_rows AS finished", "true AS loses"
     )
     sizes = counted.groupBy("project_key").agg(F.sum("count").alias("count"))
-    with scratch_tables(spark) as keep:
-        losing = keep(losing.distinct())
+    with table_scope(spark):
+        losing = materialize(losing.distinct())
         facts = skew_safe_join(
             dated, losing, "project_key", "left", broadcast_bytes=LOSING_KEYS_BYTES, sizes=sizes
         ).selectExpr(

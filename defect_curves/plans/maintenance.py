@@ -22,7 +22,7 @@ from defect_curves.operators.updates import in_history, latest_updates, merge_up
 from defect_curves.sources.results import save_result
 from defect_curves.sources.stored import KeyedTable
 from defect_curves.sources.tables import read_table
-from defect_curves.sources.workspace import new_folder, scratch_tables
+from defect_curves.sources.workspace import materialize, new_folder, table_scope
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +55,9 @@ def monthly_counts_upsert(
     """
     table = monthly_counts_table(spark, state_dir or new_folder(spark, "monthly-counts"))
     star = Star.read(spark, data_dir).with_defect_columns(load_year=F.year("loaded_at"))
-    with scratch_tables(spark) as keep:
+    with table_scope(spark):
         pending = count_load(_pending_facts(table, star), star.calendar, "load_year")
-        counts = keep(pending, partition_by="load_year")
+        counts = materialize(pending, partition_by="load_year")
         loads = counts.groupBy("load_year").agg(
             F.sum("defects"), F.count("*"), F.collect_set(F.year("month_start"))
         )
@@ -168,9 +168,9 @@ def project_fits_refresh(
     replaced = KeySet(updates, "project_key").select(projects)
     # An earlier refresh may have stored a name from an update that has been overtaken since.
     names = touched_names(replaced, updates if refresh > 1 else latest_updates(updates))
-    with scratch_tables(spark) as keep:
+    with table_scope(spark):
         merged = merge_updates(names.select(projects), updates).drop("action")
-        namesakes = keep(in_history(names.select(merged), statuses))
+        namesakes = materialize(in_history(names.select(merged), statuses))
         their_counts = counts.read(keys=KeySet(namesakes, "project_key"))
         table.upsert(refresh, _fit_each(their_counts, namesakes, bounds), retire=names.rows)
     return table.read()

@@ -3,12 +3,15 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[str | None] = ContextVar("folder of the open table scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -22,7 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(own := tempfile.mkdtemp(prefix="defect-curves-"))
-        _remove_at_exit(spark, own)
+        files, location = file_system(spark, own)
+        files.deleteOnExit(location)
         return context.getCheckpointDir()
     return folder
 
@@ -41,42 +45,40 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table in the shared folder, which lasts until Spark exits."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path, compression="zstd")
-    _remove_at_exit(spark, path)
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute rows once into a table in the shared folder.
+
+    Unlike a checkpoint, a table can be partitioned, is read by column, and has a size by which
+    Spark can decide to broadcast it. It lasts until its `table_scope` ends, or until Spark exits.
+    """
+    spark, scope = rows.sparkSession, _scope.get()
+    path = posixpath.join(scope, uuid.uuid4().hex) if scope else temporary_folder(spark) + "/rows"
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
-    """Give a function that computes a frame into a table which lasts until the block ends.
-
-    Unlike a checkpoint, a table can be partitioned, and has a size by which Spark can decide
-    to broadcast it.
-    """
+def table_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized within a block as soon as it ends."""
     folder = new_folder(spark, "scratch")
-
-    def keep(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        path = posixpath.join(folder, uuid.uuid4().hex)
-        rows.write.parquet(path, partitionBy=partition_by)
-        return spark.read.schema(rows.schema).parquet(path)
-
+    token = _scope.set(folder)
     try:
-        yield keep
+        yield
     finally:
+        _scope.reset(token)
         files, location = file_system(spark, folder)
         files.delete(location, True)
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which lasts until Spark exits."""
+    files, location = file_system(spark, folder := new_folder(spark, "temporary"))
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return folder
+
+
 def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    files, location = file_system(spark, own_folder)
-    files.deleteOnExit(location)

@@ -69,6 +69,7 @@ def no_broadcast(settings, monkeypatch):
     """Plan every join as if its tables were too large to broadcast."""
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr("defect_curves.operators.star.CALENDAR_BYTES", -1)
+    monkeypatch.setattr("defect_curves.operators.star.UNSALTED_PROJECTS_BYTES", -1)
     monkeypatch.setattr("defect_curves.operators.joins.BROADCAST_KEYS", 0)
     monkeypatch.setattr("defect_curves.plans.audits.LOSING_KEYS_BYTES", -1)
     monkeypatch.setattr("defect_curves.sources.stored._BROADCAST_CHANGES_BYTES", -1)
