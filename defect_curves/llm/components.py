@@ -18,11 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That least node has no row itself. Each step merges the links that meet in a task and then
     moves every node up to its grandparent, so long chains halve. The steps end when all
-    components are stars.
+    components are stars. A parent may have any number of children. A node's parents meet in one
+    task, and each step gives it at most one from every batch of links.
     """
     links = links.select("node", "parent")
     while True:
-        together = links.repartition("node").sortWithinPartitions("node")
+        parents = links.groupBy("node").agg(F.collect_set("parent").alias("parent"))
+        together = parents.withColumn("parent", F.explode("parent"))
         stars = materialize(together.mapInArrow(_merge_in_task, "node bigint, parent bigint"))
         stars = stars.withColumn("salt", salt(stars, "node"))
         as_child = stars.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
