@@ -6,9 +6,9 @@
 3. Cells are cut into tiles of bounded size. A task verifies a tile exactly and emits just enough
    links to connect its similar texts, never their pairs.
 4. In a cell of several tiles, the texts outside its largest class are then held against all the
-   cell's texts, again tile by tile, so no candidate is skipped. A huge cell first loses the texts
-   that share too little with other classes to be near any of them. A group of near copies and a
-   passage in countless different texts then both cost in proportion to their size.
+   cell's texts, again tile by tile, so no candidate is skipped. In a huge cell, few are left for
+   that: most share too little with other classes to be near any of them, and most of the others
+   find a partner in the first blocks that they meet.
 """
 
 from collections.abc import Iterator
@@ -89,18 +89,7 @@ def duplicate_classes(docs: DataFrame, near: Nearness = Nearness()) -> DataFrame
     candidates = materialize(found.select(F.col("doc_id").alias("node"), "text"))
 
     links = _verify(_single_blocks(members), candidates, near)
-    classes = connected_components(links.union(copies))
-    most_blocks = members.agg(F.max("blocks")).first()[0] or 0
-    if most_blocks > 1:
-        crowded = members.where("blocks > 1").join(growing(classes), "node", "left")
-        crowded = materialize(crowded.withColumn("label", F.coalesce("parent", "node")))
-        if most_blocks > near.huge_blocks:
-            huge = F.col("blocks") > near.huge_blocks
-            contenders = _contenders(crowded.where(huge), candidates, near)
-            crowded = materialize(crowded.where(~huge).union(contenders))
-        missed = materialize(_verify(_block_pairs(crowded), candidates, near))
-        if not missed.isEmpty():
-            classes = connected_components(classes.union(missed))
+    classes = _across_blocks(members, connected_components(links.union(copies)), candidates, near)
 
     labelled = sketches.join(growing(classes.withColumnRenamed("node", "doc_id")), "doc_id", "left")
     return labelled.select(
@@ -164,6 +153,31 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     return placed.withColumns({"column": F.col("row"), "label": F.col("node")})
 
 
+def _across_blocks(
+    members: DataFrame, classes: DataFrame, texts: DataFrame, near: Nearness
+) -> DataFrame:
+    """The classes once the links between different blocks of a cell are added."""
+
+    def labelled(rows: DataFrame, known: DataFrame) -> DataFrame:
+        joined = rows.select(members.columns).join(growing(known), "node", "left")
+        return materialize(joined.withColumn("label", F.coalesce("parent", "node")))
+
+    def with_links(tiles: DataFrame, known: DataFrame) -> DataFrame:
+        links = materialize(_verify(tiles, texts, near))
+        return known if links.isEmpty() else connected_components(known.union(links))
+
+    most_blocks = members.agg(F.max("blocks")).first()[0] or 0
+    if most_blocks <= 1:
+        return classes
+    crowded = labelled(members.where("blocks > 1"), classes)
+    if most_blocks > near.huge_blocks:
+        huge = F.col("blocks") > near.huge_blocks
+        contenders = materialize(_contenders(crowded.where(huge), texts, near))
+        classes = with_links(_some_block_pairs(contenders, near.huge_blocks), classes)
+        crowded = labelled(crowded.where(~huge).union(contenders), classes)
+    return with_links(_all_block_pairs(crowded), classes)
+
+
 def _contenders(members: DataFrame, texts: DataFrame, near: Nearness) -> DataFrame:
     """The members that may be near a text of another class. None that is gets lost.
 
@@ -197,10 +211,10 @@ def _contenders(members: DataFrame, texts: DataFrame, near: Nearness) -> DataFra
     return compared.where(bound >= least).select(members.columns)
 
 
-def _block_pairs(labelled: DataFrame) -> DataFrame:
-    """Tiles that pair each block of a cell's outsiders with every block of the cell.
+def _split_cells(labelled: DataFrame) -> DataFrame:
+    """Give the members of cells with several classes a `block`, and say if they are `inside`.
 
-    Outsiders fill the first blocks and the largest class the rest. A tile has `row <= column`.
+    The `outer` blocks of a cell come first. Its largest class fills the `inner` ones after them.
     """
     loads = labelled.groupBy("cell", "label").agg(F.sum("load").alias("load"))
     cells = loads.groupBy("cell").agg(
@@ -208,13 +222,35 @@ def _block_pairs(labelled: DataFrame) -> DataFrame:
         F.ceil(F.max("load")).alias("inner"),
         F.ceil(F.sum("load") - F.max("load")).alias("outer"),
     )
-    mixed = skew_safe_join(labelled, materialize(cells.where(F.col("outer") > 0)), "cell")
-
     inside, outer = F.col("label") == F.col("largest"), F.col("outer")
-    own = F.when(inside, outer + _block("inner")).otherwise(_block(outer))
-    partners = F.when(inside, outer).otherwise(outer + F.col("inner"))
-    paired = mixed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
-    return paired.withColumns({"row": F.least(own, "other"), "column": F.greatest(own, "other")})
+    block = F.when(inside, outer + _block("inner")).otherwise(_block(outer))
+    mixed = skew_safe_join(labelled, materialize(cells.where(outer > 0)), "cell")
+    return mixed.withColumns({"inside": inside, "block": block})
+
+
+def _some_block_pairs(labelled: DataFrame, count: int) -> DataFrame:
+    """Tiles that pair each outer block with `count` inner ones, which take turns."""
+    block, outer, inner = map(F.col, ("block", "outer", "inner"))
+    own_turns = F.sequence(block * count, block * count + count - 1)
+    turns = F.when(
+        block - outer < outer * count, F.sequence(block - outer, outer * count - 1, inner)
+    )
+    partners = F.when(F.col("inside"), F.transform(turns, lambda turn: F.floor(turn / count)))
+    partners = partners.otherwise(F.transform(own_turns, lambda turn: outer + turn % inner))
+    return _tiles(_split_cells(labelled), F.array_distinct(partners))
+
+
+def _all_block_pairs(labelled: DataFrame) -> DataFrame:
+    """Tiles that pair each outer block with every block of its cell."""
+    partners = F.col("outer") + F.when(F.col("inside"), 0).otherwise(F.col("inner"))
+    return _tiles(_split_cells(labelled), F.sequence(F.lit(0).cast("long"), partners - 1))
+
+
+def _tiles(members: DataFrame, partners: Column) -> DataFrame:
+    paired = members.withColumn("other", F.explode(partners))
+    return paired.withColumns(
+        {"row": F.least("block", "other"), "column": F.greatest("block", "other")}
+    )
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, near: Nearness) -> DataFrame:
