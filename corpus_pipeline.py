@@ -1,14 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the corpus folder. Its
-result is written as Parquet to the session's shared folder and read again by the next, so a lost
-executor never repeats an earlier stage.
+result is written as Parquet and read again by the next, so neither a lost executor nor a restart
+repeats an earlier stage.
 
 All stages but the last return the columns that they were given, whatever their names. An empty
 table passes through every stage.
 """
 
-from collections.abc import Callable
+import argparse
+import logging
+import posixpath
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,14 @@ from defect_curves.llm.pii import redact_personal_data
 from defect_curves.llm.quality_classifier import score_quality
 from defect_curves.llm.quality_rules import judge_quality
 from defect_curves.llm.queries import PIECE_COLUMNS, corpus_quality_model
-from defect_curves.sources.workspace import materialize
+from defect_curves.session import session_builder
+from defect_curves.sources.results import save_result
+from defect_curves.sources.versions import new_version, newest_first
+from defect_curves.sources.workspace import table_scope, temporary_folder
+
+log = logging.getLogger("defect_curves.corpus_pipeline")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +71,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return placed.withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS, "ids")
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality_rules", filter_by_rules),
     ("quality_classifier", filter_by_classifier),
     ("near_dedup", keep_one_of_each_class),
@@ -70,14 +80,42 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's `documents`, and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the corpus's `documents`, and return the packed pieces.
+
+    Each stage's result stays in `work_dir`, where a later run carries on after the last finished
+    stage. By default that is a temporary folder within the session's shared one.
+    """
+    work_dir = work_dir or temporary_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = posixpath.join(work_dir, name)
+        if not any(newest_first(spark, path)):
+            with table_scope(spark), new_version(spark, path, 0) as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+            log.info("Finished the stage %s in %s.", name, folder)
+        docs = spark.read.parquet(next(newest_first(spark, path)).folder)
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages and save the padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and labels")
+    parser.add_argument("--output", required=True, help="folder of the stages and the sequences")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("defect_curves").setLevel(logging.INFO)
+
+    spark = session_builder().getOrCreate()
+    pieces = run(spark, args.data, posixpath.join(args.output, "stages"))
+    save_result(spark, args.output, "training", sequences=packing.assemble_sequences(pieces))
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, where no result column can replace one of the row's."""
     return for_text_work(docs).select(F.struct("*").alias("document"), "text")
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from defect_curves.operators.joins import estimated_bytes
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -34,5 +36,5 @@ def for_text_work(rows: DataFrame) -> DataFrame:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     cores = spark.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    is_small = estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows

@@ -108,7 +108,7 @@ BASE_RECOGNIZERS = (
         clue="@",
     ),
     _recognizer("ip", r"[0-9]+(?:\.[0-9]+\.[0-9]+\.[0-9]+)?", _is_ipv4, 0.6),
-    _recognizer("card", r"[0-9](?:[\x20-]?[0-9])+", _is_card, 0.7),
+    _recognizer("card", r"[0-9]+(?:[\x20-][0-9]+)*", _is_card, 0.7),
     _recognizer(
         "phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(_digits(value)) <= 15, 0.7
     ),

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from defect_curves.llm import bpe, packing, pii, secret_scan, spans, warc
 from defect_curves.llm.corpus import read_table, read_texts
+from defect_curves.llm.fingerprints import fingerprint
 from defect_curves.llm.licenses import scan_licenses
 from defect_curves.llm.near_duplicates import duplicate_classes
 from defect_curves.llm.quality_classifier import RuleModel, fit_quality_model, score_quality
 from defect_curves.llm.quality_rules import judge_quality
-from defect_curves.sources.workspace import new_folder
+from defect_curves.sources.workspace import temporary_folder
 
 FOLDS = 5
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -84,8 +85,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = N
 
 
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Archive all pages, by default in the shared folder, and list the records as read back."""
-    folder = archive_dir or new_folder(spark, "archive")
+    """Archive all pages, by default only for this session, and list the records as read back."""
+    folder = archive_dir or temporary_folder(spark)
     warc.write_archive(read_texts(spark, data_dir, "pages"), folder)
     return warc.read_archive(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
@@ -96,3 +97,22 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's e-mail and IP addresses, cards, phones and further personal data."""
     found = pii.find_personal_data(read_texts(spark, data_dir))
     return found.select("doc_id", *spans.summary(F.col("spans"), pii.BASE_KINDS))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, for comparing it with others when its text isn't at hand."""
+    return read_texts(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
+JOBS = (
+    token_round_trip,
+    near_duplicate_classes,
+    quality_verdicts,
+    secret_findings,
+    quality_scores,
+    license_findings,
+    packed_pieces,
+    archived_pages,
+    personal_data_findings,
+    document_fingerprints,
+)

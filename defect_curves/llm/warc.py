@@ -135,7 +135,8 @@ def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _bundle_folder(spark: SparkSession, folder: str) -> str:
     """The full URI, so that tasks look in the same file system as Spark does."""
     files, path = file_system(spark, posixpath.join(folder, "bundles"))
-    return files.makeQualified(path).toUri().toASCIIString()
+    uri = files.makeQualified(path).toUri().toASCIIString()
+    return "s3:" + uri.removeprefix("s3a:") if uri.startswith("s3a:") else uri
 
 
 def _tasks(spark: SparkSession) -> int:

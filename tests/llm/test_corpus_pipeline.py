@@ -2,9 +2,11 @@
 
 import struct
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from defect_curves.llm.__main__ import main as run_job
 from defect_curves.llm.corpus import SCHEMAS, read_table
 from defect_curves.sources.workspace import materialize
 from tests.llm.texts import CLASHING, documents, edited, prose, table
@@ -65,3 +67,26 @@ def test_the_sample_loses_its_junk_and_copies(spark, sample_dir, sample_texts):
     }
     assert not kept & bad
     assert len({sample_texts[key] for key in kept}) == len(kept) > 0.65 * len(sample_texts)
+
+
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
+
+    folder = save_corpus(spark, tmp_path, documents(spark, [prose(n) for n in range(30)]), [])
+    stages, folders = corpus_pipeline.STAGES, ["--data", folder, "--output", folder]
+    broken = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    corpus_pipeline.main(folders)
+    sequences = spark.read.parquet(f"{folder}/training/sequences").collect()
+    assert sorted(key for row in sequences for key in row.doc_ids) == list(range(30))
+
+
+def test_one_job_from_the_command_line(spark, tmp_path):
+    folder = save_corpus(spark, tmp_path, documents(spark, ["same", "same", None]), [])
+    run_job(["document_fingerprints", "--data", folder, "--output", folder])
+    rows = spark.read.parquet(f"{folder}/document_fingerprints/rows").orderBy("doc_id").collect()
+    assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint == ""
