@@ -1,14 +1,13 @@
 """Load the older tracker's export into the star, so that every other job reads it too."""
 
 import logging
-import posixpath
 from datetime import datetime, timezone
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defect_curves.operators.joins import skew_safe_join
+from defect_curves.operators.joins import KeySet, skew_safe_join
 from defect_curves.operators.star import CALENDAR_BYTES, Star
 from defect_curves.plans.legacy import check_lines
 from defect_curves.sources.results import result_folder, save_result
@@ -18,13 +17,10 @@ from defect_curves.sources.workspace import file_system, materialize
 log = logging.getLogger(__name__)
 
 RESULT = "legacy_star_load"
-# The table in which a saved star remembers the lines that it holds.
-_LEDGER = "loaded_lines"
-_LINE = ["line_id", "project_name", "event_date"]
-_LEDGER_SCHEMA = (
-    "line_id bigint, project_key bigint, date_key bigint, project_name string, status string, "
-    "event_date date"
-)
+# A loaded fact's description is this and its line number. Its id is a hash of the whole line.
+ORIGIN = "Older tracker's export, line "
+_IDENTITY = ["defect_id", "description"]
+_KEYS = ["project_key", "date_key"]
 
 
 def legacy_star_load(
@@ -39,41 +35,52 @@ def legacy_star_load(
     Every usable line becomes a fact and every name a project of its own, even if the star has one
     of that name. A day takes the least key that means only that day, or else a new calendar row.
     The result's folder is a data folder for the other jobs, and also holds the lines `set_aside`.
-    It can be the `data_dir` of a later load from `export_dir`, which skips the lines it holds.
+    It can be the `data_dir` of a later load from `export_dir`, which skips the lines whose facts it
+    holds. New facts count as loaded now.
     """
     star = Star.read(spark, data_dir)
     lines = materialize(check_lines(read_table(spark, export_dir or data_dir, "legacy_defects")))
-    usable = lines.where("reason IS NULL").withColumn("event_date", F.to_date("event_date"))
-    ledger = _read_ledger(spark, data_dir)
-    pending = usable.select(_LINE).join(ledger, _LINE, "left_anti")
+    usable = lines.where("reason IS NULL").select(
+        "line_id",
+        "project_name",
+        F.to_date("event_date").alias("event_date"),
+        F.xxhash64("line_id", "project_name", "date_text").alias("defect_id"),
+        F.concat(F.lit(ORIGIN), "line_id").alias("description"),
+    )
+    loaded = star.defects.where(F.col("description").startswith(ORIGIN))
+    loaded = materialize(loaded.select(*_IDENTITY, *_KEYS).dropDuplicates(_IDENTITY))
+    pending = usable.join(loaded, _IDENTITY, "left_anti")
 
-    loaded_projects = ledger.select("project_name", "project_key", "status").distinct()
-    projects = _new_keys(pending, loaded_projects, "project_name", "project_key", star)
-    projects = projects.withColumn("status", F.lit(status))
+    known_projects = KeySet(loaded, "project_key").select(star.projects).groupBy("project_name")
+    known_projects = known_projects.agg(F.min("project_key").alias("project_key"))
+    projects = _new_keys(pending, known_projects, "project_name", "project_key", star)
     known_days = materialize(_unambiguous_days(star.calendar))
     days = _new_keys(pending, known_days, "event_date", "date_key", star)
     dated = skew_safe_join(
         pending, known_days.unionByName(days), "event_date", broadcast_bytes=CALENDAR_BYTES
     )
-    keyed = skew_safe_join(dated, loaded_projects.unionByName(projects), "project_name")
-    added = materialize(keyed.select(ledger.columns))
+    added = materialize(skew_safe_join(dated, known_projects.union(projects), "project_name"))
 
     n_lines, n_aside = lines.agg(F.count("*"), F.count("reason")).first()
     n_added = [table.count() for table in (added, projects, days)]
     log.info("Read %d lines and set %d aside.", n_lines, n_aside)
     log.info("Added %d facts, %d projects and %d days.", *n_added)
     if not _same_folder(spark, data_dir, result_folder(spark, output_dir, RESULT)):
+        now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat())
+        facts = added.select(*_IDENTITY, *_KEYS, now.cast("timestamp_ntz").alias("loaded_at"))
+        projects = projects.withColumn("status", F.lit(status))
         enlarged = {
-            "defects.parquet": star.defects.unionByName(_facts(added), allowMissingColumns=True),
+            "defects.parquet": star.defects.unionByName(facts, allowMissingColumns=True),
             "projects.parquet": star.projects.unionByName(projects, allowMissingColumns=True),
             "calendar.parquet": star.calendar.unionByName(days),
-            _LEDGER: ledger.union(added),
             "set_aside": lines.where("reason IS NOT NULL").drop("event_date", "outcome"),
         }
         save_result(spark, output_dir, RESULT, **enlarged)
     elif any(n_added):
         raise ValueError("New lines need an output folder other than the star that is read.")
-    return added.unionByName(ledger.join(usable, _LINE, "left_semi"))
+    return added.unionByName(usable.join(loaded, _IDENTITY)).select(
+        "line_id", *_KEYS, "project_name", F.lit(status).alias("status"), "event_date"
+    )
 
 
 def _unambiguous_days(calendar: DataFrame) -> DataFrame:
@@ -102,18 +109,6 @@ def _new_keys(lines: DataFrame, known: DataFrame, value: str, key: str, star: St
             return keyed
 
 
-def _facts(added: DataFrame) -> DataFrame:
-    now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
-    loaded_at = F.lit(now).cast("timestamp_ntz").alias("loaded_at")
-    return added.select(F.xxhash64(*_LINE).alias("defect_id"), "project_key", "date_key", loaded_at)
-
-
-def _read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    files, location = file_system(spark, path := posixpath.join(data_dir, _LEDGER))
-    reader = spark.read.schema(_LEDGER_SCHEMA)
-    return reader.parquet(path) if files.exists(location) else reader.parquet().limit(0)
-
-
 def _same_folder(spark: SparkSession, *paths: str) -> bool:
     located = (file_system(spark, path) for path in paths)
     return len({files.makeQualified(location).toString() for files, location in located}) == 1
