@@ -54,6 +54,9 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     `vocabulary` is a file on the submitting machine, by default in `$TOKENIZER_DIR`. No special
     tokens are added, but those spelled out in a text get their ids.
+
+    Every row is handled whole and alone, also if repeated, so an empty table stays empty.
+    Other columns pass through, unless a result column has their name.
     """
     codec = _shared_codec(docs, vocabulary)
 

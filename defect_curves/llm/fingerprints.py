@@ -27,7 +27,8 @@ def fingerprint(text: Column | str, k: int = K, s: int = S) -> Column:
     """A text's anchors in Base64. About 2 in k - s + 1 positions are anchors.
 
     A null or empty text has the empty fingerprint. One that is too short to have a syncmer is a
-    single anchor.
+    single anchor. Texts of any length are read whole, and equal texts have equal fingerprints. As
+    a column expression, it leaves all rows and other columns alone.
     """
     if not 0 < s < k <= s + 255:
         raise ValueError("k must exceed s by 1 to 255, and s must be positive.")

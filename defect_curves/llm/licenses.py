@@ -33,6 +33,9 @@ def scan_licenses(
     highest coefficient if that reaches `threshold`. Ties go to the longer template, then to the
     first identifier. Without a match, as for a null or empty text, the first four are null and
     `licenses` is empty.
+
+    Every row is handled whole and alone, also if repeated, so an empty table stays empty.
+    Other columns pass through, unless a result column has their name.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

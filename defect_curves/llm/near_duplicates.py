@@ -67,7 +67,7 @@ def duplicate_classes(docs: DataFrame, near: Nearness = Nearness()) -> DataFrame
     A class holds all documents connected by similarities of at least the threshold, and keeps the
     one with the least id. Null, empty and blank texts are copies of each other. Rows without an id
     are left out, and an id with several texts stands for the one with the least SHA-256. Further
-    columns are ignored.
+    columns are ignored, texts of any length are read whole, and an empty table has no classes.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), text_or_empty().alias("text"), _digest().alias("digest")

@@ -54,7 +54,8 @@ def place_pieces(
     Pieces need `doc_id`, `start` and a `length` from 1 to `capacity`. Lengths are rounded up to
     one of `classes` sizes, which bounds the program and costs about half a size step per piece.
     Pieces of one class are ranked by a hash of id and start, which also mixes the documents.
-    Further columns are stored once and joined back, so ranking moves only numbers.
+    Further columns are stored once and joined back, so ranking moves only numbers. The two results
+    replace columns of their names. Repeated pieces each get a place, and no pieces give no rows.
     """
     grain = -(-capacity // classes)
     units = capacity // grain

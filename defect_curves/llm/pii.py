@@ -139,6 +139,9 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Confirmed base spans are always listed. Others need a score of at least `threshold`, and must
     cover something new. A null or empty text has no spans.
+
+    Every row is handled whole and alone, also if repeated, so an empty table stays empty.
+    Other columns pass through, unless a result column has their name.
     """
 
     def spans_of(text: str) -> list[tuple]:
@@ -150,7 +153,8 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def redact_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Replace each span in `text` by its kind, as in `[EMAIL]`.
 
-    Overlapping spans go together, under the first one's kind. A null text stays null.
+    Overlapping spans go together, under the first one's kind. A null text stays null. All other
+    columns and all rows, repeated ones too, stay as they are.
     """
 
     def redact(text: str | None) -> str | None:

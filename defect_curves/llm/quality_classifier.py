@@ -91,6 +91,9 @@ def score_quality(docs: DataFrame, model: RuleModel, threshold: float = THRESHOL
 
     `predicted` is 1 if the score is at least `threshold`, else 0. Only the text enters the score.
     A null or empty text is scored as one whose statistics are all 0.
+
+    Every row is handled whole and alone, also if repeated, so an empty table stays empty.
+    Other columns pass through, unless a result column has their name.
     """
     scored = with_fields(with_statistics(docs), F.struct(model.probability().alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

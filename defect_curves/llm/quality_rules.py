@@ -117,7 +117,8 @@ def judge_quality(
     A text fails the base test if it has under 50 words, as null and empty ones do, or if over half
     of them lie in repeated phrases. Any other is kept if its posterior reaches `threshold`. Each
     repeat of a row counts in the fit. Texts are measured once, into a table in the shared folder;
-    `keep_text=False` leaves them out of that table and the result.
+    `keep_text=False` leaves them out of that table and the result. Other columns pass through,
+    unless a result column has their name. An empty table stays empty.
     """
     rules = standard_rules() if rules is None else rules
     voted = with_statistics(docs).withColumn("votes", F.array(*rules.values()))

@@ -97,7 +97,7 @@ def scan_secrets(
 
     A null or empty text has no findings. All null owners count as one owner, and likewise all of
     an owner's null repositories. Repeated rows are all returned and add to no count. Further
-    columns are ignored.
+    columns are ignored, texts of any length are read whole, and an empty table stays empty.
     """
     scanned = materialize(
         docs.select(

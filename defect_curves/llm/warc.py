@@ -44,7 +44,8 @@ def write_archive(
     Of rows with equal payloads of at least `min_revisit_bytes`, those with the largest id are
     responses and the others revisit them. A null id ranks below every other, null html is an empty
     payload, and a null url is written as `about:blank`. Repeated rows give repeated records, and
-    further columns are ignored. Frames and bundles are measured before compression.
+    further columns are ignored. No rows give an archive without bundles. Frames and bundles are
+    measured before compression, and a record that is longer than a frame gets one of its own.
     """
     spark = pages.sparkSession
     bundles, index_schema = _bundle_folder(spark, folder), _arrow_schema(INDEX_SCHEMA)
