@@ -7,6 +7,7 @@ each place at most once.
 """
 
 import sys
+from array import array
 from collections.abc import Iterable, Mapping
 
 import ahocorasick
@@ -52,26 +53,30 @@ class BacktrackingEncoder:
     def encode(self, symbols: str) -> list[int]:
         """The tokens that applying all merges in order would leave."""
         # Places count back from the last symbol. The automaton reports longer matches first.
-        longest = dict(reversed(list(self._backwards.iter(symbols[::-1]))))
+        longest = array("i")
+        for place, token in self._backwards.iter(symbols[::-1]):
+            if place == len(longest):
+                longest.append(token)
+        # A place that is given up loses its token. The end of the text, at -1, always has one.
+        longest.append(0)
         size, length, shorter, table = self._size, self._length, self._shorter, self._compatible
-        tokens, dead_ends = [], set()
-        place = len(symbols) - 1
-        token = longest.get(place)
+        tokens, place = [], len(symbols) - 1
+        token = longest[place]
         while place >= 0:
             if token == _NONE:
-                dead_ends.add(place)
+                longest[place] = _NONE
                 place += length[tokens[-1]]
                 token = shorter[tokens.pop()]
                 continue
             after = place - length[token]
-            fits = after not in dead_ends
+            fits = longest[after] != _NONE
             if fits and tokens:
                 fits = table.get(tokens[-1] * size + token)
                 if fits is None:
                     fits = self._note_pair(tokens[-1], token)
             if fits:
                 tokens.append(token)
-                place, token = after, longest.get(after)
+                place, token = after, longest[after]
             else:
                 token = shorter[token]
         return tokens

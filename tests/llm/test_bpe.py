@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import struct
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -40,6 +41,18 @@ def test_awkward_texts(assert_like_library):
         assert_like_library(text)
 
 
+def test_an_unbroken_word_takes_a_few_bytes_per_character(vocabularies):
+    codec = bpe.Codec((vocabularies / bpe.DEFAULT_VOCABULARY).read_text(encoding="utf-8"))
+    word = "a" * 50_000
+    tracemalloc.start()
+    try:
+        codec.encode(pa.array([word]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * len(word)
+
+
 def test_every_pair_of_latin_1_characters(assert_like_library):
     assert_like_library(" ".join(map("".join, itertools.product(map(chr, range(256)), repeat=2))))
 
