@@ -1,9 +1,10 @@
 """Find licences by the Dice coefficient over word bigrams, in built-in Spark functions.
 
 A licence is usually a small part of a document, so templates are compared with its passages: each
-sentence, each line, each run of paragraphs, and the whole text. Sets of sizes a and b have a Dice
-coefficient of at most 2·min(a, b) / (a + b). That rules out most templates first for the document
-and then for each passage, and loses no match. Nothing is shuffled.
+sentence, each line, the whole text, runs of paragraphs, and any stretch that has a template's very
+words. Sets of sizes a and b have a Dice coefficient of at most 2·min(a, b) / (a + b). That rules
+out most templates first for the document and then for each passage, and loses no match. Nothing is
+shuffled.
 """
 
 import json
@@ -17,8 +18,11 @@ from defect_curves.llm.license_templates import Template, standard_templates
 
 THRESHOLD = 0.85
 _ROUNDING = 1e-9
+_SENTENCE_END = r"(?<=[.!?])\s+"
+# Lines without letters or digits end a paragraph, also inside a source comment.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
 _GIVEN = "array<struct<license: string, category: string, text: string>>"
-_PREPARED = "array<struct<license: string, category: string, bigrams: array<bigint>>>"
+_PREPARED = "array<struct<license: string, category: string, text: string, bigrams: array<bigint>>>"
 
 
 def scan_licenses(
@@ -31,14 +35,16 @@ def scan_licenses(
 
     Each passage, of up to `paragraphs` paragraphs or the whole text, matches the template with the
     highest coefficient if that reaches `threshold`. Ties go to the longer template, then to the
-    first identifier. Without a match, as for a null or empty text, the first four are null and
-    `licenses` is empty.
+    first identifier. A notice within a longer sentence is reported in its normalised words. Without
+    a match, as for a null or empty text, the first four are null and `licenses` is empty.
 
     Every row is handled whole and alone, also if repeated, so an empty table stays empty.
     Other columns pass through, unless a result column has their name.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
+    if paragraphs < 1:
+        raise ValueError("A passage must be allowed at least one paragraph.")
     prepared = _prepare(docs.sparkSession, standard_templates() if templates is None else templates)
     if not prepared:
         raise ValueError("Give at least one template of two or more words.")
@@ -63,7 +69,7 @@ def scan_licenses(
                 lambda own: _best_match(passage, own, templates, share),
             )
 
-        scored = F.transform(_passages(text, paragraphs), best)
+        scored = F.transform(_passages(text, templates, paragraphs), best)
         good = F.sort_array(F.filter(scored, lambda match: match["dice"] >= least))
         return F.when(F.size(templates) > 0, good)
 
@@ -82,39 +88,64 @@ def scan_licenses(
 
 def bigrams(text: Column) -> Column:
     """A hash of each two neighbouring words, ignoring case, punctuation and licence's spelling."""
-    normal = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
     def of(words: Column) -> Column:
         rest = F.slice(words, 2, F.size(words))
         return F.transform(rest, lambda word, at: F.xxhash64(words[at], word))
 
-    return let(F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]+"), 0), of)
+    return let(_words(text), of)
+
+
+def _words(text: Column) -> Column:
+    normal = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(normal, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _normalised(text: Column) -> Column:
+    """The words with a space on both sides of each, so that only whole ones are found in it."""
+    return F.concat(F.lit(" "), F.array_join(_words(text), " "), F.lit(" "))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates with their bigrams, made by the same expression as the documents'."""
     given = F.lit(json.dumps([template._asdict() for template in templates]))
     rows = spark.range(1, numPartitions=1).select(F.inline(F.from_json(given, _GIVEN)))
-    rows = rows.withColumn("bigrams", F.array_distinct(bigrams(F.col("text")))).drop("text")
+    text = F.col("text")
+    rows = rows.withColumns({"text": _normalised(text), "bigrams": F.array_distinct(bigrams(text))})
     return [row.asDict() for row in rows.collect() if row.bigrams]
 
 
-def _passages(text: Column, longest_run: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, at: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(longest_run), F.size(paragraphs) - at))
+def _passages(text: Column, templates: Column, longest_run: int) -> Column:
+    # A line break may end a sentence or only wrap it, so both readings are tried.
+    pieces = (F.split(text, border) for border in ("\n", _SENTENCE_END, f"{_SENTENCE_END}|\n"))
+    runs = let(
+        F.array_distinct(F.flatten(templates["bigrams"])),
+        lambda wanted: let(
+            F.split(text, _PARAGRAPH_END), lambda parts: _runs(parts, wanted, longest_run)
+        ),
+    )
+    quoted = let(
+        _normalised(text), lambda whole: F.filter(templates["text"], lambda it: whole.contains(it))
+    )
+    quoted = F.transform(quoted, lambda it: F.trim(it))
+    return F.array_distinct(F.concat(*pieces, runs, quoted, F.array(text)))
+
+
+def _runs(paragraphs: Column, wanted: Column, longest: int) -> Column:
+    """The runs of up to `longest` paragraphs whose first and last one hold a `wanted` bigram."""
+
+    def between(marked: Column) -> Column:
+        def starting_at(is_marked: Column, at: Column) -> Column:
+            lengths = F.filter(
+                F.lit([*range(1, longest + 1)]), lambda n: is_marked & F.get(marked, at + n - 1)
+            )
             return F.transform(
                 lengths, lambda n: F.array_join(F.slice(paragraphs, at + 1, n), "\n")
             )
 
-        return F.flatten(F.transform(paragraphs, starting_at))
+        return F.flatten(F.transform(marked, starting_at))
 
-    # A line without letters or digits ends a paragraph, also inside a source comment.
-    paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*\n")
-    sentences = F.split(text, r"(?<=[.!?])\s+|\n")
-    return F.array_distinct(
-        F.concat(sentences, F.split(text, "\n"), let(paragraphs, runs), F.array(text))
-    )
+    return let(F.transform(paragraphs, lambda it: F.arrays_overlap(bigrams(it), wanted)), between)
 
 
 def _common(own: Column, template: Column) -> Column:

@@ -40,6 +40,28 @@ def test_notices_as_people_write_them(spark):
     assert {(row.license, row.category, row.dice, row.passage) for row in rows[3:]} == {(None,) * 4}
 
 
+def test_notices_that_are_wrapped_or_part_of_a_sentence(spark):
+    wrapped = "The work is licensed under the GNU General\nPublic License, version 3."
+    expected = {
+        "Copyright 2020 Nobody, all rights reserved": ["LicenseRef-All-Rights-Reserved"],
+        "This project is released under the MIT License, see the file for details.": ["MIT"],
+        f"{prose(1, 24)} {wrapped} {prose(2, 24)}": ["GPL-3.0"],
+        "This work is licensed under the Homemade License.": [],
+        "The hall rights reserved for members have lapsed, as all rights do.": [],
+    }
+    rows = by_id(scan_licenses(documents(spark, list(expected))))
+    assert [row.licenses for row in rows] == list(expected.values())
+
+
+def test_a_changed_licence_among_very_many_paragraphs_and_blank_lines(spark):
+    changed = WORDINGS["MIT"].replace("AUTHORS", "WRITERS")
+    filler = "".join(f"paragraph {at}\n\n" for at in range(20_000))
+    spaced = changed.replace("\n\n", "\n" * 500_000)
+    texts = [filler + changed, f"{prose(1)}\n\n{spaced}"]
+    for row in by_id(scan_licenses(documents(spark, texts)).drop("text")):
+        assert row.licenses == ["MIT"] and 0.95 < row.dice < 1
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, threshold):
     draw, words = random.Random(0), [f"w{at}" for at in range(30)]
@@ -50,7 +72,11 @@ def test_size_bounds_lose_no_match(spark, threshold):
 
     templates = [Template(f"L{at}", "any", stretch()) for at in range(8)]
     texts = [stretch() for _ in range(300)]
-    best = [max(dice(text, template.text) for template in templates) for text in texts]
+    texts += [re.sub(r"(w\d?[16]) ", r"\1 and ", text) for text in texts]
+    best = [
+        max(1.0 if f" {it.text} " in f" {text} " else dice(text, it.text) for it in templates)
+        for text in texts
+    ]
     rows = by_id(scan_licenses(documents(spark, texts), templates, threshold))
     assert [row.dice for row in rows] == [value if value >= threshold else None for value in best]
 
