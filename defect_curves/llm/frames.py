@@ -14,6 +14,10 @@ from defect_curves.sources.workspace import materialize
 
 Built = TypeVar("Built")
 
+# Enough to spread one key over thousands of cores. Every task reports the salts that it saw of a
+# key, so with many more salts that report would be as long as the rows themselves.
+MAX_SALTS = 4096
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """A text column in which null reads as the empty text."""
@@ -75,9 +79,9 @@ def growing(rows: DataFrame) -> DataFrame:
 
 
 def salt(rows: DataFrame, spread_by: Column | str) -> Column:
-    """A number that deals the rows of one key out over all shuffle partitions."""
+    """A number that deals the rows of one key out over the shuffle partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(spread_by), F.lit(partitions)).cast("int")
+    return F.pmod(F.xxhash64(spread_by), F.lit(min(partitions, MAX_SALTS))).cast("int")
 
 
 def with_group_values(

@@ -100,11 +100,19 @@ def duplicate_classes(docs: DataFrame, near: Nearness = Nearness()) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, near: Nearness = Nearness()) -> DataFrame:
-    """One row of the kept document of each class, with all its columns. Rows without an id stay."""
+    """One row of the kept document of each class, with all its columns. Rows without an id stay.
+
+    Of rows that share an id, it is one with the text that stood for the id. Their other columns
+    settle a tie, so the result never depends on the order in which rows arrive.
+    """
     dropped = growing(duplicate_classes(docs, near).where("NOT kept").select("doc_id"))
     known = F.col("doc_id").isNotNull()
-    kept = docs.where(known).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return docs.where(~known).unionByName(kept)
+    survivors = docs.where(known).join(dropped, "doc_id", "left_anti")
+    rows = survivors.select("doc_id", F.struct("*").alias("row"), _digest().alias("digest"))
+    order = F.struct("digest", F.isnull("row.text"), F.to_json(F.col("row").dropFields("text")))
+    by_id = rows.withColumn("order", order).groupBy("doc_id")
+    kept = by_id.agg(F.min_by("row", "order").alias("row"))
+    return docs.where(~known).unionByName(kept.select("row.*"))
 
 
 def _digest() -> Column:

@@ -1,5 +1,6 @@
 """Signatures against their definition, and classes against a comparison of all pairs."""
 
+import hashlib
 import itertools
 import math
 import random
@@ -7,9 +8,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from defect_curves.llm import probminhash
 from defect_curves.llm.components import connected_components
+from defect_curves.llm.frames import MAX_SALTS, salt
 from defect_curves.llm.near_duplicates import Nearness, drop_near_duplicates, duplicate_classes
 from defect_curves.llm.queries import near_duplicate_classes
 from tests.llm.texts import by_id, documents, edited, prose, table
@@ -127,6 +130,22 @@ def test_odd_rows(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([5, None, 1, 4])
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_repeated_id_keeps_the_text_that_was_compared(spark, step):
+    texts = prose(1), prose(2)
+    compared, other = sorted(texts, key=lambda text: hashlib.sha256(text.encode()).digest())
+    rows = [("a", 1, other), ("c", 1, compared), ("b", 1, compared), ("a", 2, other)]
+    docs = table(spark, rows[::step], "`site.name` string, doc_id bigint, text string")
+    kept = drop_near_duplicates(docs.withColumn("tags", F.create_map(F.lit("k"), "doc_id")))
+    assert by_id(kept) == [("b", 1, compared, {"k": 1}), ("a", 2, other, {"k": 2})]
+
+
+def test_a_hot_key_has_few_salts_however_many_partitions_there_are(spark, settings):
+    settings("spark.sql.shuffle.partitions", 200_000)
+    rows = spark.range(100_000)
+    assert set(rows.select(salt(rows, "id")).toArrow()[0].to_pylist()) == set(range(MAX_SALTS))
+
+
 def test_components_of_a_chain_and_a_star_spread_over_many_tasks(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     order = random.Random(0).sample(range(120), 120)
