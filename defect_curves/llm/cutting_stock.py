@@ -10,14 +10,31 @@ import numpy as np
 
 _GAP = 1e-7
 _EPSILON = 1e-9
+_TIE = 1e-12
 _MAX_PRICINGS = 300
 _PIVOTS_PER_PRICING = 40
 # Columns are priced this close to the best prices so far, which damps their swings (Wentges, 1997).
 _STEADYING = 0.9
 
 
+def merge_widths(
+    widths: np.ndarray, demand: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A histogram of at most `most` of the ascending widths, in which no item is too narrow.
+
+    Each step rounds up to the next width those items for which that wastes the least room. Common
+    widths therefore stay exact.
+    """
+    demand = demand.copy()
+    while len(widths) > most:
+        cheapest = (demand[:-1] * np.diff(widths)).argmin()
+        demand[cheapest + 1] += demand[cheapest]
+        widths, demand = np.delete(widths, cheapest), np.delete(demand, cheapest)
+    return widths, demand
+
+
 def plan_patterns(
-    widths: np.ndarray, demand: np.ndarray, capacity: int
+    widths: np.ndarray, demand: np.ndarray, capacity: int, slack: float = 0.0
 ) -> list[tuple[np.ndarray, int]]:
     """Patterns and their numbers of bins, which together hold exactly the demanded items.
 
@@ -26,7 +43,7 @@ def plan_patterns(
     """
     if not len(widths):
         return []
-    patterns, uses = solve_relaxation(widths, demand, capacity)
+    patterns, uses = solve_relaxation(widths, demand, capacity, slack)
     left, bins = demand.copy(), np.zeros(len(uses), np.int64)
     for wanted in (np.floor(uses + 1e-3), np.ceil(uses - 1e-3)):
         for at in np.argsort(bins - uses, kind="stable"):
@@ -39,12 +56,12 @@ def plan_patterns(
 
 
 def solve_relaxation(
-    widths: np.ndarray, demand: np.ndarray, capacity: int
+    widths: np.ndarray, demand: np.ndarray, capacity: int, slack: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """One pattern per row and its fractional use, by the revised simplex method.
 
-    Every solution on the way covers the demand. The search ends once it meets a lower bound on
-    the number of bins, or after a fixed number of pricing steps.
+    Every solution on the way covers the demand. The search ends once it is within `slack` bins of
+    a lower bound on their number, or after a fixed number of pricing steps.
     """
     size = len(widths)
     # Slightly uneven demands keep the method from circling among equally good solutions.
@@ -59,7 +76,7 @@ def solve_relaxation(
         offers = best_patterns(widths, steadied, capacity)
         steadied /= (offers @ steadied).max()
         proven = max(proven, steadied, key=demand.dot)
-        if uses.sum() <= (1 + _GAP) * (proven @ demand):
+        if uses.sum() <= (1 + _GAP) * (proven @ demand) + slack:
             break
         for _ in range(_PIVOTS_PER_PRICING):
             entering = offers[(offers @ prices).argmax()]
@@ -83,13 +100,16 @@ def solve_relaxation(
 def best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each of the ascending widths, the dearest pattern that holds it: a knapsack table."""
     worth, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    fitting = np.searchsorted(widths, np.arange(capacity + 1), side="right")
-    for room in range(widths[0], capacity + 1):
-        # Widest first, so that ties give patterns of few items.
-        options = (prices[: fitting[room]] + worth[room - widths[: fitting[room]]])[::-1]
-        best = options.argmax()
-        if options[best] > 0:
-            worth[room], last[room] = options[best], fitting[room] - 1 - best
+    for at, (width, price) in enumerate(zip(widths.tolist(), prices.tolist())):
+        if price <= 0 or price < worth[width] - _TIE:
+            continue
+        # Offering 1, 2, 4, ... items at once allows any number of them. Ties go to the wider item,
+        # which gives patterns of few items.
+        while width <= capacity:
+            offer = worth[:-width] + price
+            last[width:][offer >= worth[width:] - _TIE] = at
+            np.maximum(worth[width:], offer, out=worth[width:])
+            width, price = 2 * width, 2 * price
     patterns, rooms = np.eye(len(widths)), capacity - widths
     while (open_rows := np.flatnonzero(last[rooms] >= 0)).size:
         added = last[rooms[open_rows]]

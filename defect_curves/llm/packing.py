@@ -7,21 +7,26 @@ takes the n-th place that the patterns have for it.
 
 import math
 import struct
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from defect_curves.llm.bpe import ID_BYTES
-from defect_curves.llm.cutting_stock import plan_patterns
+from defect_curves.llm.cutting_stock import merge_widths, plan_patterns
 from defect_curves.llm.frames import growing
 from defect_curves.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-LENGTH_CLASSES = 512
-_SLOT_COLUMNS = ["width", "first_rank", "end_rank", "per_sequence", "first_sequence"]
+LENGTH_CLASSES = 1024
+# A sequence is measured in at most this many units, which bounds the histogram and the knapsack.
+MAX_UNITS = 4096
+# The program is solved until no better plan could save more than this share of the sequences.
+TOLERANCE = 0.0005
+_SLOT_COLUMNS = ["class", "first_rank", "end_rank", "per_sequence", "first_sequence"]
 
 
 def cut_pieces(
@@ -52,33 +57,36 @@ def place_pieces(
     """Add each piece's `sequence_id`, counted from 0, and its gapless `offset` in that sequence.
 
     Pieces need `doc_id`, `start` and a `length` from 1 to `capacity`. Lengths are rounded up to
-    one of `classes` sizes, which bounds the program and costs about half a size step per piece.
+    one of `classes` sizes, which bounds the program. The sizes are closest where most pieces are.
     Pieces of one class are ranked by a hash of id and start, which also mixes the documents.
     Further columns are stored once and joined back, so ranking moves only numbers. The two results
     replace columns of their names. Repeated pieces each get a place, and no pieces give no rows.
     """
-    grain = -(-capacity // classes)
+    grain = -(-capacity // MAX_UNITS)
     units = capacity // grain
-    width = F.when(
+    size = F.when(
         F.col("length").between(1, capacity), F.least(F.ceil(F.col("length") / grain), F.lit(units))
     )
     row = F.monotonically_increasing_id().alias("row")
-    stored = materialize(pieces.select(F.struct("*").alias("piece"), width.alias("width"), row))
-    histogram = dict(stored.groupBy("width").count().collect())
+    stored = materialize(pieces.select(F.struct("*").alias("piece"), size.alias("size"), row))
+    histogram = dict(stored.groupBy("size").count().collect())
     if None in histogram:
         raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
+    sizes, counts = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
+    widths, demand = merge_widths(sizes, counts, classes)
 
+    class_of = _pick(np.searchsorted(widths, np.arange(units + 1)), "size").alias("class")
     mixed = F.xxhash64(F.coalesce("piece.doc_id", "row"), "piece.start")
-    slim = stored.select("row", "width", "piece.length", mixed.alias("order"))
-    ranked = _with_rank(slim, histogram, units)
-    slots = _slots(pieces.sparkSession, histogram, units)
-    slotted = ranked.join(F.broadcast(slots), "width").where(
+    slim = stored.select("row", class_of, "piece.length", mixed.alias("order"))
+    ranked = _with_rank(slim, demand)
+    slots = _slots(pieces.sparkSession, widths, demand, units)
+    slotted = ranked.join(F.broadcast(slots), "class").where(
         "rank >= first_rank AND rank < end_rank"
     )
     placed = slotted.withColumn(
         "sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
     )
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("width"), "rank")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("class"), "rank")
     offset = F.sum("length").over(in_sequence) - F.col("length")
     places = placed.select("row", "sequence_id", offset.alias("offset"))
     others = (name for name in pieces.columns if name.lower() not in ("sequence_id", "offset"))
@@ -109,28 +117,32 @@ def assemble_sequences(
     )
 
 
-def _with_rank(pieces: DataFrame, histogram: dict[int, int], units: int) -> DataFrame:
-    """Number the pieces of each width from 0: those in earlier parts, plus the place in its own.
+def _pick(values: Iterable[int], at: str) -> Column:
+    """The value at the place that a column names. As SQL text, the list takes one JVM call."""
+    return F.expr(f"CAST(array({', '.join(map(str, values))}) AS array<bigint>)[int({at})]")
 
-    A width with n pieces is cut into √n parts, so neither window holds more than about √n rows.
+
+def _with_rank(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
+    """Number the pieces of each class from 0: those in earlier parts, plus the place in its own.
+
+    A class with n pieces is cut into √n parts, so neither window holds more than about √n rows.
     """
-    n_parts = ", ".join(str(math.isqrt(histogram.get(width, 1))) for width in range(units + 1))
-    pieces = pieces.withColumn("part", F.pmod("order", F.expr(f"array({n_parts})[int(width)]")))
-    running = F.sum("count").over(Window.partitionBy("width").orderBy("part"))
-    parts = pieces.groupBy("width", "part").count().withColumn("before", running - F.col("count"))
-    place = F.row_number().over(Window.partitionBy("width", "part").orderBy("order", "row"))
-    counted = pieces.join(growing(parts), ["width", "part"])
+    pieces = pieces.withColumn("part", F.pmod("order", _pick(map(math.isqrt, demand), "class")))
+    running = F.sum("count").over(Window.partitionBy("class").orderBy("part"))
+    parts = pieces.groupBy("class", "part").count().withColumn("before", running - F.col("count"))
+    place = F.row_number().over(Window.partitionBy("class", "part").orderBy("order", "row"))
+    counted = pieces.join(growing(parts), ["class", "part"])
     return counted.withColumn("rank", F.col("before") + place - 1)
 
 
-def _slots(spark: SparkSession, histogram: dict[int, int], units: int) -> DataFrame:
-    """The ranks that each pattern takes of each width. Their number is bounded by the classes."""
-    widths, demand = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
+def _slots(spark: SparkSession, widths: np.ndarray, demand: np.ndarray, units: int) -> DataFrame:
+    """The ranks that each pattern takes of each class. Their number is bounded by the classes."""
+    slack = max(0.5, TOLERANCE * (widths @ demand) / units)
     slots, taken, sequence = [], np.zeros_like(demand), 0
-    for pattern, count in plan_patterns(widths, demand, units):
+    for pattern, count in plan_patterns(widths, demand, units, slack):
         for at in np.flatnonzero(pattern):
             end = taken[at] + count * pattern[at]
-            slots.append((widths[at], taken[at], end, pattern[at], sequence))
+            slots.append((at, taken[at], end, pattern[at], sequence))
             taken[at] = end
         sequence += count
     columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
