@@ -22,6 +22,9 @@ _SPANS = "array<struct<kind: string, start: int, end: int, base: boolean, score:
 _DIGIT, _LETTERS = re.compile("[0-9]"), re.compile(r"[^\W\d_]+")
 # The check letters of a Spanish identity number, by its remainder modulo 23.
 _DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+# Latin, Greek and Cyrillic letters. In a script without spaces, an address would have no ends.
+_NAME = r"\w\u00c0-\u052f"
+_IBAN_START, _IBAN_GROUP = r"[A-Z]{2}\d\d", r"(?: ?[A-Z\d]{4})"
 
 # Words that announce each kind of data in English, French, German and Spanish.
 CONTEXT_WORDS = {
@@ -114,10 +117,30 @@ BASE_RECOGNIZERS = (
     ),
 )
 FURTHER_RECOGNIZERS = (
-    _recognizer("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b", _is_iban, 0.8),
+    _recognizer(
+        "email",
+        rf"(?<![{_NAME}.%+-])[{_NAME}.%+-]+@[{_NAME}-]+(?:\.[{_NAME}-]+)+",
+        lambda value: not value.isascii(),
+        0.9,
+        clue="@",
+    ),
+    _recognizer(
+        "email",
+        r"(?<![\w.%+-])[\w.%+-]+ ?[\[(]at[\])] ?[\w-]+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]+)+",
+        bool,
+        0.7,
+        clue=r"at[\])]",
+    ),
+    # An IBAN that ends with a full group may be followed by what looks like one more, such as
+    # "EUR". So each number of full groups is proposed too, and the checksum picks among them.
+    *(
+        _recognizer("iban", rf"\b{_IBAN_START}{_IBAN_GROUP}{rest}\b", _is_iban, 0.8, _IBAN_START)
+        for rest in (r"{2,7}(?: ?[A-Z\d]{1,3})?", "{7}", "{6}", "{5}", "{4}", "{3}")
+    ),
     # Cards and phones in their usual grouping, which the base patterns lose next to other numbers.
     _recognizer("card", r"\b\d{15,16}\b", _is_card, 0.6),
     _recognizer("card", r"(?<![\w.-])\d{4}([ -])\d{4}\1\d{4}\1\d{4}\b", _is_card, 0.6),
+    _recognizer("card", r"(?<![\w.-])3[47]\d\d([ -])\d{6}\1\d{5}\b", _is_card, 0.6),
     _recognizer("card", r"\b4\d{12}\b", lambda value: _is_card(value, 13), 0.3),
     _recognizer("phone", r"(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}[ .-]\d{4}\b", bool, 0.6),
     _recognizer("phone", r"\b(?:\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ ./-]?\d){7,10})\b", bool, 0.3),
@@ -157,16 +180,16 @@ def redact_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     columns and all rows, repeated ones too, stay as they are.
     """
 
-    def redact(text: str | None) -> str | None:
+    def redact(text: str) -> str | None:
         parts, done = [], 0
-        for kind, start, end, _, _ in find_spans(text or "", threshold):
+        for kind, start, end, _, _ in find_spans(text, threshold):
             if start >= done:
                 parts += text[done:start], f"[{kind.upper()}]"
             done = max(done, end)
         return "".join(parts) + text[done:] if parts else None
 
     # Only changed texts come back from Python.
-    return docs.withColumn("text", F.coalesce(per_row(redact, "string")("text"), "text"))
+    return docs.withColumn("text", F.coalesce(per_row(redact, "string")(text_or_empty()), "text"))
 
 
 def find_spans(text: str, threshold: float = THRESHOLD) -> list[tuple[str, int, int, bool, float]]:
