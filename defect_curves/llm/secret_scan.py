@@ -48,7 +48,7 @@ FURTHER_DETECTORS = (
     Detector(
         "private_key",
         re.compile(
-            r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]+-{5}"
+            r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]+-{5}"
         ),
         40,
     ),
@@ -63,6 +63,26 @@ FURTHER_DETECTORS = (
         24,
         ("_", "-", "aiza"),
     ),
+    # Between quotes, a password may hold any punctuation, and its name may go on.
+    Detector(
+        "quoted",
+        re.compile(
+            r"""(?:pass|pwd|secret|token|credential|(?:api|access)[_-]?key)[\w-]{0,24}["']?"""
+            r"""\x20*(?::=?|=>?)\x20*["']([^\s"']+)(?=["'])""",
+            re.ASCII | re.IGNORECASE,
+        ),
+        10,
+        ("=", ":"),
+    ),
+    Detector(
+        "authorization",
+        re.compile(
+            r"""authorization["']?\x20*[:=]\x20*["']?(?:basic|bearer)\x20+([\w+/.~=-]+)""",
+            re.ASCII | re.IGNORECASE,
+        ),
+        12,
+        ("authorization",),
+    ),
     Detector("random", re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}"), 24, tuple("0123456789")),
 )
 BASE_KINDS = tuple(detector.kind for detector in BASE_DETECTORS)
@@ -72,6 +92,8 @@ _PLACEHOLDER = re.compile(
     r"example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx|0000000|1234567|abcdefg",
     re.IGNORECASE,
 )
+# A key is the same however its lines are broken, also by the escapes of a JSON string.
+_LAYOUT = re.compile(r"\s|\\[nr]")
 _CHARACTER_RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _CANDIDATES = (
     "array<struct<kind: string, start: int, end: int, base: boolean, "
@@ -148,7 +170,7 @@ def find_candidates(text: str) -> list[tuple[str, int, int, bool, bytes, bool]]:
                 continue
             random = looks_random(value)
             if random or kind != "random":
-                digest = hashlib.sha256("".join(value.split()).encode()).digest()[:16]
+                digest = hashlib.sha256(_LAYOUT.sub("", value).encode()).digest()[:16]
                 found.append((kind, start, end, base, digest, random))
                 covered[start:end] = b"\1" * (end - start)
     return sorted(found, key=lambda candidate: candidate[1])

@@ -1,6 +1,7 @@
 """Base matches against their plain definition, and verdicts by ownership."""
 
 import hashlib
+import json
 import re
 
 from hypothesis import given, settings
@@ -44,6 +45,18 @@ def test_further_detectors():
     ) == []
 
 
+def test_passwords_with_punctuation_and_request_headers():
+    text = f"""DB_PASS = "Xk9!mQ2#vL8@pR4z" 'pwd': '${{DB_PASSWORD}}' Authorization: Basic {OWN}"""
+    found = [(kind, random) for kind, *_, random in find_candidates(text)]
+    assert found == [("quoted", True), ("quoted", False), ("authorization", True)]
+
+
+def test_a_key_in_a_json_string_is_the_same_value():
+    key = f"-----BEGIN PRIVATE KEY-----\n{OWN * 2}\n{COPIED}\n-----END PRIVATE KEY-----"
+    plain, escaped = find_candidates(f"{key} {json.dumps(key)}")
+    assert plain[0] == escaped[0] == "private_key" and plain[4] == escaped[4]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     rows = [(at, f'token = "{COPIED}"', f"owner{at % 3}") for at in range(30)]
     rows += [(at, f"😀 password: {OWN}", "careless") for at in range(30, 60)]
