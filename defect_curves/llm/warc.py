@@ -15,15 +15,16 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from defect_curves.llm.frames import text_or_empty, with_group_values
+from defect_curves.llm.frames import growing, text_or_empty, with_group_values
 from defect_curves.llm.seekable import FrameReader, FrameWriter
 from defect_curves.llm.warc_records import RECORD_SCHEMA, format_record, parse_records
-from defect_curves.sources.workspace import file_system
+from defect_curves.operators.joins import salted_join
+from defect_curves.sources.workspace import file_system, materialize
 
 INDEX_SCHEMA = (
     "record_id string, page_id bigint, bundle string, frame int, offset bigint, length bigint"
@@ -111,12 +112,41 @@ def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
     return places.sortWithinPartitions("bundle", "frame").mapInArrow(read_frames, RECORD_SCHEMA)
 
 
+def find_records(wanted: DataFrame, folder: str, key: str = "record_id") -> DataFrame:
+    """The records whose `key`, `record_id` or `page_id`, occurs in `wanted`.
+
+    Null and unknown keys find nothing, and a key that is asked for twice counts once.
+    """
+    keys = growing(wanted.select(key).distinct())
+    index = read_index(wanted.sparkSession, folder)
+    return fetch_records(index.join(keys, key, "left_semi"), folder)
+
+
+def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The `page_id`, `url` and `html` of every record, a revisit's html being its response's.
+
+    Only payloads that are revisited are shuffled, and the revisits of one are spread over tasks.
+    """
+    records = read_archive(spark, folder)
+
+    def original(page_id: str) -> Column:
+        return F.concat_ws(":", page_id, "payload_digest").alias("original")
+
+    revisits = records.where("record_type = 'revisit'")
+    revisits = materialize(revisits.select("page_id", "url", "refers_to", original("refers_to")))
+    revisited = find_records(revisits.selectExpr("refers_to AS page_id"), folder, "page_id")
+    payloads = revisited.select(original("page_id"), "payload").dropDuplicates(["original"])
+    resolved = salted_join(revisits, payloads, "original")
+    page = ["page_id", "url", F.col("payload").cast("string").alias("html")]
+    return records.where("record_type = 'response'").select(page).union(resolved.select(page))
+
+
 def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Only hashes are aggregated. SHA-256 decides, since different payloads can share a SHA-1."""
-    payload = text_or_empty("html").cast("binary")
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     hashed = pages.select(
         F.col("page_id").cast("long"),
-        "url",
+        text_or_empty("url").alias("url"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )

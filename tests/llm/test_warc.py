@@ -13,7 +13,13 @@ import zstandard
 from defect_curves.llm.corpus import SCHEMAS
 from defect_curves.llm.queries import archived_pages
 from defect_curves.llm.seekable import FrameReader, FrameWriter
-from defect_curves.llm.warc import fetch_records, read_archive, write_archive
+from defect_curves.llm.warc import (
+    fetch_records,
+    find_records,
+    read_archive,
+    restore_pages,
+    write_archive,
+)
 from defect_curves.llm.warc_records import format_record, parse_records
 from tests.llm.texts import prose, table
 
@@ -71,6 +77,23 @@ def test_bundles_frames_and_random_access(spark, tmp_path):
     assert read_archive(spark, str(tmp_path)).count() == 300
 
 
+@pytest.mark.parametrize("pages", [[*PAGES, (9, None, "other"), (8, None, "other")], []])
+def test_every_page_can_be_restored(spark, tmp_path, pages):
+    write_archive(table(spark, pages, SCHEMAS["pages"]), str(tmp_path))
+    restored = restore_pages(spark, str(tmp_path)).collect()
+    assert Counter((row.page_id, row.html) for row in restored) == Counter(
+        (page_id, html or "") for page_id, _, html in pages
+    )
+
+
+def test_a_record_is_found_by_its_identifier(spark, tmp_path):
+    index = write_archive(table(spark, PAGES, SCHEMAS["pages"]), str(tmp_path))
+    known = index.where("page_id = 5").first().record_id
+    wanted = table(spark, [(known,), (known,), ("unknown",), (None,)], "record_id string")
+    (found,) = find_records(wanted, str(tmp_path)).collect()
+    assert (found.record_id, found.payload.decode()) == (known, TRICKY_HTML)
+
+
 def test_the_seek_table_lets_a_reader_pass_a_damaged_frame():
     sink = io.BytesIO()
     writer = FrameWriter(sink, frame_bytes=8, level=3)
