@@ -3,6 +3,7 @@
 Unless its docstring says otherwise, an operator treats odd input like this:
 
 - A null text is an empty text, and texts of any length are processed whole.
+- Bytes of a text that aren't valid UTF-8 are read as the replacement character, U+FFFD.
 - Every input row gives one output row, also if it is repeated or has no `doc_id`.
 - Further columns pass through, and a result column replaces an input column of the same name.
 - An empty table gives an empty result with the usual columns.

@@ -20,8 +20,11 @@ MAX_SALTS = 4096
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
-    """A text column in which null reads as the empty text."""
-    return F.coalesce(text, F.lit(""))
+    """A text column in which null reads as the empty text, and bytes that aren't UTF-8 as U+FFFD.
+
+    Parquet and Spark let such bytes through, but Python would refuse the whole batch.
+    """
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

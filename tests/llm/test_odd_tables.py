@@ -8,7 +8,7 @@ from defect_curves.llm.corpus import SCHEMAS
 from defect_curves.llm.fingerprints import fingerprint
 from defect_curves.llm.licenses import scan_licenses
 from defect_curves.llm.near_duplicates import duplicate_classes
-from defect_curves.llm.pii import find_personal_data
+from defect_curves.llm.pii import find_personal_data, redact_personal_data
 from defect_curves.llm.quality_classifier import RuleModel, fit_quality_model, score_quality
 from defect_curves.llm.quality_rules import judge_quality
 from defect_curves.llm.secret_scan import scan_secrets
@@ -66,6 +66,20 @@ def test_odd_rows_clashing_columns_and_no_rows(spark, name):
     assert empty.dtypes == plain.dtypes and empty.collect() == []
 
 
+@pytest.mark.parametrize("operator", [*OPERATORS.values(), redact_personal_data])
+def test_bytes_that_are_no_utf8_read_as_replacement_characters(spark, operator):
+    def result(inserted: bytes) -> list:
+        # Deliberately corrupted text, made up for the test.
+        rows = table(spark, [(1, b"caf" + inserted + b" a@example.org")], "doc_id long, raw binary")
+        docs = rows.selectExpr("doc_id", "string(raw) AS text", "string(raw) AS source")
+        # Archives keep a payload's bytes as they are.
+        kept_raw = ["source", "payload", "payload_bytes", "payload_digest", "record_id"]
+        kept_raw += [] if operator is redact_personal_data else ["text"]
+        return operator(docs).drop(*kept_raw).collect()
+
+    assert result(b"\xe9") == result("\ufffd".encode())
+
+
 def test_native_operators_plan_no_python_and_no_shuffle(spark):
     docs = documents(spark, ["text"])
     for rows in (with_statistics(docs), scan_licenses(docs), score_quality(docs, RuleModel(0.0))):
