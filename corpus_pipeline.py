@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from defect_curves.llm import bpe, packing
-from defect_curves.llm.corpus import for_text_work, read_table
+from defect_curves.llm.corpus import for_text_work, read_table, tables_version
 from defect_curves.llm.near_duplicates import drop_near_duplicates
 from defect_curves.llm.pii import redact_personal_data
 from defect_curves.llm.quality_classifier import score_quality
@@ -83,10 +83,14 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the corpus's `documents`, and return the packed pieces.
 
-    Each stage's result stays in `work_dir`, where a later run carries on after the last finished
-    stage. By default that is a temporary folder within the session's shared one.
+    Each stage's result stays in `work_dir`, where a later run on the same files carries on after
+    the last finished stage. If the documents or labels have changed, it starts afresh. By default
+    the results lie in a temporary folder within the session's shared one.
     """
-    work_dir = work_dir or temporary_folder(spark)
+    if work_dir is None:
+        work_dir = temporary_folder(spark)
+    else:
+        work_dir = posixpath.join(work_dir, tables_version(spark, sf_dir, "documents", "labels"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = posixpath.join(work_dir, name)

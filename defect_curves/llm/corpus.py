@@ -3,6 +3,7 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from defect_curves.operators.joins import estimated_bytes
 
@@ -18,7 +19,15 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def tables_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short name that changes when a file of these tables is added, removed or rewritten."""
+    paths = [_path(data_dir, name) for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    marks = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.coalesce(marks, F.lit(0)))).first()[0]
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -38,3 +47,7 @@ def for_text_work(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     is_small = estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
     return rows.repartition(cores) if is_small else rows
+
+
+def _path(data_dir: str, name: str) -> str:
+    return posixpath.join(data_dir, f"{name}.parquet")

@@ -85,6 +85,14 @@ def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path,
     assert sorted(key for row in sequences for key in row.doc_ids) == list(range(30))
 
 
+def test_a_grown_corpus_is_not_answered_from_the_last_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pii", corpus_pipeline.redact)])
+    folder = save_corpus(spark, tmp_path, documents(spark, ["one"]), [])
+    assert corpus_pipeline.run(spark, folder, f"{folder}/work").count() == 1
+    documents(spark, ["two"], [1]).write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert corpus_pipeline.run(spark, folder, f"{folder}/work").count() == 2
+
+
 def test_one_job_from_the_command_line(spark, tmp_path):
     folder = save_corpus(spark, tmp_path, documents(spark, ["same", "same", None]), [])
     run_job(["document_fingerprints", "--data", folder, "--output", folder])
