@@ -2,7 +2,6 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -38,7 +37,8 @@ class FinishedDefectFeed(StreamJob):
         )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        star = replace(self.star, defects=rows)
+        owners = KeySet(rows, "project_key").select(self.star.projects)
+        star = Star(rows, owners, self.star.calendar)
         self.table.append(batch, star.rows("defect_id", "project_name", "event_date", "loaded_at"))
 
     def result(self) -> DataFrame:

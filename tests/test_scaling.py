@@ -13,7 +13,11 @@ from defect_curves.operators.star import Star
 from defect_curves.plans import arrivals, audits, fits, history, maintenance, validation
 from defect_curves.sources.tables import read_table, stream_table
 from defect_curves.streaming.closures import ClosureRefitStream
-from defect_curves.streaming.defects import PooledSeriesStream, RunningFitsStream
+from defect_curves.streaming.defects import (
+    FinishedDefectFeed,
+    PooledSeriesStream,
+    RunningFitsStream,
+)
 from defect_curves.streaming.forecast import ForecastReportStream
 from tests import made_up
 from tests.compare import assert_rows
@@ -155,6 +159,17 @@ def test_a_batch_of_one_row_shuffles_little_of_the_state(spark, tmp_path, settin
     assert 0 < work.rows_shuffled < 0.05 * len(MANY["projects"])
 
 
+def test_feeding_one_defect_shuffles_few_of_the_projects(spark, tmp_path, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    star = Star.read(spark, made_up.write_tables(tmp_path / "all", **MANY))
+    one = made_up.write_tables(tmp_path / "one", defects=MANY["defects"][:1])
+    feed = FinishedDefectFeed(star, str(tmp_path / "state"))
+    with measured(spark, tmp_path) as work:
+        feed.apply_batch(read_table(spark, one, "defects"), 0)
+    assert feed.result().count() == 1
+    assert 0 < work.rows_shuffled < 0.05 * len(MANY["projects"])
+
+
 def test_a_load_of_one_row_shuffles_little_of_the_stored_counts(spark, tmp_path, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     state_dir, late = str(tmp_path), (*MANY["defects"][0][:-1], datetime(2016, 1, 1))
