@@ -1,7 +1,6 @@
 """Load the older tracker's export into the star, so that every other job reads it too."""
 
 import logging
-from datetime import datetime, timezone
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ def legacy_star_load(
     output_dir: str | None = None,
     export_dir: str | None = None,
     status: str = "Terminado",
+    loaded_at: str | None = None,
 ) -> DataFrame:
     """Save the star enlarged by the export, and return each usable line with its keys.
 
@@ -36,7 +36,8 @@ def legacy_star_load(
     of that name. A day takes the least key that means only that day, or else a new calendar row.
     The result's folder is a data folder for the other jobs, and also holds the lines `set_aside`.
     It can be the `data_dir` of a later load from `export_dir`, which skips the lines whose facts it
-    holds. New facts count as loaded now.
+    holds. New facts are stamped `loaded_at`. So that reruns agree, that is by default the star's
+    latest load, or in a star without facts their own day.
     """
     star = Star.read(spark, data_dir)
     lines = materialize(check_lines(read_table(spark, export_dir or data_dir, "legacy_defects")))
@@ -66,8 +67,9 @@ def legacy_star_load(
     log.info("Read %d lines and set %d aside.", n_lines, n_aside)
     log.info("Added %d facts, %d projects and %d days.", *n_added)
     if not _same_folder(spark, data_dir, result_folder(spark, output_dir, RESULT)):
-        now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat())
-        facts = added.select(*_IDENTITY, *_KEYS, now.cast("timestamp_ntz").alias("loaded_at"))
+        latest = star.defects.agg(F.max("loaded_at")).scalar()
+        stamps = (it.cast("timestamp_ntz") for it in (F.lit(loaded_at), latest, added.event_date))
+        facts = added.select(*_IDENTITY, *_KEYS, F.coalesce(*stamps).alias("loaded_at"))
         projects = projects.withColumn("status", F.lit(status))
         enlarged = {
             "defects.parquet": star.defects.unionByName(facts, allowMissingColumns=True),

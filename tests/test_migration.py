@@ -58,8 +58,10 @@ def test_keys_avoid_orphans_and_days_take_the_least_unambiguous_key(spark, tmp_p
 def test_loading_again_adds_nothing_twice(spark, odd_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "defect_curves")
     first = legacy_star_load(spark, odd_dir, f"{tmp_path}/a").collect()
-    assert_rows(legacy_star_load(spark, odd_dir, f"{tmp_path}/a"), first)
     saved = f"{tmp_path}/a/{RESULT}"
+    first_facts = Counter(Star.read(spark, saved).defects.collect())
+    assert_rows(legacy_star_load(spark, odd_dir, f"{tmp_path}/a"), first)
+    assert Counter(Star.read(spark, saved).defects.collect()) == first_facts
     assert_rows(legacy_star_load(spark, saved, f"{tmp_path}/a", odd_dir), first)
     assert "Added 0 facts, 0 projects and 0 days." in caplog.text
 
