@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2000 partitions Spark averages block sizes, which hides hot keys from its skew joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Unattended jobs open no web page. Spark's event log holds the same figures.
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column slows down the building of each batch's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
