@@ -9,6 +9,7 @@ from defect_curves.functions.curve import expected_between
 from defect_curves.functions.status import FINISHED
 from defect_curves.operators.diagnostics import error_dips, goodness, residuals, standard_errors
 from defect_curves.operators.fitting import ANY_SCALE, UNCAPPED, best_curves, fit_curves, fit_scale
+from defect_curves.operators.growth import compare_growth_models
 from defect_curves.operators.resampling import resample_projects
 from defect_curves.operators.series import (
     align,
@@ -43,6 +44,17 @@ def project_fit_quality(
     return scored.select("project_name", "rmse", "r_squared", "peak_month", "peak_defects")
 
 
+def growth_model_comparison(
+    spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
+) -> DataFrame:
+    """Each project of three months or more under the Rayleigh curve and its two classic rivals.
+
+    It shows which shape the counts support, and how much the estimated total depends on that.
+    """
+    series = project_series(read_history(spark, data_dir, statuses)).where("max_month >= 3")
+    return compare_growth_models(series, "project_name")
+
+
 def project_rival_minima(
     spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
 ) -> DataFrame:
