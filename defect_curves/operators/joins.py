@@ -1,5 +1,7 @@
 """Joins for rows of which one key, or null, may hold a large share."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,29 +17,41 @@ class KeySet:
     """The non-null keys that a batch touches, for cutting tables down before any shuffle.
 
     A few keys are pushed into the scan, which then skips most of a table that is sorted by them.
-    More are broadcast, and beyond `BROADCAST_KEYS` they are joined with salted keys. A caller who
-    has counted the rows spares the look at them by giving `n_rows`.
+    More are broadcast. Beyond `BROADCAST_KEYS` the set is no longer `small`: selecting then
+    shuffles the whole table, with its hot keys salted. A caller who has counted the rows spares
+    the look at them by giving `n_rows`.
     """
 
     def __init__(self, rows: DataFrame, key: str, n_rows: int | None = None) -> None:
-        self._key, self._listed, self._small = key, None, True
-        self.rows = rows.select(key).dropna()
+        self._key, self._listed, self.small = key, None, True
+        self._rows = rows.select(key).dropna()
         if n_rows is not None and LISTED_KEYS < n_rows <= BROADCAST_KEYS:
             return
-        first = self.rows.distinct().limit(BROADCAST_KEYS + 1).toArrow()
+        first = self._rows.distinct().limit(BROADCAST_KEYS + 1).toArrow()
         if len(first) > BROADCAST_KEYS:
-            self.rows, self._small = checkpoint(self.rows.distinct()), False
+            self.small = False
         else:
-            self.rows = rows.sparkSession.createDataFrame(first)
+            self._rows = rows.sparkSession.createDataFrame(first)
             self._listed = first[key].to_pylist() if len(first) <= LISTED_KEYS else None
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The keys. A large set is computed once, when it is first needed."""
+        return self._rows if self.small else checkpoint(self._rows.distinct())
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
         if self._listed is not None:
             return rows.where(F.col(self._key).isin(self._listed))
-        if self._small:
+        if self.small:
             return rows.join(F.broadcast(self.rows), self._key, "left_semi").select(rows.columns)
-        return salted_join(rows, self.rows, self._key, "left_semi").select(rows.columns)
+        keyed = rows.where(F.isnotnull(self._key))
+        # Left in the plan, this search would hold `rows` four more times in each nested selection.
+        found = _hot_keys(keyed.groupBy(self._key).count(), self._key).toArrow()
+        if not len(found):
+            return keyed.join(self.rows, self._key, "left_semi").select(rows.columns)
+        hot = rows.sparkSession.createDataFrame(found)
+        return _join_in_pieces(keyed, self.rows, self._key, "left_semi", hot).select(rows.columns)
 
 
 def skew_safe_join(
@@ -72,12 +86,21 @@ def salted_join(
     keys however large the data is, so the list of them is safe to broadcast. Finding them takes
     a pass over `rows`, unless the caller gives their `sizes`: a `count` for each key.
     """
-    slots = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(key).count() if sizes is None else sizes
+    return _join_in_pieces(rows, lookup, key, how, _hot_keys(sizes, key))
+
+
+def _hot_keys(sizes: DataFrame, key: str) -> DataFrame:
+    """Each `_hot_key`, with the number of `_pieces` to cut it into."""
+    slots = _PIECES_PER_PARTITION * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = sizes.select(F.col(key).alias("_hot_key"), "count")
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    hot = sizes.select("_hot_key", F.ceil(share * slots).alias("_pieces")).where("_pieces > 1")
+    return sizes.select("_hot_key", F.ceil(share * slots).alias("_pieces")).where("_pieces > 1")
+
 
+def _join_in_pieces(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: DataFrame
+) -> DataFrame:
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return marked.select(*side.columns, salt.alias("_salt"))

@@ -15,6 +15,7 @@ from defect_curves.operators.updates import in_history, latest_updates, touched_
 from defect_curves.plans.maintenance import key_months_table
 from defect_curves.sources.stored import KeyedTable, StoredTable
 from defect_curves.sources.tables import SCHEMAS
+from defect_curves.sources.workspace import materialize, table_scope
 from defect_curves.streaming.job import StreamJob
 
 _FIT_SCHEMA = f"projects bigint, {SERIES_SCHEMA}, sigma double, scale double, fit_status string"
@@ -27,6 +28,9 @@ class LivePoolJob(StreamJob):
     back as they are. Only their rows get past the scans of the stored tables. Project rows keep
     the time of their update, so an older one can't displace them later. Version 0 of each table
     is the star as given, and batch n makes version n + 1.
+
+    If a batch touches too many projects to broadcast, picking them out would shuffle the stored
+    tables several times over. The pool is then added up afresh from the stored counts, in one pass.
     """
 
     def __init__(
@@ -55,35 +59,61 @@ class LivePoolJob(StreamJob):
 
     def _update_projects(self, version: int, updates: DataFrame, keys: KeySet) -> None:
         """Apply updates, and refit for the `keys` whose rows or counts this version changes."""
-        earlier = keys.select(self.projects.read_with_replaced(before=version))
+        stored = self.projects.read_with_replaced(before=version)
+        earlier = keys.select(stored) if keys.small else stored
         rivals = updates.withColumn("is_new", F.lit(True)).unionByName(
             earlier.withColumn("is_new", F.lit(False))
         )
         self.projects.upsert(version, latest_updates(rivals).where("is_new"))
 
+        changes = self._changes(version, earlier, updates) if keys.small else None
+        if changes is None:
+            self._refit_all(version)
+        else:
+            self._refit(version, changes)
+
+    def _changes(self, version: int, earlier: DataFrame, updates: DataFrame) -> DataFrame | None:
+        """The months that leave and enter the pool, or None if too many projects are touched."""
         # A name that a key once had may be among these. Its months leave and come back unchanged.
         names = touched_names(*(in_history(rows, self.statuses) for rows in (earlier, updates)))
+        if not names.small:
+            return None
         ever = self.projects.read_with_replaced(before=version).unionByName(updates)
         namesakes = KeySet(names.select(ever), "project_key")
+        if not namesakes.small:
+            return None
 
         def monthly(before: int, sign: int) -> DataFrame:
             projects = names.select(self.projects.read(before, namesakes))
             return self._monthly(self.counts.read(before, namesakes), projects, sign)
 
-        self._refit(version, monthly(version, -1).union(monthly(version + 1, 1)))
+        return monthly(version, -1).union(monthly(version + 1, 1))
+
+    def _refit_all(self, version: int) -> None:
+        """Pool all projects as this version leaves them."""
+        history = in_history(self.projects.read(version + 1), self.statuses)
+        with table_scope(self.spark):
+            # Rolling up may read the projects several times, and needs to know their size.
+            projects = materialize(history.select("project_key", "project_name", "status"))
+            monthly = self._monthly(self.counts.read(version + 1), projects, sign=1)
+            self._refit(version, monthly, afresh=True)
 
     def _monthly(self, counts: DataFrame, projects: DataFrame, sign: int) -> DataFrame:
         history = in_history(projects, self.statuses)
         return roll_up(counts, history, ["project_name", "month"]).withColumn("sign", F.lit(sign))
 
-    def _refit(self, version: int, monthly: DataFrame) -> None:
-        """Add the projects whose months have `sign` 1 to the pool, and subtract those with −1."""
+    def _refit(self, version: int, monthly: DataFrame, afresh: bool = False) -> None:
+        """Add the projects whose months have `sign` 1 to the pool, and subtract those with −1.
+
+        `afresh` starts from an empty pool instead of the saved one.
+        """
         changes = align(monthly, within=["sign"]).selectExpr(
             "sign AS projects", "rel_month", "sign * defects AS defects"
         )
+        if not afresh:
+            changes = changes.unionByName(unpack(self.fit.read(before=version), "projects"))
         counts = (
-            changes.unionByName(unpack(self.fit.read(before=version), "projects"))
-            .groupBy("rel_month")
+            changes.groupBy("rel_month")
             .agg(F.expr("sum(defects) AS defects"), F.expr("sum(projects) AS projects"))
             .where("defects > 0")
         )

@@ -11,6 +11,7 @@ from defect_curves.operators.fitting import CAPPED, Bounds
 from defect_curves.operators.joins import KeySet
 from defect_curves.operators.star import Star, key_month_counts
 from defect_curves.plans.reports import Scenario, publish
+from defect_curves.sources.workspace import materialize, table_scope
 from defect_curves.streaming.closures import LivePoolJob
 
 
@@ -39,12 +40,14 @@ class ForecastReportStream(LivePoolJob):
         self.scenario = Scenario("report", statuses, bounds, horizon, points)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        version, keys = batch + 1, KeySet(rows, "project_key")
-        arrived = key_month_counts(rows.where("is_fact"), self.star.calendar)
-        counts = arrived.unionByName(self.counts.read(version, keys)).groupBy(*self.counts.key)
-        self.counts.upsert(version, counts.agg(F.sum("defects").alias("defects")))
-        updates = rows.where("is_fact IS NULL").drop("date_key", "is_fact")
-        self._update_projects(version, updates, keys)
+        version = batch + 1
+        with table_scope(self.spark):
+            # Every use of `rows` reads the batch's files of both streams again.
+            arrived = materialize(key_month_counts(rows.where("is_fact"), self.star.calendar))
+            updates = materialize(rows.where("is_fact IS NULL").drop("date_key", "is_fact"))
+            keys = KeySet(updates.unionByName(arrived, allowMissingColumns=True), "project_key")
+            self._add_counts(version, arrived, keys)
+            self._update_projects(version, updates, keys)
 
         model = self.fit.read().fillna(0, "observed").withColumn("loaded", F.col("observed"))
         publish(model, self.scenario, self.state_dir)
@@ -52,3 +55,12 @@ class ForecastReportStream(LivePoolJob):
     def result(self) -> DataFrame:
         chart = chart_rows(self.fit.read(), [], self.scenario.horizon, self.scenario.points)
         return chart.drop("label")
+
+    def _add_counts(self, version: int, arrived: DataFrame, keys: KeySet) -> None:
+        """Store new totals for just the months in which defects have `arrived`."""
+        stored = self.counts.read(version, keys if keys.small else None)
+        known = stored.withColumnRenamed("defects", "earlier")
+        totals = arrived.join(known, list(self.counts.key), "left").withColumn(
+            "defects", F.expr("defects + coalesce(earlier, 0)")
+        )
+        self.counts.upsert(version, totals)

@@ -108,6 +108,23 @@ def test_a_key_set_selects_the_same_rows_at_every_size(
     assert_rows(KeySet(lookup, "key").select(skewed), plain.collect())
 
 
+def test_nested_selections_by_a_large_key_set_plan_one_scan(spark, odd_dir, no_broadcast, plan):
+    projects, updates = (read_table(spark, odd_dir, it) for it in ("projects", "project_updates"))
+    selected = expected = projects
+    for key in ("project_key", "project_name"):
+        selected = KeySet(updates, key).select(selected)
+        expected = expected.join(updates, key, "left_semi").select(projects.columns)
+    assert nodes(plan(selected), "Scan parquet") == 1
+    assert_rows(selected, expected.collect())
+
+
+def test_a_large_key_set_spreads_a_hot_key(skewed, lookup, no_broadcast, settings):
+    settings("spark.sql.adaptive.enabled", False)
+    placed = KeySet(lookup, "key").select(skewed).withColumn("task", F.spark_partition_id())
+    tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
+    assert tasks[0] >= 4 and tasks[2] == 1
+
+
 @pytest.mark.parametrize(
     "job, scans",
     [
@@ -159,6 +176,21 @@ def test_a_batch_of_one_row_shuffles_little_of_the_state(spark, tmp_path, settin
     assert 0 < work.rows_shuffled < 0.05 * len(MANY["projects"])
 
 
+def test_a_large_batch_is_not_read_again_for_each_step(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("defect_curves.operators.joins.BROADCAST_KEYS", 1)
+    tables = made_up.star_of({"Alfa": [9000, 900], "Beta": [100]})
+    star = Star.read(spark, made_up.write_tables(tmp_path, **tables))
+    streams = []
+    for table, rows in {"defects": tables["defects"], "project_updates": [REOPENED]}.items():
+        made_up.write_table(tmp_path / table / "first.parquet", table, rows)
+        streams.append(stream_table(spark, str(tmp_path / table), table))
+    job = ForecastReportStream(replace(star, defects=streams[0]), streams[1], f"{tmp_path}/state")
+    with measured(spark, tmp_path) as work:
+        chart = job.drain()
+    assert_rows(chart.where("series = 'observed'").select("point", "value"), [(1, 9100), (2, 900)])
+    assert round(work.rows_read / len(tables["defects"])) == 2
+
+
 def test_feeding_one_defect_shuffles_few_of_the_projects(spark, tmp_path, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     star = Star.read(spark, made_up.write_tables(tmp_path / "all", **MANY))

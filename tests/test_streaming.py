@@ -165,3 +165,26 @@ def test_defects_wait_for_their_project_and_leave_when_it_reopens(
     assert forecast(data_dir, project_updates=[(2, 1, "Alfa", "Activo", None, moment)]).isEmpty()
     summary = spark.read.parquet(str(report / "summary"))
     assert_rows(summary.select("sigma_text", "estimated_total"), [("1.72", 11)])
+
+
+def test_batches_of_many_and_of_few_projects_may_alternate(
+    tmp_path, forecast, stop_once, monkeypatch
+):
+    monkeypatch.setattr("defect_curves.operators.joins.BROADCAST_KEYS", 1)
+    tables = made_up.star_of({"Alfa": [1, 0, 4, 2], "Beta": [3, 1]})
+    data_dir = made_up.write_tables(tmp_path / "tables", **tables)
+    defects, moment = tables["defects"], ODD["project_updates"][0][-1]
+
+    def observed(**deliveries):
+        chart = forecast(data_dir, **deliveries).where("series = 'observed'")
+        return [row.value for row in chart.orderBy("point").collect()]
+
+    assert observed(defects=defects[1::2]) == [4, 1]
+    stop_once("pooled_fit", 2)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        observed(defects=defects[2::2])
+    assert observed(defects=defects[:1]) == [4, 1, 4, 2]
+    # One key each: the renaming touches two names, and the rest a name that two keys share.
+    assert observed(project_updates=[(2, 2, "Alfa", "Terminado", None, moment)]) == [4, 1, 4, 2]
+    assert observed(defects=defects[:1]) == [5, 1, 4, 2]
+    assert observed(project_updates=[(1, 1, "Alfa", "Activo", None, moment)]) == [3, 1]
