Shuffle less in severity_arrival_series

Symptom: severity_arrival_series wrote and read 93 MB of shuffle for 0.06 GB of input.
Evidence: Counts per project, severity and month crossed four shuffles of 18, 18, 27 and 27 MB; the last two carried the project name in every row and merged almost nothing.
Fix: Find each name's start first and merge the projects that start in the same month, so the last two shuffles carry counts per start month. Hot names are salted, and the rows returned are unchanged.
Effect: at 1 GB of input CPU 333 -> 273 s, shuffle 0.95 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.23 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 377 -> 204 MB; at 6 GB of input CPU 1053 -> 774 s, shuffle 6.83 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.44 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 814 -> 604 MB; with hot keys, at 1 GB of input CPU 300 -> 256 s, shuffle 0.88 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 344 -> 170 MB.

@@ -11,11 +11,13 @@ Months up to `max_month` that a series leaves out are observations of 0. Later o
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from defect_curves.operators.star import Star
+from defect_curves.operators.joins import skew_safe_join
+from defect_curves.operators.star import Star, roll_up, with_dates
 
 SERIES_SCHEMA = "max_month bigint, observed bigint, squares double, counts map<bigint, bigint>"
 
@@ -78,6 +80,30 @@ def pooled_series(star: Star, by: Sequence[str] = ()) -> DataFrame:
     return pack(pool(project_counts(star, by), by), by).where("max_month IS NOT NULL")
 
 
+def start_cohorts(star: Star) -> Star:
+    """Merge the projects that start in the same month into one, with that month's index as name.
+
+    They share a time axis, so `pooled_series` gives the same result, but the counts that it
+    shuffles by name no longer grow with the number of projects. Finding the starts takes another
+    scan of the facts' keys, which pays where a fact column splits each month into several counts.
+    Of the projects' columns only the key and the new name remain.
+    """
+    star = star.usable()
+    owners = star.projects.select("project_key", "project_name").where("project_key IS NOT NULL")
+    per_key = (
+        with_dates(star.defects, star.calendar)
+        .groupBy("project_key")
+        .agg(F.expr("count(*) AS defects"), F.expr("min(month) AS first_month"))
+    )
+    start = F.expr("min(first_month) AS start_month")
+    # One narrow row per key can't be skewed, and hashing it spares sorting both sides of the join.
+    starts = roll_up(per_key.hint("shuffle_hash"), owners, ["project_name"], [start])
+    started = skew_safe_join(owners, starts, "project_name", no_larger_than=owners)
+    cohorts = started.selectExpr("project_key", "start_month AS project_name")
+    # However many names a key has, it is in at most one cohort per calendar month.
+    return replace(star, projects=cohorts, few_rows_per_key=True)
+
+
 def extend(series: DataFrame, monthly: DataFrame) -> DataFrame:
     """Add defects counted by `project_name` and `month` to series that have a `start_month`.
 

@@ -31,11 +31,13 @@ class Star:
 
     `calendar.event_date` may be a date, a timestamp or ISO text. Facts that were counted at their
     source have a column `facts`, which says how many each row stands for; only `tally` heeds it.
+    `few_rows_per_key` describes the projects to `roll_up`, and changes no result.
     """
 
     defects: DataFrame
     projects: DataFrame
     calendar: DataFrame
+    few_rows_per_key: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -92,7 +94,7 @@ class Star:
             )
         )
         picks = [pick(name).alias(name) for name, (pick, _) in extremes.items()]
-        return roll_up(per_key, self.projects, by, picks)
+        return roll_up(per_key, self.projects, by, picks, self.few_rows_per_key)
 
 
 def with_dates(defects: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -115,13 +117,21 @@ def key_month_counts(
 
 
 def roll_up(
-    per_key: DataFrame, projects: DataFrame, by: Sequence[str], measures: Sequence[Column] = ()
+    per_key: DataFrame,
+    projects: DataFrame,
+    by: Sequence[str],
+    measures: Sequence[Column] = (),
+    few_rows_per_key: bool = False,
 ) -> DataFrame:
-    """Turn `defects` per project key into `defects` per group of project and fact columns."""
+    """Turn `defects` per project key into `defects` per group of project and fact columns.
+
+    A caller who knows that `projects` has `few_rows_per_key`, exact copies aside, spares the
+    search for hot keys.
+    """
     owners = select_present(projects, "project_key", *by)
     copies = owners.groupBy(*owners.columns).agg(F.count("*").alias("copies"))
     total = F.expr("sum(defects * copies) AS defects")
-    if estimated_bytes(owners) <= UNSALTED_PROJECTS_BYTES:
+    if few_rows_per_key or estimated_bytes(owners) <= UNSALTED_PROJECTS_BYTES:
         joined = per_key.join(copies, "project_key")
     else:
         joined = salted_join(copies.where("project_key IS NOT NULL"), per_key, "project_key")

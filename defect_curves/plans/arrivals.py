@@ -13,6 +13,7 @@ from defect_curves.operators.series import (
     pooled_series,
     project_counts,
     project_series,
+    start_cohorts,
 )
 from defect_curves.operators.star import Star
 from defect_curves.plans.history import WITH_HISTORY, read_history
@@ -66,7 +67,8 @@ def severity_arrival_series(
     spark: SparkSession, data_dir: str, statuses: Sequence[str] = FINISHED
 ) -> DataFrame:
     """The pooled series per exact severity, to see whether grave defects arrive earlier."""
-    series = pooled_series(read_history(spark, data_dir, statuses), ["severity"])
+    history = read_history(spark, data_dir, statuses)
+    series = pooled_series(start_cohorts(history), ["severity"])
     return fill_gaps(series, "severity")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from defect_curves.operators.joins import KeySet, skew_safe_join
+from defect_curves.operators.series import start_cohorts
 from defect_curves.operators.star import Star
 from defect_curves.plans import arrivals, audits, fits, history, maintenance, validation
 from defect_curves.sources.tables import read_table, stream_table
@@ -86,6 +87,34 @@ def test_the_pooled_series_reads_little_and_stays_in_the_jvm(spark, sample_dir,
     assert "Python" not in text
 
 
+def test_counts_per_project_and_severity_are_shuffled_only_twice(spark, tmp_path, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = made_up.star_of({f"Project {n}": [0] * (n % 3) + [1] * 12 for n in range(500)})
+    tables["defects"] = [
+        (*row[:3], severity) for row in tables["defects"] for severity in ("Alta", "Baja", None)
+    ]
+    with measured(spark, tmp_path) as work:
+        arrivals.severity_arrival_series(spark, made_up.write_tables(tmp_path, **tables)).collect()
+    assert round(work.rows_shuffled / len(tables["defects"])) == 2
+
+
+def test_cohorts_are_not_searched_for_hot_keys(spark, sample_dir, settings, plan):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = plan(arrivals.severity_arrival_series(spark, sample_dir))
+    assert set(re.findall(r"hashpartitioning\((\w+)#\w+, _salt", text)) == {"project_name"}
+
+
+def test_finding_cohorts_spreads_a_name_that_many_keys_share(spark, odd_dir, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.enabled", False)
+    namesakes = spark.range(0, 6000, numPartitions=16).selectExpr(
+        "id AS project_key", "'Alfa' AS project_name"
+    )
+    cohorts = start_cohorts(replace(Star.read(spark, odd_dir), projects=namesakes)).projects
+    sizes = dict(cohorts.groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) >= 4 and sum(sizes.values()) == 6000
+
+
 def test_fitting_adds_no_shuffle(spark, sample_dir, plan):
     counted = plan(arrivals.project_series_vectors(spark, sample_dir))
     fitted = plan(fits.project_fits(spark, sample_dir))
@@ -129,6 +158,7 @@ def test_a_large_key_set_spreads_a_hot_key(skewed, lookup, no_broadcast, setting
     "job, scans",
     [
         (arrivals.arrival_percentiles, 1),
+        (arrivals.severity_arrival_series, 2),
         (history.aligned_defects, 2),
         (audits.repeat_inflation_series, 2),
         (audits.defect_row_audit, 2),
